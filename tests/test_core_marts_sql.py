@@ -1,0 +1,28 @@
+"""The core jobs agree with their reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerflow.plans import marts
+from ledgerflow.plans import reference_sql as sql
+
+from compare import assert_same
+
+CASES = [
+    ("parse_events", sql.PARSE_EVENTS),
+    ("occurrence_rank", sql.OCCURRENCE_RANK),
+    ("silver_transactions", sql.SILVER_TRANSACTIONS),
+    ("valid_transactions", sql.VALID_TRANSACTIONS),
+    ("ledger_entries", sql.LEDGER_ENTRIES),
+    ("daily_net_change", sql.DAILY_NET_CHANGE),
+    ("balance_snapshots", sql.BALANCE_SNAPSHOTS),
+    ("transfer_legs", sql.TRANSFER_LEGS),
+    ("transfer_reconciliation", sql.TRANSFER_RECONCILIATION),
+    ("daily_summary", sql.DAILY_SUMMARY),
+]
+
+
+@pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf01, name, query):
+    assert_same(getattr(marts, name)(spark, sf01), sf01, query)
