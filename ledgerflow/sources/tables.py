@@ -70,3 +70,18 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table in a fresh run folder and return the stored copy."""
     return write_table(df, f"{new_run_dir(spark, name)}/{name}")
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream: every file of it is one input of a
+    streaming query, and files added later arrive in later micro-batches."""
+    ddl = SOURCE_SCHEMAS[name]
+    path = table_path(root, name)
+    reader = spark.readStream.schema(ddl)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
+        folder, file_name = os.path.split(path)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
