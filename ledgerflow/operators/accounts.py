@@ -50,7 +50,7 @@ def dense_daily_balances(snapshots: DataFrame) -> DataFrame:
     )
     present = dated.select(
         "account_id", F.col("snapshot_date").alias("balance_date"),
-        F.col("end_of_day_balance").alias("_balance"),
+        F.col("end_of_day_balance").alias("_balance"), F.lit(True).alias("_present"),
     )
     filled = days.join(present, ["account_id", "balance_date"], "left")
     carry = Window.partitionBy("account_id").orderBy("balance_date").rowsBetween(
@@ -59,7 +59,7 @@ def dense_daily_balances(snapshots: DataFrame) -> DataFrame:
     return filled.select(
         "account_id", "balance_date",
         F.last("_balance", ignorenulls=True).over(carry).cast(TOTAL).alias("balance"),
-        F.col("_balance").isNotNull().alias("is_active"),
+        F.col("_present").isNotNull().alias("is_active"),
     )
 
 

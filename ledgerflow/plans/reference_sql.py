@@ -147,3 +147,415 @@ SELECT CAST(transaction_at AS DATE) AS report_date, transaction_type, direction,
   CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_active_customers
 FROM ({VALID_TRANSACTIONS}) GROUP BY ALL
 """
+
+SILVER_ALL = _SILVER_BODY
+
+QUARANTINE = f"""
+SELECT transaction_id, error_code, 'CRITICAL' AS severity,
+  CASE error_code WHEN 'DUP_TXN' THEN 'EXCLUDE_FROM_LEDGER'
+    WHEN 'NEG_AMOUNT' THEN 'FLAG_INVALID_AMOUNT' WHEN 'ORPHANED_TXN' THEN 'ALERT_ORPHAN' END AS action,
+  file_name, line_no, loaded_at
+FROM ({_SILVER_BODY}) WHERE NOT is_valid
+"""
+
+CHECK_UNIQUE = f"""
+SELECT transaction_id AS value, CAST(count(*) AS BIGINT) AS n
+FROM ({_SILVER_BODY}) WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL = f"""
+WITH s AS ({_SILVER_BODY}), r AS ({TRANSFER_RECONCILIATION})
+SELECT 'silver_transactions' AS table_name, 'transaction_id' AS column_name,
+       CAST(count(*) FILTER (WHERE transaction_id IS NULL) AS BIGINT) AS failures FROM s
+UNION ALL
+SELECT 'silver_transactions', 'amount', CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) FROM s
+UNION ALL
+SELECT 'transfer_reconciliation', 'transfer_id',
+       CAST(count(*) FILTER (WHERE transfer_id IS NULL) AS BIGINT) FROM r
+"""
+
+DATA_QUALITY_TESTS = f"""
+WITH s AS ({_SILVER_BODY}), r AS ({TRANSFER_RECONCILIATION}),
+t AS (
+  SELECT 'unique_silver_transaction_id' AS test_name, CAST(count(*) AS BIGINT) AS failures
+  FROM (SELECT transaction_id FROM s WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'not_null_silver_transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM s
+  UNION ALL SELECT 'not_null_silver_amount', count(*) FILTER (WHERE amount IS NULL) FROM s
+  UNION ALL SELECT 'not_null_reconciliation_transfer_id', count(*) FILTER (WHERE transfer_id IS NULL) FROM r
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM t
+"""
+
+BALANCE_AS_OF = f"""
+SELECT account_id, CAST(sum(amount) AS DECIMAL(38,2)) AS current_balance
+FROM ({LEDGER_ENTRIES}) WHERE event_time <= TIMESTAMP '2026-03-01 00:00:00' GROUP BY 1
+"""
+
+DAILY_RECONCILIATION = f"""
+SELECT recon_date, total_debit, total_credit, unresolved_difference, invalid_txns_count,
+  CASE WHEN unresolved_difference = 0 THEN 'PASS' ELSE 'FAILED' END AS recon_status,
+  transfer_difference,
+  CASE WHEN transfer_difference = 0 THEN 'PASS' ELSE 'FAILED' END AS transfer_status
+FROM (
+  SELECT CAST(transaction_at AS DATE) AS recon_date,
+    CAST(coalesce(sum(amount) FILTER (WHERE is_valid AND direction = 'DEBIT'), 0) AS DECIMAL(38,2)) AS total_debit,
+    CAST(coalesce(sum(amount) FILTER (WHERE is_valid AND direction = 'CREDIT'), 0) AS DECIMAL(38,2)) AS total_credit,
+    CAST(coalesce(sum(amount) FILTER (WHERE is_valid AND direction = 'CREDIT'), 0)
+       - coalesce(sum(amount) FILTER (WHERE is_valid AND direction = 'DEBIT'), 0) AS DECIMAL(38,2))
+       AS unresolved_difference,
+    CAST(count(*) FILTER (WHERE NOT is_valid) AS BIGINT) AS invalid_txns_count,
+    CAST(coalesce(sum(amount) FILTER (WHERE is_valid AND transaction_type = 'TRANSFER' AND direction = 'CREDIT'), 0)
+       - coalesce(sum(amount) FILTER (WHERE is_valid AND transaction_type = 'TRANSFER' AND direction = 'DEBIT'), 0)
+       AS DECIMAL(38,2)) AS transfer_difference
+  FROM ({_SILVER_BODY}) GROUP BY 1
+)
+"""
+
+NEGATIVE_BALANCE_DAILY = f"""
+SELECT account_id, snapshot_date, end_of_day_balance AS balance, 'BAL_NEGATIVE' AS error_code
+FROM ({BALANCE_SNAPSHOTS}) WHERE end_of_day_balance < 0
+"""
+
+NEGATIVE_BALANCE_INTRADAY = f"""
+SELECT account_id, event_time, balance, 'BAL_NEGATIVE' AS error_code FROM (
+  SELECT account_id, event_time,
+    CAST(sum(net) OVER (PARTITION BY account_id ORDER BY event_time
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS balance
+  FROM (SELECT account_id, event_time, sum(amount) AS net FROM ({LEDGER_ENTRIES})
+        WHERE event_time IS NOT NULL GROUP BY 1, 2)
+) WHERE balance < 0
+"""
+
+REFUND_LINKAGE = f"""
+WITH v AS ({VALID_TRANSACTIONS}),
+j AS (
+  SELECT r.transaction_id, r.reference_transaction_id, r.amount AS ra, r.transaction_at AS rt,
+         p.transaction_id AS pid, p.transaction_type AS pt, p.amount AS pa, p.transaction_at AS pat
+  FROM (SELECT * FROM v WHERE transaction_type = 'REFUND') r
+  LEFT JOIN (SELECT * FROM v WHERE transaction_id IS NOT NULL) p
+    ON r.reference_transaction_id = p.transaction_id
+)
+SELECT transaction_id, reference_transaction_id,
+  CASE WHEN reference_transaction_id IS NULL THEN 'NO_REFERENCE'
+       WHEN pid IS NULL THEN 'NOT_FOUND'
+       WHEN pt IS DISTINCT FROM 'PURCHASE' THEN 'NOT_PURCHASE'
+       WHEN coalesce(rt < pat, false) THEN 'BEFORE_PURCHASE'
+       WHEN coalesce(ra > pa, false) THEN 'EXCEEDS_PURCHASE'
+       ELSE 'OK' END AS refund_status,
+  CASE WHEN pid IS NOT NULL THEN CAST(sum(ra) OVER (PARTITION BY pid ORDER BY rt ASC NULLS LAST,
+       transaction_id ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS DECIMAL(38,2)) END AS refunded_to_date
+FROM j
+"""
+
+TRANSFER_INTEGRITY = f"""
+SELECT transfer_id, debit_legs, credit_legs, other_legs, net,
+  CASE WHEN debit_legs = 1 AND credit_legs = 1 AND other_legs = 0 AND coalesce(net = 0, false)
+       THEN 'PASS' ELSE 'FAILED' END AS status
+FROM (
+  SELECT transfer_id,
+    CAST(count(*) FILTER (WHERE direction = 'DEBIT') AS BIGINT) AS debit_legs,
+    CAST(count(*) FILTER (WHERE direction = 'CREDIT') AS BIGINT) AS credit_legs,
+    CAST(count(*) FILTER (WHERE direction IS NULL OR direction NOT IN ('DEBIT', 'CREDIT')) AS BIGINT)
+      AS other_legs,
+    CAST(sum(amount) AS DECIMAL(38,2)) AS net
+  FROM ({LEDGER_ENTRIES}) WHERE transfer_id IS NOT NULL GROUP BY 1
+)
+"""
+
+TEMPORAL_CHECK = f"""
+SELECT transaction_id, transaction_at, loaded_at,
+  CAST(CASE WHEN transaction_at IS NOT NULL AND loaded_at IS NOT NULL THEN
+    trunc((epoch_us(loaded_at) - epoch_us(transaction_at)) / 1000000.0) END AS BIGINT) AS lag_seconds,
+  CASE WHEN transaction_at IS NULL OR loaded_at IS NULL THEN 'MISSING_TIME'
+       WHEN loaded_at < transaction_at THEN 'LOADED_BEFORE_EVENT' END AS violation
+FROM ({VALID_TRANSACTIONS})
+"""
+
+ACCOUNT_REFERENCE = f"""
+SELECT v.transaction_id, v.account_id, v.customer_id,
+  CASE WHEN v.account_id IN (SELECT account_id FROM account_registry WHERE account_id IS NOT NULL)
+       THEN 'CUSTOMER_MISMATCH' ELSE 'UNKNOWN_ACCOUNT' END AS reason
+FROM ({VALID_TRANSACTIONS}) v
+WHERE NOT EXISTS (SELECT 1 FROM account_registry a
+                  WHERE a.account_id = v.account_id AND a.customer_id = v.customer_id)
+"""
+
+ACCOUNT_LIFECYCLE_CHECK = f"""
+SELECT * FROM (
+  SELECT v.transaction_id, v.account_id, v.transaction_at, a.opened_at, a.closed_at,
+    CASE WHEN v.transaction_at < a.opened_at THEN 'BEFORE_OPEN'
+         WHEN a.closed_at IS NOT NULL AND v.transaction_at > a.closed_at THEN 'AFTER_CLOSE' END AS violation
+  FROM ({VALID_TRANSACTIONS}) v JOIN account_registry a ON v.account_id = a.account_id
+  WHERE v.transaction_at IS NOT NULL
+) WHERE violation IS NOT NULL
+"""
+
+ACCOUNT_OWNERSHIP = f"""
+SELECT customer_id, CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
+FROM ({VALID_TRANSACTIONS}) WHERE customer_id IS NOT NULL AND account_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT account_id) > 1
+"""
+
+ADJUSTMENT_AUDIT = f"""
+WITH f AS (
+  SELECT file_name, line_no,
+    coalesce(length(trim(json_extract_string(any_value(raw_payload), '$.admin_id'), ' \t\n\r')) > 0, false) AS has_admin,
+    coalesce(length(trim(json_extract_string(any_value(raw_payload), '$.audit_reason'), ' \t\n\r')) > 0, false) AS has_reason
+  FROM wallet_raw GROUP BY 1, 2
+)
+SELECT v.transaction_id, v.file_name, v.line_no, coalesce(f.has_admin, false) AS has_admin,
+  coalesce(f.has_reason, false) AS has_reason,
+  NOT (coalesce(f.has_admin, false) AND coalesce(f.has_reason, false)) AS violation
+FROM ({VALID_TRANSACTIONS}) v LEFT JOIN f ON v.file_name = f.file_name AND v.line_no = f.line_no
+WHERE v.transaction_type = 'ADJUSTMENT'
+"""
+
+DIRECTION_RULES = f"""
+SELECT * FROM (
+  SELECT transaction_id, file_name, line_no, transaction_type, direction,
+    CASE WHEN transaction_type IS NULL
+              OR transaction_type NOT IN ('TOPUP', 'PURCHASE', 'REFUND', 'TRANSFER', 'ADJUSTMENT')
+           THEN 'UNKNOWN_TYPE'
+         WHEN direction IS NULL OR direction NOT IN ('CREDIT', 'DEBIT') THEN 'UNKNOWN_DIRECTION'
+         WHEN transaction_type IN ('TOPUP', 'REFUND') AND direction <> 'CREDIT' THEN 'WRONG_DIRECTION'
+         WHEN transaction_type = 'PURCHASE' AND direction <> 'DEBIT' THEN 'WRONG_DIRECTION'
+    END AS violation
+  FROM ({_SILVER_BODY})
+) WHERE violation IS NOT NULL
+"""
+
+REQUIRED_FIELDS = f"""
+WITH s AS ({_SILVER_BODY})
+SELECT file_name, line_no, transaction_id, 'transaction_id' AS field FROM s WHERE transaction_id IS NULL
+UNION ALL SELECT file_name, line_no, transaction_id, 'account_id' FROM s WHERE account_id IS NULL
+UNION ALL SELECT file_name, line_no, transaction_id, 'customer_id' FROM s WHERE customer_id IS NULL
+UNION ALL SELECT file_name, line_no, transaction_id, 'amount' FROM s WHERE amount IS NULL
+UNION ALL SELECT file_name, line_no, transaction_id, 'direction' FROM s WHERE direction IS NULL
+UNION ALL SELECT file_name, line_no, transaction_id, 'transaction_at' FROM s WHERE transaction_at IS NULL
+"""
+
+UNSIGNED_LEDGER = f"""
+SELECT entry_id, account_id, direction, CAST(abs(amount) AS DECIMAL(18,2)) AS amount,
+       amount AS signed_amount, event_time
+FROM ({LEDGER_ENTRIES})
+"""
+
+REPLAY_CONFLICTS = f"""
+SELECT transaction_id, copies, distinct_versions, accounts, distinct_versions > 1 AS conflicting
+FROM (
+  SELECT transaction_id, CAST(count(*) AS BIGINT) AS copies,
+    CAST(count(DISTINCT struct_pack(a := account_id, c := customer_id, t := transaction_type,
+         m := amount, d := direction, w := transaction_at)) AS BIGINT) AS distinct_versions,
+    CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
+  FROM ({PARSE_EVENTS})
+  WHERE transaction_id IS NOT NULL
+    AND transaction_id NOT IN (SELECT event_id FROM blocked_event_ids WHERE event_id IS NOT NULL)
+  GROUP BY 1 HAVING count(*) > 1
+)
+"""
+
+LATE_ARRIVAL_PROFILE = f"""
+SELECT CAST(transaction_at AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE loaded_at < transaction_at) AS BIGINT) AS loaded_before_event,
+  CAST(count(*) FILTER (WHERE loaded_at - transaction_at > INTERVAL 24 HOURS) AS BIGINT) AS late_over_day,
+  CAST(max(trunc((epoch_us(loaded_at) - epoch_us(transaction_at)) / 1000000.0)) AS BIGINT)
+    AS max_delay_seconds
+FROM ({VALID_TRANSACTIONS}) WHERE transaction_at IS NOT NULL AND loaded_at IS NOT NULL GROUP BY 1
+"""
+
+FILE_QUALITY = f"""
+WITH r AS (SELECT file_name, CAST(count(*) AS BIGINT) AS rows FROM wallet_raw GROUP BY 1),
+q AS (SELECT file_name, count(*) AS n FROM ({TYPED_WITH_REJECTS}) WHERE reject_reason IS NOT NULL GROUP BY 1),
+s AS (SELECT file_name,
+        count(*) FILTER (WHERE error_code = 'CLEAN') AS clean,
+        count(*) FILTER (WHERE error_code = 'DUP_TXN') AS dup_txn,
+        count(*) FILTER (WHERE error_code = 'NEG_AMOUNT') AS neg_amount,
+        count(*) FILTER (WHERE error_code = 'ORPHANED_TXN') AS orphaned_txn
+      FROM ({_SILVER_BODY}) GROUP BY 1)
+SELECT r.file_name, r.rows, CAST(coalesce(q.n, 0) AS BIGINT) AS quarantined,
+  CAST(coalesce(s.clean, 0) AS BIGINT) AS clean, CAST(coalesce(s.dup_txn, 0) AS BIGINT) AS dup_txn,
+  CAST(coalesce(s.neg_amount, 0) AS BIGINT) AS neg_amount,
+  CAST(coalesce(s.orphaned_txn, 0) AS BIGINT) AS orphaned_txn
+FROM r LEFT JOIN q USING (file_name) LEFT JOIN s USING (file_name)
+"""
+
+BI_OVERVIEW = f"""
+SELECT CAST(grouping(report_date, transaction_type) AS INTEGER) AS grouping_level, report_date,
+  transaction_type, CAST(count(*) AS BIGINT) AS transactions,
+  CAST(sum(amount) AS DECIMAL(38,2)) AS volume
+FROM (SELECT CAST(transaction_at AS DATE) AS report_date, transaction_type, amount
+      FROM ({VALID_TRANSACTIONS}))
+GROUP BY CUBE (report_date, transaction_type)
+"""
+
+BI_QUALITY = f"""
+SELECT report_date, error_code, rows,
+  CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY report_date) AS share
+FROM (SELECT CAST(transaction_at AS DATE) AS report_date, error_code, CAST(count(*) AS BIGINT) AS rows
+      FROM ({_SILVER_BODY}) GROUP BY 1, 2)
+"""
+
+BI_LEDGER_MOVEMENT = f"""
+SELECT day, debits, credits, net,
+  CAST(sum(net) OVER (ORDER BY day ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS DECIMAL(38,2)) AS total_balance
+FROM (
+  SELECT CAST(event_time AS DATE) AS day,
+    CAST(coalesce(sum(abs(amount)) FILTER (WHERE direction = 'DEBIT'), 0) AS DECIMAL(38,2)) AS debits,
+    CAST(coalesce(sum(amount) FILTER (WHERE direction = 'CREDIT'), 0) AS DECIMAL(38,2)) AS credits,
+    CAST(sum(amount) AS DECIMAL(38,2)) AS net
+  FROM ({LEDGER_ENTRIES}) GROUP BY 1
+)
+"""
+
+BI_RECONCILIATION = f"""
+SELECT CAST(transfer_at AS DATE) AS day, audit_status, CAST(count(*) AS BIGINT) AS transfers,
+       CAST(sum(balance_difference) AS DECIMAL(38,2)) AS difference
+FROM ({TRANSFER_RECONCILIATION}) GROUP BY 1, 2
+"""
+
+ACCOUNT_ACTIVITY = f"""
+SELECT account_id, min(event_time) AS first_event, max(event_time) AS last_event,
+  CAST(count(*) AS BIGINT) AS entries,
+  CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(38,2)) AS credits,
+  CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38,2)) AS debits,
+  CAST(sum(amount) AS DECIMAL(38,2)) AS balance
+FROM ({LEDGER_ENTRIES}) GROUP BY 1
+"""
+
+CUSTOMER_BALANCES = f"""
+SELECT customer_id, CAST(count(DISTINCT account_id) AS BIGINT) AS accounts,
+  CAST(sum(CASE WHEN direction = 'CREDIT' THEN amount WHEN direction = 'DEBIT' THEN -amount
+           ELSE 0 END) AS DECIMAL(38,2)) AS balance
+FROM ({VALID_TRANSACTIONS}) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+DENSE_DAILY_BALANCES = f"""
+WITH s AS (SELECT * FROM ({BALANCE_SNAPSHOTS}) WHERE snapshot_date IS NOT NULL),
+days AS (
+  SELECT account_id, CAST(unnest(generate_series(min(snapshot_date),
+         (SELECT max(snapshot_date) FROM s), INTERVAL 1 DAY)) AS DATE) AS balance_date
+  FROM s GROUP BY 1
+)
+SELECT d.account_id, d.balance_date,
+  CAST(last_value(s.end_of_day_balance IGNORE NULLS) OVER (PARTITION BY d.account_id
+       ORDER BY d.balance_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
+    AS balance,
+  s.account_id IS NOT NULL AS is_active
+FROM days d LEFT JOIN s ON d.account_id = s.account_id AND d.balance_date = s.snapshot_date
+"""
+
+MONTHLY_STATEMENTS = f"""
+SELECT account_id, month, opening_balance, credits, debits,
+  CAST(opening_balance + credits - debits AS DECIMAL(38,2)) AS closing_balance
+FROM (
+  SELECT account_id, month, credits, debits,
+    CAST(coalesce(sum(credits - debits) OVER (PARTITION BY account_id ORDER BY month
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(38,2)) AS opening_balance
+  FROM (
+    SELECT account_id, CAST(date_trunc('month', event_time) AS DATE) AS month,
+      CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(38,2)) AS credits,
+      CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38,2)) AS debits
+    FROM ({LEDGER_ENTRIES}) WHERE event_time IS NOT NULL GROUP BY 1, 2
+  )
+)
+"""
+
+TOP_ACCOUNTS_BY_VOLUME = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY volume DESC NULLS LAST, account_id ASC) AS INTEGER) AS rank,
+         account_id, volume, transactions
+  FROM (SELECT account_id, CAST(sum(amount) AS DECIMAL(38,2)) AS volume,
+               CAST(count(*) AS BIGINT) AS transactions
+        FROM ({VALID_TRANSACTIONS}) WHERE account_id IS NOT NULL GROUP BY 1)
+) WHERE rank <= 100
+"""
+
+TRANSFER_NETWORK_COMPONENTS = None  # iterative; checked by a brute-force test instead
+
+LANDING_SCAN = r"""
+SELECT object_key AS file_name, CAST(row_number() OVER (PARTITION BY object_key ORDER BY pos) AS BIGINT)
+         AS line_no, line
+FROM (
+  SELECT object_key, generate_subscripts(parts, 1) AS pos, unnest(parts) AS line FROM (
+    SELECT object_key, list_transform(string_split(body, chr(10)),
+           lambda x: regexp_replace(x, chr(13) || '$', '')) AS parts
+    FROM landing_files WHERE contains(object_key, 'wallet-transactions') AND suffix(object_key, '.json')
+  )
+) WHERE line <> ''
+"""
+
+MALFORMED_LINES = f"""
+SELECT file_name, line_no, line FROM ({LANDING_SCAN}) WHERE NOT coalesce(json_valid(line), false)
+"""
+
+INGESTION_LOG_REBUILD = """
+SELECT file_name, min(loaded_at) AS processed_at FROM wallet_raw GROUP BY 1
+"""
+
+UNSEEN_FILES = r"""
+SELECT object_key, last_modified,
+  CAST(len(list_filter(list_transform(string_split(body, chr(10)),
+       lambda x: regexp_replace(x, chr(13) || '$', '')), lambda x: x <> '')) AS BIGINT) AS line_count
+FROM landing_files
+WHERE contains(object_key, 'wallet-transactions') AND suffix(object_key, '.json')
+  AND object_key NOT IN (SELECT file_name FROM ingestion_log)
+"""
+
+LANDING_FILE_STATS = r"""
+SELECT landing_date, CAST(count(*) AS BIGINT) AS objects,
+  CAST(count(*) FILTER (WHERE is_data) AS BIGINT) AS data_files,
+  CAST(coalesce(sum(n) FILTER (WHERE is_data), 0) AS BIGINT) AS lines,
+  CAST(sum(size_bytes) AS BIGINT) AS bytes,
+  CAST(max(n) FILTER (WHERE is_data) AS BIGINT) AS max_lines_per_file
+FROM (
+  SELECT TRY_CAST(nullif(regexp_replace(regexp_extract(object_key,
+           'year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})', 0),
+           'year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})', '\1-\2-\3'), '') AS DATE) AS landing_date,
+    contains(object_key, 'wallet-transactions') AND suffix(object_key, '.json') AS is_data,
+    len(list_filter(list_transform(string_split(body, chr(10)),
+        lambda x: regexp_replace(x, chr(13) || '$', '')), lambda x: x <> '')) AS n,
+    size_bytes
+  FROM landing_files
+) GROUP BY 1
+"""
+
+EVENT_DECODE = """
+SELECT kafka_partition, kafka_offset, record_key AS key, record_value AS payload, record_ts
+FROM topic_records
+"""
+
+ASSIGN_DIRECTION = """
+SELECT request_id, txn_type,
+  coalesce(direction, CASE WHEN txn_type IN ('TOPUP', 'REFUND') THEN 'CREDIT' ELSE 'DEBIT' END)
+    AS direction
+FROM wallet_requests
+"""
+
+EXPAND_TRANSFERS = """
+SELECT request_id, 'debit' AS leg, request_id AS event_id, account_id, customer_id,
+       'DEBIT' AS direction, amount, transfer_id, requested_at
+FROM wallet_requests WHERE txn_type = 'TRANSFER'
+UNION ALL
+SELECT request_id, 'credit', request_id || '_CR', receiver_account_id, receiver_customer_id,
+       'CREDIT', amount, transfer_id, requested_at
+FROM wallet_requests WHERE txn_type = 'TRANSFER'
+"""
+
+TOPIC_PARTITION_STATS = """
+SELECT kafka_partition, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE record_value IS NULL) AS BIGINT) AS tombstones,
+  CAST(count(*) FILTER (WHERE record_key IS NULL) AS BIGINT) AS null_keys,
+  min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+  CAST(max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS BIGINT) AS offset_gaps,
+  min(record_ts) AS first_ts, max(record_ts) AS last_ts
+FROM topic_records GROUP BY 1
+"""
+
+STREAMING_ARRIVAL_COUNTS = """
+SELECT date_trunc('hour', record_ts) AS window_start, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(DISTINCT record_key) AS BIGINT) AS distinct_keys, max(kafka_offset) AS max_offset
+FROM topic_records GROUP BY 1
+"""
