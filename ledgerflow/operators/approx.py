@@ -18,6 +18,7 @@ from ledgerflow.schemas import TOTAL
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: relative rank error is about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
+QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_daily_active_customers(valid: DataFrame) -> DataFrame:
@@ -32,19 +33,26 @@ def approx_daily_active_customers(valid: DataFrame) -> DataFrame:
 
 def approx_balance_quantiles(snapshots: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of end-of-day balances per
-    day; the account count is exact."""
+    day; the account count is exact.
+
+    The sketch works in doubles, which cannot hold every cent of a large
+    balance, so each sketch answer is snapped to the smallest stored balance at
+    or above it: a second pass that joins one row per day (bounded by the
+    calendar) and takes a grouped minimum.
+    """
     dated = snapshots.where(F.col("snapshot_date").isNotNull())
-    q = F.percentile_approx(
-        "end_of_day_balance", [0.5, 0.9, 0.99], QUANTILE_ACCURACY
-    )
-    out = dated.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("accounts"), q.alias("_q")
+    as_double = F.col("end_of_day_balance").cast("double")
+    sketch = dated.groupBy("snapshot_date").agg(
+        F.percentile_approx(as_double, list(QUANTILES), QUANTILE_ACCURACY).alias("_q")
     )
-    return out.select(
-        "snapshot_date", "accounts",
-        F.col("_q")[0].cast(TOTAL).alias("p50"),
-        F.col("_q")[1].cast(TOTAL).alias("p90"),
-        F.col("_q")[2].cast(TOTAL).alias("p99"),
+    joined = dated.join(F.broadcast(sketch), "snapshot_date")
+
+    def snap(i: int):
+        return F.min(F.when(as_double >= F.col("_q")[i], F.col("end_of_day_balance")))
+
+    return joined.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("accounts"),
+        *[snap(i).cast(TOTAL).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
 
 

@@ -211,7 +211,7 @@ def incremental_snapshots(spark: SparkSession, root: str, cutoff: datetime | Non
     restated = L.balance_snapshots(
         L.ledger_entries(valid_now.join(accounts, "account_id", "left_semi")), at)
     kept = old_snapshots.join(accounts, "account_id", "left_anti")
-    return kept.unionByName(restated)
+    return kept.unionByName(restated).select(*schemas.columns(schemas.SNAPSHOTS))
 
 
 def warehouse_root(spark: SparkSession) -> str:
