@@ -27,26 +27,30 @@ REJECT_COLUMNS = ["file_name", "line_no", "raw_payload", "loaded_at", "reject_re
 
 
 def with_typed_fields(raw: DataFrame) -> DataFrame:
-    """Raw rows plus the typed fields and ``reject_reason`` (NULL when typable)."""
-    v = P.parse(F.col("raw_payload"))
-    parsed = raw.select(
-        "file_name", "line_no", "raw_payload", "loaded_at", v.alias("_v")
-    )
-    amount_text = P.field_text(F.col("_v"), "amount")
-    time_text = P.field_text(F.col("_v"), "event_time")
-    typed = parsed.select(
-        P.cut(P.field_text(F.col("_v"), "event_id"), ID_WIDTH).alias("transaction_id"),
-        P.cut(P.field_text(F.col("_v"), "account_id"), ID_WIDTH).alias("account_id"),
-        P.cut(P.field_text(F.col("_v"), "customer_id"), ID_WIDTH).alias("customer_id"),
-        P.cut(P.field_text(F.col("_v"), "txn_type"), TYPE_WIDTH).alias("transaction_type"),
-        amount_text.alias("_amount_text"),
-        P.cut(P.field_text(F.col("_v"), "direction"), DIRECTION_WIDTH).alias("direction"),
-        P.cut(P.field_text(F.col("_v"), "ref_txn_id"), ID_WIDTH).alias("reference_transaction_id"),
-        P.cut(P.field_text(F.col("_v"), "transfer_id"), ID_WIDTH).alias("transfer_id"),
-        time_text.alias("_time_text"),
-        "loaded_at", "file_name", "line_no", "raw_payload",
-        (F.col("_v").isNotNull() & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
+    """Raw rows plus the typed fields and ``reject_reason`` (NULL when typable).
+
+    The payload is parsed once per row. The extracted fields come out of a
+    one-row generator, which filters cannot be pushed through, so a later
+    filter on the typed fields (such as dropping rejects) never drags copies
+    of the parse into the scan.
+    """
+    v = F.col("_v")
+    fields = F.struct(
+        P.cut(P.field_text(v, "event_id"), ID_WIDTH).alias("transaction_id"),
+        P.cut(P.field_text(v, "account_id"), ID_WIDTH).alias("account_id"),
+        P.cut(P.field_text(v, "customer_id"), ID_WIDTH).alias("customer_id"),
+        P.cut(P.field_text(v, "txn_type"), TYPE_WIDTH).alias("transaction_type"),
+        P.field_text(v, "amount").alias("_amount_text"),
+        P.cut(P.field_text(v, "direction"), DIRECTION_WIDTH).alias("direction"),
+        P.cut(P.field_text(v, "ref_txn_id"), ID_WIDTH).alias("reference_transaction_id"),
+        P.cut(P.field_text(v, "transfer_id"), ID_WIDTH).alias("transfer_id"),
+        P.field_text(v, "event_time").alias("_time_text"),
+        (v.isNotNull() & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
     )
+    typed = raw.select(
+        "file_name", "line_no", "raw_payload", "loaded_at",
+        P.parse(F.col("raw_payload")).alias("_v"),
+    ).select("file_name", "line_no", "raw_payload", "loaded_at", F.inline(F.array(fields)))
     amount = P.to_money(F.col("_amount_text"))
     at = P.to_wall_clock(F.col("_time_text"))
     return typed.select(
@@ -86,6 +90,24 @@ def parse_events(raw: DataFrame, on_error: str = "quarantine") -> tuple[DataFram
     return typed, rejects
 
 
+def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse ``raw`` once and store typed and rejected rows in one write,
+    under ``outcome=typed`` and ``outcome=rejected``. Returns both, read back.
+
+    Downstream jobs then scan the columnar typed table, reading only the
+    columns they need, instead of parsing the payloads again.
+    """
+    rows = with_typed_fields(raw).withColumn(
+        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("typed"))
+        .otherwise(F.lit("rejected"))
+    )
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = raw.sparkSession.read.parquet(path)
+    typed = stored.where(F.col("outcome") == "typed").select(*schemas.columns(schemas.TYPED))
+    rejects = stored.where(F.col("outcome") == "rejected").select(*REJECT_COLUMNS)
+    return typed, rejects
+
+
 def typed_events(raw: DataFrame) -> DataFrame:
     """The typed rows of :func:`parse_events`, rejects left out."""
     return parse_events(raw)[0]

@@ -33,7 +33,8 @@ def _with_bucket(typed: DataFrame) -> DataFrame:
         "_tnull": F.col("transaction_at").isNull(),
         # A row with neither time sorts last, so it takes the latest bucket.
         "_bucket": F.coalesce(
-            F.date_trunc("second", F.coalesce(F.col("transaction_at"), F.col("loaded_at"))),
+            F.date_trunc("second", F.coalesce(F.col("transaction_at"), F.col("loaded_at")))
+            .cast("timestamp_ntz"),
             F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"),
         ),
     })
@@ -43,24 +44,29 @@ def rank_occurrences(typed: DataFrame) -> DataFrame:
     """``typed`` plus ``occurrence_rank`` and ``total_occurrences`` (BIGINT).
 
     Ranks within an id are exactly 1..total; rows equal in all four ordering
-    columns get consecutive ranks in an unspecified order.
+    columns get consecutive ranks in an unspecified order. The rows are
+    shuffled once, by bucket; the bucket table is read off that same shuffle.
     """
     rows = _with_bucket(typed)
-    in_bucket = Window.partitionBy(*KEY_COLUMNS).orderBy(
+    bucket = Window.partitionBy(*KEY_COLUMNS)
+    in_bucket = bucket.orderBy(
         F.col("transaction_at").asc_nulls_last(),
         F.col("loaded_at").asc_nulls_last(),
         F.col("file_name").asc_nulls_last(),
         F.col("line_no").asc_nulls_last(),
     )
-    positioned = rows.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
+    positioned = rows.withColumns({
+        "_pos": F.row_number().over(in_bucket).cast("bigint"),
+        "_n": F.count(F.lit(1)).over(bucket),
+    })
 
     per_id = Window.partitionBy("_gk", "_gnull")
     earlier = per_id.orderBy("_tnull", F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     buckets = (
-        rows.groupBy(*KEY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        positioned.groupBy(*KEY_COLUMNS)
+        .agg(F.max("_n").alias("_n"))
         .withColumns({
             "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
             "total_occurrences": F.sum("_n").over(per_id).cast("bigint"),
@@ -70,4 +76,4 @@ def rank_occurrences(typed: DataFrame) -> DataFrame:
     joined = positioned.join(buckets, KEY_COLUMNS, "inner")
     return joined.withColumn(
         "occurrence_rank", (F.col("_before") + F.col("_pos")).cast("bigint")
-    ).drop(*KEY_COLUMNS, "_pos", "_before")
+    ).drop(*KEY_COLUMNS, "_pos", "_n", "_before")

@@ -14,6 +14,7 @@ from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
 from ledgerflow.operators.parse import parse_events as split_typed
+from ledgerflow.operators.parse import write_parsed
 from ledgerflow.operators.silver import silver_transactions as build_silver
 from ledgerflow.operators.silver import valid_only
 from ledgerflow.plans.context import Tables
@@ -31,10 +32,10 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, blocked: DataFrame,
     """Write the typed table and the four marts from ``raw`` into a new
     refresh folder and publish it. The typed table is written first and the
     marts are built from the stored copy, so the raw payloads are parsed once.
-    Untypable rows go to a ``parse_rejects`` table of the same refresh."""
+    The payloads are parsed once into ``_parsed`` (typed and rejected rows,
+    split by outcome), which the typed table is ranked from."""
     refresh = warehouse.new_refresh()
-    typed, rejects = split_typed(raw)
-    warehouse.write(refresh, "parse_rejects", rejects)
+    typed, _ = write_parsed(raw, f"{refresh}/_parsed")
     silver = warehouse.write(refresh, "silver_transactions", build_silver(typed, blocked))
     valid = valid_only(silver)
     ledger = warehouse.write(refresh, "ledger_entries", L.ledger_entries(valid))
