@@ -12,7 +12,7 @@ from ledgerflow.operators.ledger import ledger_entries
 from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import silver_transactions, valid_only
 from ledgerflow.session import configure
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 # Point in time the balance-as-of job uses when none is given.
 DEFAULT_AS_OF = "2026-03-01 00:00:00"
@@ -32,7 +32,7 @@ class Tables:
 
     @property
     def raw(self) -> DataFrame:
-        return self.table("wallet_raw")
+        return spread(self.table("wallet_raw"))
 
     @property
     def blocked(self) -> DataFrame:

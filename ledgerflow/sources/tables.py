@@ -46,6 +46,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.selectExpr(*[f"CAST({c} AS {t})" + f" AS {c}" for c, t in _typed(ddl)])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer tasks than that.
+
+    A table stored as one small file with one row group is read by a single
+    task; for parse-heavy work that leaves the other cores idle. Large tables
+    already have a task per file split, and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _typed(ddl: str) -> list[tuple[str, str]]:
     out, depth, start = [], 0, 0
     for i, ch in enumerate(ddl + ","):
