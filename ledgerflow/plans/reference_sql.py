@@ -559,3 +559,65 @@ SELECT date_trunc('hour', record_ts) AS window_start, CAST(count(*) AS BIGINT) A
   CAST(count(DISTINCT record_key) AS BIGINT) AS distinct_keys, max(kafka_offset) AS max_offset
 FROM topic_records GROUP BY 1
 """
+
+# Raw rows loaded before the default cutoff: seven days before the latest load.
+_CUTOFF = "((SELECT max(loaded_at) FROM wallet_raw) - INTERVAL 7 DAY)"
+_RAW_SCAN = "    FROM wallet_raw\n  )\n)"
+
+
+def _before_cutoff(query: str) -> str:
+    """The same query over the raw rows loaded before the cutoff."""
+    assert query.count(_RAW_SCAN) >= 1
+    return query.replace(
+        _RAW_SCAN, f"    FROM (SELECT * FROM wallet_raw WHERE loaded_at < {_CUTOFF})\n  )\n)")
+
+
+_SNAPSHOT_PAIRS = f"""
+SELECT coalesce(b.account_id, a.account_id) AS account_id,
+  CASE WHEN b.account_id IS NOT NULL THEN b.snapshot_date ELSE a.snapshot_date END AS snapshot_date,
+  b.end_of_day_balance AS before_balance, a.end_of_day_balance AS after_balance
+FROM ({_before_cutoff(BALANCE_SNAPSHOTS)}) b
+FULL OUTER JOIN ({BALANCE_SNAPSHOTS}) a
+  ON b.account_id = a.account_id AND b.snapshot_date IS NOT DISTINCT FROM a.snapshot_date
+"""
+
+LATE_EVENT_RESTATEMENT = f"""
+SELECT * FROM ({_SNAPSHOT_PAIRS}) WHERE before_balance IS DISTINCT FROM after_balance
+"""
+
+SNAPSHOT_REPLAY = f"""
+SELECT account_id, snapshot_date, before_balance AS stored_balance,
+  after_balance AS replayed_balance, before_balance IS NOT DISTINCT FROM after_balance AS matches
+FROM ({_SNAPSHOT_PAIRS})
+"""
+
+LEDGER_IMMUTABILITY = f"""
+WITH old AS ({_before_cutoff(LEDGER_ENTRIES)}), new AS ({LEDGER_ENTRIES}),
+gone AS (SELECT * FROM old EXCEPT ALL SELECT * FROM new)
+SELECT g.*, CASE WHEN EXISTS (SELECT 1 FROM new n WHERE n.entry_id IS NOT DISTINCT FROM g.entry_id)
+                 THEN 'CHANGED' ELSE 'REMOVED' END AS change
+FROM gone g
+"""
+
+INCREMENTAL_SNAPSHOTS = BALANCE_SNAPSHOTS
+
+FULL_REFRESH = f"""
+SELECT 'silver_transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM ({_SILVER_BODY})
+UNION ALL SELECT 'ledger_entries', count(*) FROM ({LEDGER_ENTRIES})
+UNION ALL SELECT 'balance_snapshots', count(*) FROM ({BALANCE_SNAPSHOTS})
+UNION ALL SELECT 'transfer_reconciliation', count(*) FROM ({TRANSFER_RECONCILIATION})
+UNION ALL SELECT 'daily_summary', count(*) FROM ({DAILY_SUMMARY})
+"""
+
+_INGESTED_LINES = f"""
+SELECT s.file_name, s.line_no, s.line AS raw_payload,
+  (SELECT max(last_modified) FROM landing_files) AS loaded_at
+FROM ({LANDING_SCAN}) s
+WHERE s.file_name NOT IN (SELECT file_name FROM ingestion_log)
+  AND coalesce(json_valid(s.line), false)
+"""
+
+INCREMENTAL_INGEST = _INGESTED_LINES
+
+INGEST_RESTART = f"SELECT file_name, line_no, raw_payload FROM ({_INGESTED_LINES})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import ingestion, marts, quality, reporting, streams
+from ledgerflow.plans import ingestion, marts, quality, refresh, reporting, streams
 from ledgerflow.plans import reference_sql as sql
 
 from compare import assert_same
@@ -60,6 +60,13 @@ CASES = [
     (ingestion.expand_transfers, sql.EXPAND_TRANSFERS),
     (ingestion.topic_partition_stats, sql.TOPIC_PARTITION_STATS),
     (streams.streaming_arrival_counts, sql.STREAMING_ARRIVAL_COUNTS),
+    (refresh.late_event_restatement, sql.LATE_EVENT_RESTATEMENT),
+    (refresh.snapshot_replay, sql.SNAPSHOT_REPLAY),
+    (refresh.ledger_immutability, sql.LEDGER_IMMUTABILITY),
+    (refresh.incremental_snapshots, sql.INCREMENTAL_SNAPSHOTS),
+    (refresh.full_refresh, sql.FULL_REFRESH),
+    (ingestion.incremental_ingest, sql.INCREMENTAL_INGEST),
+    (ingestion.ingest_restart, sql.INGEST_RESTART),
 ]
 
 
