@@ -621,3 +621,32 @@ WHERE s.file_name NOT IN (SELECT file_name FROM ingestion_log)
 INCREMENTAL_INGEST = _INGESTED_LINES
 
 INGEST_RESTART = f"SELECT file_name, line_no, raw_payload FROM ({_INGESTED_LINES})"
+
+STATUS_NORMALIZATION = f"""
+SELECT p.file_name, p.line_no, s.raw_status,
+  CASE WHEN s.raw_status IS NULL THEN 'SUCCESS'
+       WHEN upper(regexp_replace(s.raw_status, '^\\s+|\\s+$', '', 'g')) IN ('SUCCESS', 'FAILED')
+         THEN upper(regexp_replace(s.raw_status, '^\\s+|\\s+$', '', 'g')) END AS status
+FROM ({PARSE_EVENTS}) p
+LEFT JOIN (SELECT file_name, line_no, any_value(json_extract_string(raw_payload, '$.status'))
+                  AS raw_status
+           FROM wallet_raw GROUP BY 1, 2) s
+  ON p.file_name = s.file_name AND p.line_no = s.line_no
+"""
+
+
+def _with_ingested(query: str) -> str:
+    """The same query over the raw rows plus the lines one ingest run adds."""
+    source = (f"    FROM (SELECT file_name, line_no, raw_payload, loaded_at FROM wallet_raw "
+              f"UNION ALL SELECT * FROM ({_INGESTED_LINES}))\n  )\n)")
+    return query.replace(_RAW_SCAN, source)
+
+
+DAILY_BATCH_RUN = f"""
+SELECT 'ingest' AS step, 'SUCCESS' AS status,
+       CAST((SELECT count(*) FROM ({_INGESTED_LINES})) AS BIGINT) AS rows
+UNION ALL SELECT 'refresh', 'SUCCESS',
+       CAST((SELECT count(*) FROM ({_with_ingested(_SILVER_BODY)})) AS BIGINT)
+UNION ALL SELECT 'tests', 'SUCCESS',
+       CAST((SELECT count(*) FROM ({_with_ingested(DATA_QUALITY_TESTS)}) WHERE status = 'FAIL') AS BIGINT)
+"""

@@ -67,6 +67,8 @@ CASES = [
     (refresh.full_refresh, sql.FULL_REFRESH),
     (ingestion.incremental_ingest, sql.INCREMENTAL_INGEST),
     (ingestion.ingest_restart, sql.INGEST_RESTART),
+    (quality.status_normalization, sql.STATUS_NORMALIZATION),
+    (refresh.daily_batch_run, sql.DAILY_BATCH_RUN),
 ]
 
 
