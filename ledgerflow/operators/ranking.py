@@ -45,28 +45,26 @@ def rank_occurrences(typed: DataFrame) -> DataFrame:
 
     Ranks within an id are exactly 1..total; rows equal in all four ordering
     columns get consecutive ranks in an unspecified order. The rows are
-    shuffled once, by bucket; the bucket table is read off that same shuffle.
+    shuffled once, by bucket; the bucket table is a map-side combined count.
     """
     rows = _with_bucket(typed)
-    bucket = Window.partitionBy(*KEY_COLUMNS)
-    in_bucket = bucket.orderBy(
+    in_bucket = Window.partitionBy(*KEY_COLUMNS).orderBy(
         F.col("transaction_at").asc_nulls_last(),
         F.col("loaded_at").asc_nulls_last(),
         F.col("file_name").asc_nulls_last(),
         F.col("line_no").asc_nulls_last(),
     )
-    positioned = rows.withColumns({
-        "_pos": F.row_number().over(in_bucket).cast("bigint"),
-        "_n": F.count(F.lit(1)).over(bucket),
-    })
+    positioned = rows.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
 
     per_id = Window.partitionBy("_gk", "_gnull")
     earlier = per_id.orderBy("_tnull", F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # Counted straight from the rows: the count is combined map-side, so only
+    # one row per bucket and input partition crosses the shuffle.
     buckets = (
-        positioned.groupBy(*KEY_COLUMNS)
-        .agg(F.max("_n").alias("_n"))
+        rows.groupBy(*KEY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .withColumns({
             "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
             "total_occurrences": F.sum("_n").over(per_id).cast("bigint"),
@@ -76,4 +74,4 @@ def rank_occurrences(typed: DataFrame) -> DataFrame:
     joined = positioned.join(buckets, KEY_COLUMNS, "inner")
     return joined.withColumn(
         "occurrence_rank", (F.col("_before") + F.col("_pos")).cast("bigint")
-    ).drop(*KEY_COLUMNS, "_pos", "_n", "_before")
+    ).drop(*KEY_COLUMNS, "_pos", "_before")
