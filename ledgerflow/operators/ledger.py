@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.functions.clock import wall_clock
 from ledgerflow.functions.money import signed, total
 from ledgerflow.schemas import TOTAL
 
@@ -37,12 +38,6 @@ def daily_net_change(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _timestamp(value: datetime | str | Column) -> Column:
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
 def balance_snapshots(ledger: DataFrame, computed_at: datetime | str | Column) -> DataFrame:
     """Sparse end-of-day balance per account, for each day with entries.
 
@@ -63,14 +58,14 @@ def balance_snapshots(ledger: DataFrame, computed_at: datetime | str | Column) -
         "account_id",
         "snapshot_date",
         F.sum("daily_net_change").over(running).cast(TOTAL).alias("end_of_day_balance"),
-        _timestamp(computed_at).alias("computed_at"),
+        wall_clock(computed_at).alias("computed_at"),
     )
 
 
 def balance_as_of(ledger: DataFrame, at: datetime | str | Column) -> DataFrame:
     """Each account's balance from its entries with ``event_time <= at``."""
     return (
-        ledger.where(F.col("event_time") <= _timestamp(at))
+        ledger.where(F.col("event_time") <= wall_clock(at))
         .groupBy("account_id")
         .agg(total(F.col("amount")).alias("current_balance"))
     )

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.clock import wall_clock
 from ledgerflow.operators.ledger import ledger_entries
 from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import silver_transactions, valid_only
@@ -65,4 +66,4 @@ class Tables:
         return self.default_computed_at() - DEFAULT_CUTOFF_LAG
 
     def raw_before(self, cutoff: datetime) -> DataFrame:
-        return self.raw.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        return self.raw.where(F.col("loaded_at") < wall_clock(cutoff))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.functions.clock import wall_clock
 from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
@@ -190,7 +191,7 @@ def incremental_snapshots(spark: SparkSession, root: str, cutoff: datetime | Non
     old_silver = warehouse.read("silver_transactions", refresh)
     old_snapshots = warehouse.read("balance_snapshots", refresh)
 
-    new_raw = t.raw.where(F.col("loaded_at") >= F.lit(x).cast("timestamp_ntz"))
+    new_raw = t.raw.where(F.col("loaded_at") >= wall_clock(x))
     new_typed = split_typed(new_raw)[0]
     touched = new_typed.select(
         F.col("transaction_id").alias("_tid")).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
+from ledgerflow.functions.clock import wall_clock
 from ledgerflow.sources.landing import TOPIC, SUFFIX, is_complete_json, is_data_key, tagged_lines
 
 RAW = "raw"
@@ -88,7 +89,7 @@ class RawStore:
         """
         if on_error not in ("quarantine", "fail"):
             raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-        stamp = F.lit(loaded_at).cast("timestamp_ntz")
+        stamp = wall_clock(loaded_at)
         files = self.eligible(landing, name_contains, suffix)
         lines = tagged_lines(files).withColumn("_ok", is_complete_json(F.col("line")))
         if on_error == "fail":

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.clock import wall_clock
 from ledgerflow.sources.landing import TOPIC, is_complete_json
 
 
@@ -36,11 +37,11 @@ def _write_batch(raw_path: str, quarantine_path: str, topic: str):
         values.where(F.col("_ok")).select(
             record_file_name(topic).alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
             F.col("record_value").alias("raw_payload"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            wall_clock(loaded_at).alias("loaded_at"),
         ).write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
         values.where(~F.col("_ok")).select(
             "kafka_partition", "kafka_offset", F.col("record_value").alias("value"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            wall_clock(loaded_at).alias("loaded_at"),
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
 
     return write
