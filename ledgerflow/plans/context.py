@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.clock import wall_clock
 from ledgerflow.operators.ledger import ledger_entries
-from ledgerflow.operators.parse import parse_events
+from ledgerflow.operators.parse import parse_events, write_parsed
 from ledgerflow.operators.silver import silver_transactions, valid_only
-from ledgerflow.session import configure
+from ledgerflow.session import configure, new_run_dir
 from ledgerflow.sources.tables import read_table, spread
 
 # Point in time the balance-as-of job uses when none is given.
@@ -51,6 +51,19 @@ class Tables:
     def ledger(self, raw: DataFrame | None = None) -> DataFrame:
         return ledger_entries(self.valid(raw))
 
+    def stored_parse(self, purpose: str) -> tuple[DataFrame, DataFrame]:
+        """Parse the raw table once into a fresh run folder; (typed, rejects)."""
+        return write_parsed(self.raw, f"{new_run_dir(self.spark, purpose)}/parsed")
+
+    def stored_silver(self, purpose: str) -> tuple[DataFrame, DataFrame]:
+        """The typed table written once to a fresh run folder, for jobs that
+        read it more than once; (silver, rejects), both read back."""
+        run = new_run_dir(self.spark, purpose)
+        typed, rejects = write_parsed(self.raw, f"{run}/parsed")
+        silver = silver_transactions(typed, self.blocked)
+        silver.write.parquet(f"{run}/silver_transactions")
+        return self.spark.read.parquet(f"{run}/silver_transactions"), rejects
+
     def latest_load(self) -> datetime | None:
         """Latest ``loaded_at`` of the raw table (one aggregate row)."""
         return self.raw.agg(F.max("loaded_at")).first()[0]

@@ -15,21 +15,17 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
-from ledgerflow.operators.parse import write_parsed
 from ledgerflow.operators.ranking import rank_occurrences
 from ledgerflow.operators.silver import quarantine as quarantine_rows
-from ledgerflow.operators.silver import silver_transactions as build_silver
 from ledgerflow.plans.context import Tables
-from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import materialize, write_table
+from ledgerflow.sources.tables import materialize
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed transaction fields of every raw row that can be typed; the rows
     that cannot are stored beside them (``outcome=rejected``) with their
     payload and reason, in the same write."""
-    t = Tables(spark, root)
-    typed, _ = write_parsed(t.raw, f"{new_run_dir(t.spark, 'parse_events')}/parsed")
+    typed, _ = Tables(spark, root).stored_parse("parse_events")
     return typed
 
 
@@ -46,11 +42,8 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The typed table with is_valid and error_code on every row, written out.
     The payloads are parsed once into a stored typed table (rejects beside
     it), which the ranking then scans."""
-    t = Tables(spark, root)
-    run = new_run_dir(t.spark, "silver_transactions")
-    typed, _ = write_parsed(t.raw, f"{run}/parsed")
-    silver = build_silver(typed, t.blocked)
-    return write_table(silver, f"{run}/silver_transactions")
+    silver, _ = Tables(spark, root).stored_silver("silver_transactions")
+    return silver
 
 
 def valid_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
-from ledgerflow.operators.parse import parse_events as split_typed
 from ledgerflow.operators.parse import payload_text_fields
 from ledgerflow.operators.silver import CLEAN, DUP_TXN, NEG_AMOUNT, ORPHANED_TXN
 from ledgerflow.plans.context import DEFAULT_AS_OF, Tables
@@ -24,8 +23,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the declared not-NULL columns."""
-    t = Tables(spark, root)
-    silver = t.silver()
+    silver, _ = Tables(spark, root).stored_silver("check_not_null")
     recon = R.reconcile_transfers(R.transfer_legs(silver.where("is_valid")))
     return C.count_nulls(silver, "silver_transactions", ["transaction_id", "amount"]).unionByName(
         C.count_nulls(recon, "transfer_reconciliation", ["transfer_id"])
@@ -34,8 +32,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """The four declared column tests with failure counts and PASS/FAIL."""
-    t = Tables(spark, root)
-    silver = t.silver()
+    silver, _ = Tables(spark, root).stored_silver("data_quality_tests")
     recon = R.reconcile_transfers(R.transfer_legs(silver.where("is_valid")))
     return C.column_tests(silver, recon)
 
@@ -133,20 +130,21 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per source file: rows, untypable rows, and rows per error code."""
-    t = Tables(spark, root)
-    typed, rejects = split_typed(t.raw)
-    silver = t.silver()
+    """Per source file: rows, untypable rows, and rows per error code. Every
+    raw row is either typed or rejected, so the parse output alone is counted."""
+    silver, rejects = Tables(spark, root).stored_silver("file_quality")
     codes = silver.groupBy("file_name").agg(*[
         F.count_if(F.col("error_code") == code).cast("bigint").alias(code.lower())
         for code in (CLEAN, DUP_TXN, NEG_AMOUNT, ORPHANED_TXN)
     ])
     rejected = rejects.groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("quarantined"))
-    rows = t.raw.groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    joined = reduce(lambda a, b: a.join(b, "file_name", "left"), [rows, rejected, codes])
+    files = codes.join(rejected, "file_name", "full")
     zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "file_name", "rows",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in
-          ("quarantined", "clean", "dup_txn", "neg_amount", "orphaned_txn")],
+    counts = [F.coalesce(F.col(c), zero).alias(c) for c in
+              ("quarantined", "clean", "dup_txn", "neg_amount", "orphaned_txn")]
+    out = files.select("file_name", *counts)
+    return out.select(
+        "file_name",
+        reduce(lambda a, b: a + b, [F.col(c) for c in out.columns[1:]]).cast("bigint").alias("rows"),
+        *out.columns[1:],
     )

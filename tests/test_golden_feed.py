@@ -12,7 +12,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L

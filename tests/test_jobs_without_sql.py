@@ -6,7 +6,6 @@ import json
 from collections import Counter
 from decimal import Decimal
 
-import duckdb
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import ingestion, marts, refresh, reporting, streams
