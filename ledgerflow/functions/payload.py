@@ -48,4 +48,9 @@ def to_wall_clock(text: Column) -> Column:
 
 def non_blank(text: Column) -> Column:
     """True when the text exists and is non-empty after trimming white space."""
-    return F.coalesce(F.length(F.regexp_replace(text, r"^\s+|\s+$", "")) > 0, F.lit(False))
+    return F.coalesce(F.length(trim_space(text)) > 0, F.lit(False))
+
+
+def trim_space(text: Column) -> Column:
+    """Text with leading and trailing white space (Unicode included) removed."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")

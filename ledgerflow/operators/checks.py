@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import CREDIT, DEBIT
-from ledgerflow.functions.payload import non_blank
+from ledgerflow.functions.payload import non_blank, trim_space
 
 TYPES = ["TOPUP", "PURCHASE", "REFUND", "TRANSFER", "ADJUSTMENT"]
 CREDIT_ONLY_TYPES = ["TOPUP", "REFUND"]
@@ -80,7 +80,8 @@ def refund_linkage(valid: DataFrame) -> DataFrame:
 
     First match of NO_REFERENCE, NOT_FOUND, NOT_PURCHASE, BEFORE_PURCHASE,
     EXCEEDS_PURCHASE, else OK. ``refunded_to_date`` is the running total of the
-    refunds of one purchase, in refund time order, for refunds that found it.
+    refunds of one purchase, in refund time order, for refunds that name an
+    existing valid purchase.
     """
     refunds = valid.where(F.col("transaction_type") == "REFUND").select(
         "transaction_id", "reference_transaction_id",
@@ -112,10 +113,11 @@ def refund_linkage(valid: DataFrame) -> DataFrame:
     )
     # Only refunds that found their purchase take part in a running total, so
     # refunds without one never pile up in a single NULL-keyed window.
-    found = joined.where(F.col("_target_id").isNotNull()).withColumn(
+    is_found = F.col("_target_id").isNotNull() & (F.col("_target_type") == "PURCHASE")
+    found = joined.where(is_found).withColumn(
         "refunded_to_date", F.sum("_refund_amount").over(per_purchase).cast("decimal(38,2)")
     )
-    lost = joined.where(F.col("_target_id").isNull()).withColumn(
+    lost = joined.where(~F.coalesce(is_found, F.lit(False))).withColumn(
         "refunded_to_date", F.lit(None).cast("decimal(38,2)")
     )
     return found.unionByName(lost).select(
@@ -235,7 +237,7 @@ def required_fields(silver: DataFrame) -> DataFrame:
 def normalize_status(status_fields: DataFrame) -> DataFrame:
     """SUCCESS or FAILED from the optional status key; absent or NULL is
     SUCCESS, other values are trimmed and upper-cased, anything else is NULL."""
-    cleaned = F.upper(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
+    cleaned = F.upper(trim_space(F.col("status")))
     return status_fields.select(
         "file_name", "line_no", F.col("status").alias("raw_status"),
         F.when(F.col("status").isNull(), F.lit("SUCCESS"))

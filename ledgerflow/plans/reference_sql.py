@@ -243,9 +243,9 @@ SELECT transaction_id, reference_transaction_id,
        WHEN coalesce(rt < pat, false) THEN 'BEFORE_PURCHASE'
        WHEN coalesce(ra > pa, false) THEN 'EXCEEDS_PURCHASE'
        ELSE 'OK' END AS refund_status,
-  CASE WHEN pid IS NOT NULL THEN CAST(sum(ra) OVER (PARTITION BY pid ORDER BY rt ASC NULLS LAST,
-       transaction_id ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-       AS DECIMAL(38,2)) END AS refunded_to_date
+  CASE WHEN pid IS NOT NULL AND pt = 'PURCHASE' THEN CAST(sum(ra) OVER (
+       PARTITION BY pid, pt = 'PURCHASE' ORDER BY rt ASC NULLS LAST, transaction_id ASC NULLS LAST
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) END AS refunded_to_date
 FROM j
 """
 

@@ -141,3 +141,35 @@ def test_bucketed_rank_equals_plain_window(spark):
            for r in ranked.collect()}
     want = {(r.file_name, r.line_no): (r.r, r.t) for r in plain.collect()}
     assert got == want
+
+
+def test_refund_running_totals(spark):
+    from ledgerflow.operators.checks import refund_linkage
+
+    def refund(eid, ref, amount, at):
+        obj = {"event_id": eid, "account_id": "A1", "customer_id": "C1", "txn_type": "REFUND",
+               "amount": amount, "direction": "CREDIT", "ref_txn_id": ref, "event_time": at}
+        return json.dumps(obj)
+
+    payloads = [
+        event("p1", typ="PURCHASE", amount="100.00", direction="DEBIT", at="2026-03-01T00:00:00"),
+        event("t1", amount="5.00", at="2026-03-01T00:00:00"),
+        refund("r1", "p1", 30, "2026-03-02T00:00:00"),
+        refund("r2", "p1", 80, "2026-03-03T00:00:00"),
+        refund("r3", "t1", 1, "2026-03-03T00:00:00"),
+        refund("r4", "p1", 10, "2026-02-28T00:00:00"),
+        refund("r5", None, 1, "2026-03-03T00:00:00"),
+        refund("r6", "nope", 1, "2026-03-03T00:00:00"),
+        refund("r7", "p1", 101, "2026-03-04T00:00:00"),
+    ]
+    rows = {r.transaction_id: (r.refund_status, r.refunded_to_date)
+            for r in refund_linkage(valid_only(silver_of(spark, payloads))).collect()}
+    assert rows == {
+        "r4": ("BEFORE_PURCHASE", Decimal("10.00")),
+        "r1": ("OK", Decimal("40.00")),
+        "r2": ("OK", Decimal("120.00")),
+        "r7": ("EXCEEDS_PURCHASE", Decimal("221.00")),
+        "r3": ("NOT_PURCHASE", None),
+        "r5": ("NO_REFERENCE", None),
+        "r6": ("NOT_FOUND", None),
+    }
