@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,9 +32,11 @@ def record_file_name(topic: str = TOPIC):
 def _write_batch(raw_path: str, quarantine_path: str, topic: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        # Two writes read the batch; keep it (spilling to disk if need be)
+        # rather than reading the source twice.
         values = batch.where(F.col("record_value").isNotNull()).withColumn(
             "_ok", is_complete_json(F.col("record_value"))
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         values.where(F.col("_ok")).select(
             record_file_name(topic).alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
             F.col("record_value").alias("raw_payload"),
@@ -43,6 +46,7 @@ def _write_batch(raw_path: str, quarantine_path: str, topic: str):
             "kafka_partition", "kafka_offset", F.col("record_value").alias("value"),
             wall_clock(loaded_at).alias("loaded_at"),
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        values.unpersist()
 
     return write
 
