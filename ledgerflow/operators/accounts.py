@@ -21,6 +21,21 @@ def account_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
+def daily_turnover(valid: DataFrame) -> DataFrame:
+    """Per account and event day: valid transactions, unsigned volume, and the
+    credited and debited amounts (exact direction values)."""
+    return (
+        valid.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", F.to_date("transaction_at").alias("activity_date"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("transactions"),
+            total(F.col("amount")).alias("volume"),
+            total_or_zero(F.when(F.col("direction") == "CREDIT", F.col("amount"))).alias("credited"),
+            total_or_zero(F.when(F.col("direction") == "DEBIT", F.col("amount"))).alias("debited"),
+        )
+    )
+
+
 def customer_balances(valid: DataFrame) -> DataFrame:
     """Balance per customer across all their accounts, signed as in the ledger."""
     return (

@@ -29,6 +29,14 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
     return typed
 
 
+def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that cannot be typed, with file, line, payload and reason:
+    not a JSON object, an amount that is not a number or does not fit, or a
+    time that is not a valid date-time."""
+    _, rejects = Tables(spark, root).stored_parse("parse_rejects")
+    return rejects
+
+
 def occurrence_rank(spark: SparkSession, root: str) -> DataFrame:
     """Copies of each transaction id numbered earliest first, with the copy count."""
     t = Tables(spark, root)

@@ -650,3 +650,16 @@ UNION ALL SELECT 'refresh', 'SUCCESS',
 UNION ALL SELECT 'tests', 'SUCCESS',
        CAST((SELECT count(*) FROM ({_with_ingested(DATA_QUALITY_TESTS)}) WHERE status = 'FAIL') AS BIGINT)
 """
+
+PARSE_REJECTS = f"""
+SELECT file_name, line_no, raw_payload, loaded_at, reject_reason
+FROM ({TYPED_WITH_REJECTS}) WHERE reject_reason IS NOT NULL
+"""
+
+ACCOUNT_DAILY_TURNOVER = f"""
+SELECT account_id, CAST(transaction_at AS DATE) AS activity_date,
+  CAST(count(*) AS BIGINT) AS transactions, CAST(sum(amount) AS DECIMAL(38,2)) AS volume,
+  CAST(coalesce(sum(amount) FILTER (WHERE direction = 'CREDIT'), 0) AS DECIMAL(38,2)) AS credited,
+  CAST(coalesce(sum(amount) FILTER (WHERE direction = 'DEBIT'), 0) AS DECIMAL(38,2)) AS debited
+FROM ({VALID_TRANSACTIONS}) WHERE account_id IS NOT NULL GROUP BY 1, 2
+"""

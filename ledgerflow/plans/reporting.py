@@ -44,6 +44,11 @@ def account_activity(spark: SparkSession, root: str) -> DataFrame:
     return A.account_activity(Tables(spark, root).ledger())
 
 
+def account_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Valid transactions, volume, credits and debits per account and day."""
+    return A.daily_turnover(Tables(spark, root).valid())
+
+
 def customer_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current balance per customer across their accounts."""
     return A.customer_balances(Tables(spark, root).valid())

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import configure, new_run_dir
 from ledgerflow.sources.landing import scan_landing_dir
+from ledgerflow.sources.raw_store import RawStore
 from ledgerflow.sources.tables import stream_table
 from ledgerflow.streaming import aggregates
+from ledgerflow.streaming.file_ingest import ingest_landing
 from ledgerflow.streaming.topic_landing import land_records
 from ledgerflow.streaming.topic_raw import read_raw, stream_to_raw
 
@@ -43,6 +45,19 @@ def land_topic_to_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_landing_to_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records landed as files, then loaded from the landing folder by
+    the file-stream ingest (each file once; raw, log and quarantine in one
+    commit per micro-batch). Returns the raw rows, after a second ingest run
+    that must add nothing."""
+    run = new_run_dir(spark, "landing_to_raw")
+    bucket = f"{run}/bucket"
+    _run_twice(lambda: land_records(_records(spark, root), bucket, f"{run}/land_checkpoint"))
+    _run_twice(lambda: ingest_landing(
+        spark, bucket, f"{run}/store", f"{run}/ingest_checkpoint", suffix=".txt"))
+    return RawStore(spark, f"{run}/store").raw()
+
+
 def stream_topic_to_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw table after streaming every retained topic record into it."""
     run = new_run_dir(spark, "topic_raw")

@@ -164,3 +164,15 @@ def test_restatement_and_replay_agree(spark, sf01):
     changed = refresh.late_event_restatement(spark, sf01).count()
     replay = refresh.snapshot_replay(spark, sf01)
     assert replay.where(~F.col("matches")).count() == changed
+
+
+def test_landing_then_file_stream_loads_every_complete_value_once(spark, sf01):
+    from ledgerflow.sources.landing import is_complete_json
+
+    raw = streams.stream_landing_to_raw(spark, sf01)
+    records = spark.read.parquet(f"{sf01}/topic_records.parquet").where(
+        "record_value IS NOT NULL").where(is_complete_json(F.col("record_value")))
+    assert Counter(r.raw_payload for r in raw.collect()) == Counter(
+        r.record_value for r in records.collect())
+    keys = Counter((r.file_name, r.line_no) for r in raw.collect())
+    assert max(keys.values()) == 1

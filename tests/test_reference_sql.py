@@ -69,6 +69,8 @@ CASES = [
     (ingestion.ingest_restart, sql.INGEST_RESTART),
     (quality.status_normalization, sql.STATUS_NORMALIZATION),
     (refresh.daily_batch_run, sql.DAILY_BATCH_RUN),
+    (marts.parse_rejects, sql.PARSE_REJECTS),
+    (reporting.account_daily_turnover, sql.ACCOUNT_DAILY_TURNOVER),
 ]
 
 
