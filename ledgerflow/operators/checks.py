@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import CREDIT, DEBIT
 from ledgerflow.functions.payload import non_blank, trim_space
+from ledgerflow.operators.running import running_sum
 
 TYPES = ["TOPUP", "PURCHASE", "REFUND", "TRANSFER", "ADJUSTMENT"]
 CREDIT_ONLY_TYPES = ["TOPUP", "REFUND"]
@@ -47,31 +48,18 @@ def negative_daily_balances(snapshots: DataFrame) -> DataFrame:
 def negative_intraday_balances(ledger: DataFrame) -> DataFrame:
     """Points in event time at which an account's running balance is below zero.
 
-    Entries at equal times settle together. The running balance is computed in
-    two levels so that a busy account never becomes one window: per-hour sums
-    give each hour its opening balance (one row per account and hour), and the
-    running sum within the hour is a window over one account's hour only.
+    Entries at equal times settle together: they are summed into one point
+    first. The running balance over the points is computed in hour buckets
+    (see ``running.running_sum``), so a busy account never becomes one window.
     """
-    timed = ledger.where(F.col("event_time").isNotNull())
-    points = timed.groupBy("account_id", "event_time").agg(F.sum("amount").alias("_net"))
-    points = points.withColumn("_slot", F.date_trunc("hour", "event_time"))
-    slots = points.groupBy("account_id", "_slot").agg(F.sum("_net").alias("_slot_net"))
-    before = Window.partitionBy("account_id").orderBy("_slot").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    slots = slots.withColumn("_opening", F.sum("_slot_net").over(before)).drop("_slot_net")
-    within = Window.partitionBy("account_id", "_slot").orderBy("event_time").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = points.withColumn("_intraday", F.sum("_net").over(within))
-    joined = running.join(slots, ["account_id", "_slot"])
-    # NULL amounts are skipped: a NULL opening or intraday part counts as zero
-    # unless both are NULL.
-    balance = F.when(
-        F.col("_opening").isNull() & F.col("_intraday").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_opening"), F.lit(0)) + F.coalesce(F.col("_intraday"), F.lit(0)))
-    return joined.select(
-        "account_id", "event_time", balance.cast("decimal(38,2)").alias("balance"),
+    points = (
+        ledger.where(F.col("event_time").isNotNull())
+        .groupBy("account_id", "event_time")
+        .agg(F.sum("amount").alias("_net"))
+    )
+    balances = running_sum(points, ["account_id"], "event_time", [], "_net", "balance")
+    return balances.select(
+        "account_id", "event_time", F.col("balance").cast("decimal(38,2)").alias("balance"),
     ).where(F.col("balance") < 0).withColumn("error_code", F.lit(BAL_NEGATIVE))
 
 
@@ -106,17 +94,13 @@ def refund_linkage(valid: DataFrame) -> DataFrame:
               F.lit("EXCEEDS_PURCHASE"))
         .otherwise(F.lit("OK"))
     )
-    per_purchase = (
-        Window.partitionBy("_target_id")
-        .orderBy(F.col("_refund_at").asc_nulls_last(), F.col("transaction_id").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Only refunds that found their purchase take part in a running total, so
-    # refunds without one never pile up in a single NULL-keyed window.
+    # Only refunds that name an existing valid purchase take part in a running
+    # total, so refunds without one never pile up in a single NULL-keyed window.
     is_found = F.col("_target_id").isNotNull() & (F.col("_target_type") == "PURCHASE")
-    found = joined.where(is_found).withColumn(
-        "refunded_to_date", F.sum("_refund_amount").over(per_purchase).cast("decimal(38,2)")
-    )
+    found = running_sum(
+        joined.where(is_found), ["_target_id"], "_refund_at",
+        [F.col("transaction_id").asc_nulls_last()], "_refund_amount", "refunded_to_date",
+    ).withColumn("refunded_to_date", F.col("refunded_to_date").cast("decimal(38,2)"))
     lost = joined.where(~F.coalesce(is_found, F.lit(False))).withColumn(
         "refunded_to_date", F.lit(None).cast("decimal(38,2)")
     )
