@@ -170,22 +170,15 @@ def shared_customers(valid: DataFrame) -> DataFrame:
     )
 
 
-def adjustment_audit(valid: DataFrame, audit_fields: DataFrame) -> DataFrame:
+def adjustment_audit(valid: DataFrame) -> DataFrame:
     """Valid adjustments with flags for a non-blank admin id and audit reason.
 
-    ``audit_fields`` holds file_name, line_no, admin_id and audit_reason read
-    from the raw payloads; rows are matched on their source position.
+    ``valid`` carries ``admin_id`` and ``audit_reason`` read from each row's
+    own payload (see ``parse_events(extra_keys=...)``).
     """
-    adjustments = valid.where(F.col("transaction_type") == "ADJUSTMENT").select(
-        "transaction_id", "file_name", "line_no"
-    )
-    fields = audit_fields.select("file_name", "line_no", "admin_id", "audit_reason").dropDuplicates(
-        ["file_name", "line_no"]
-    )
-    joined = adjustments.join(fields, ["file_name", "line_no"], "left")
     has_admin = non_blank(F.col("admin_id"))
     has_reason = non_blank(F.col("audit_reason"))
-    return joined.select(
+    return valid.where(F.col("transaction_type") == "ADJUSTMENT").select(
         "transaction_id", "file_name", "line_no",
         has_admin.alias("has_admin"), has_reason.alias("has_reason"),
         (~has_admin | ~has_reason).alias("violation"),
@@ -218,11 +211,12 @@ def required_fields(silver: DataFrame) -> DataFrame:
     )
 
 
-def normalize_status(status_fields: DataFrame) -> DataFrame:
+def normalize_status(typed: DataFrame) -> DataFrame:
     """SUCCESS or FAILED from the optional status key; absent or NULL is
-    SUCCESS, other values are trimmed and upper-cased, anything else is NULL."""
+    SUCCESS, other values are trimmed and upper-cased, anything else is NULL.
+    ``typed`` carries ``status``, read from each row's own payload."""
     cleaned = F.upper(trim_space(F.col("status")))
-    return status_fields.select(
+    return typed.select(
         "file_name", "line_no", F.col("status").alias("raw_status"),
         F.when(F.col("status").isNull(), F.lit("SUCCESS"))
         .when(cleaned.isin("SUCCESS", "FAILED"), cleaned)

@@ -26,14 +26,19 @@ BAD_TIME = "BAD_TIME"
 REJECT_COLUMNS = ["file_name", "line_no", "raw_payload", "loaded_at", "reject_reason"]
 
 
-def with_typed_fields(raw: DataFrame) -> DataFrame:
+def with_typed_fields(raw: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Raw rows plus the typed fields and ``reject_reason`` (NULL when typable).
 
+    ``extra_keys`` are further payload keys read as text in the same parse
+    (such as the audit keys of adjustments or the optional status), so each
+    row keeps the values of its own payload.
+
     The payload is parsed once per row. The extracted fields come out of a
     one-row generator, which filters cannot be pushed through, so a later
     filter on the typed fields (such as dropping rejects) never drags copies
     of the parse into the scan.
     """
+    extras = list(extra_keys or [])
     v = F.col("_v")
     fields = F.struct(
         P.cut(P.field_text(v, "event_id"), ID_WIDTH).alias("transaction_id"),
@@ -46,6 +51,7 @@ def with_typed_fields(raw: DataFrame) -> DataFrame:
         P.cut(P.field_text(v, "transfer_id"), ID_WIDTH).alias("transfer_id"),
         P.field_text(v, "event_time").alias("_time_text"),
         (v.isNotNull() & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
+        *[P.field_text(v, k).alias(k) for k in extras],
     )
     typed = raw.select(
         "file_name", "line_no", "raw_payload", "loaded_at",
@@ -61,19 +67,23 @@ def with_typed_fields(raw: DataFrame) -> DataFrame:
         .when(F.col("_amount_text").isNotNull() & amount.isNull(), F.lit(BAD_AMOUNT))
         .when(F.col("_time_text").isNotNull() & at.isNull(), F.lit(BAD_TIME))
         .alias("reject_reason"),
+        *extras,
     )
 
 
-def parse_events(raw: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+def parse_events(raw: DataFrame, on_error: str = "quarantine",
+                 extra_keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (typed rows, rejected rows).
 
     ``on_error="quarantine"`` returns the rejects as a side table with
     file_name, line_no, payload and reason. ``on_error="fail"`` makes the job
     raise at the first row that cannot be typed, as a strict load would.
+    Typed rows carry the text of ``extra_keys`` after their typed columns.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    rows = with_typed_fields(raw)
+    extras = list(extra_keys or [])
+    rows = with_typed_fields(raw, extras)
     if on_error == "fail":
         rows = rows.withColumn(
             "reject_reason",
@@ -85,7 +95,8 @@ def parse_events(raw: DataFrame, on_error: str = "quarantine") -> tuple[DataFram
                     F.lit(")"))),
             ).cast("string"),
         )
-    typed = rows.where(F.col("reject_reason").isNull()).select(*schemas.columns(schemas.TYPED))
+    typed = rows.where(F.col("reject_reason").isNull()).select(
+        *schemas.columns(schemas.TYPED), *extras)
     rejects = rows.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
     return typed, rejects
 
@@ -111,12 +122,3 @@ def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def typed_events(raw: DataFrame) -> DataFrame:
     """The typed rows of :func:`parse_events`, rejects left out."""
     return parse_events(raw)[0]
-
-
-def payload_text_fields(raw: DataFrame, keys: list[str]) -> DataFrame:
-    """file_name, line_no and the raw text of extra payload keys (such as the
-    audit keys of adjustments or the optional status) for each raw row."""
-    v = P.parse(F.col("raw_payload"))
-    return raw.select(
-        "file_name", "line_no", *[P.field_text(v, k).alias(k) for k in keys]
-    )

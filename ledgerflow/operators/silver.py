@@ -69,10 +69,12 @@ def classify(ranked: DataFrame) -> DataFrame:
     )
 
 
-def silver_transactions(typed: DataFrame, blocked_ids: DataFrame | None = None) -> DataFrame:
-    """One row per typed row with ``is_valid`` and ``error_code``."""
+def silver_transactions(typed: DataFrame, blocked_ids: DataFrame | None = None,
+                        carry: list[str] | None = None) -> DataFrame:
+    """One row per typed row with ``is_valid`` and ``error_code``; ``carry``
+    names extra columns of ``typed`` kept after the silver columns."""
     ranked = rank_occurrences(mark_blocked(typed, blocked_ids))
-    return classify(ranked).select(*schemas.columns(schemas.SILVER))
+    return classify(ranked).select(*schemas.columns(schemas.SILVER), *(carry or []))
 
 
 def valid_only(silver: DataFrame) -> DataFrame:

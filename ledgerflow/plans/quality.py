@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
-from ledgerflow.operators.parse import payload_text_fields
+from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import CLEAN, DUP_TXN, NEG_AMOUNT, ORPHANED_TXN
+from ledgerflow.operators.silver import silver_transactions
 from ledgerflow.plans.context import DEFAULT_AS_OF, Tables
 
 
@@ -93,8 +94,10 @@ def account_ownership(spark: SparkSession, root: str) -> DataFrame:
 def adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Valid adjustments with their admin id and audit reason checked."""
     t = Tables(spark, root)
-    fields = payload_text_fields(t.raw, ["admin_id", "audit_reason"])
-    return C.adjustment_audit(t.valid(), fields)
+    audit_keys = ["admin_id", "audit_reason"]
+    typed = parse_events(t.raw, extra_keys=audit_keys)[0]
+    silver = silver_transactions(typed, t.blocked, carry=audit_keys)
+    return C.adjustment_audit(silver.where("is_valid"))
 
 
 def direction_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -109,13 +112,8 @@ def required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def status_normalization(spark: SparkSession, root: str) -> DataFrame:
     """The optional status key of each typed raw row, normalised."""
-    t = Tables(spark, root)
-    typed = t.typed().select("file_name", "line_no")
-    status = payload_text_fields(t.raw, ["status"])
-    # Raw rows can be stored twice at one position; pair each typed row with
-    # one status reading of its position.
-    per_position = status.dropDuplicates(["file_name", "line_no"])
-    return C.normalize_status(typed.join(per_position, ["file_name", "line_no"], "left"))
+    typed = parse_events(Tables(spark, root).raw, extra_keys=["status"])[0]
+    return C.normalize_status(typed)
 
 
 def replay_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -299,17 +299,26 @@ GROUP BY 1 HAVING count(DISTINCT account_id) > 1
 """
 
 ADJUSTMENT_AUDIT = f"""
-WITH f AS (
-  SELECT file_name, line_no,
-    coalesce(length(trim(json_extract_string(any_value(raw_payload), '$.admin_id'), ' \t\n\r')) > 0, false) AS has_admin,
-    coalesce(length(trim(json_extract_string(any_value(raw_payload), '$.audit_reason'), ' \t\n\r')) > 0, false) AS has_reason
-  FROM wallet_raw GROUP BY 1, 2
+SELECT transaction_id, file_name, line_no, has_admin, has_reason,
+       NOT (has_admin AND has_reason) AS violation
+FROM (
+  SELECT *,
+    coalesce(length(trim(json_extract_string(raw_payload, '$.admin_id'), ' \t\n\r')) > 0, false)
+      AS has_admin,
+    coalesce(length(trim(json_extract_string(raw_payload, '$.audit_reason'), ' \t\n\r')) > 0, false)
+      AS has_reason,
+    CASE
+      WHEN coalesce(transaction_id IN (SELECT event_id FROM blocked_event_ids
+                                       WHERE event_id IS NOT NULL), false)
+           OR row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_at ASC NULLS LAST,
+              loaded_at ASC NULLS LAST, file_name, line_no) > 1 THEN 'DUP_TXN'
+      WHEN amount <= 0 THEN 'NEG_AMOUNT'
+      WHEN account_id IS NULL OR customer_id IS NULL THEN 'ORPHANED_TXN'
+      ELSE 'CLEAN'
+    END AS error_code
+  FROM ({TYPED_WITH_REJECTS}) WHERE reject_reason IS NULL
 )
-SELECT v.transaction_id, v.file_name, v.line_no, coalesce(f.has_admin, false) AS has_admin,
-  coalesce(f.has_reason, false) AS has_reason,
-  NOT (coalesce(f.has_admin, false) AND coalesce(f.has_reason, false)) AS violation
-FROM ({VALID_TRANSACTIONS}) v LEFT JOIN f ON v.file_name = f.file_name AND v.line_no = f.line_no
-WHERE v.transaction_type = 'ADJUSTMENT'
+WHERE error_code = 'CLEAN' AND transaction_type = 'ADJUSTMENT'
 """
 
 DIRECTION_RULES = f"""
@@ -623,15 +632,12 @@ INCREMENTAL_INGEST = _INGESTED_LINES
 INGEST_RESTART = f"SELECT file_name, line_no, raw_payload FROM ({_INGESTED_LINES})"
 
 STATUS_NORMALIZATION = f"""
-SELECT p.file_name, p.line_no, s.raw_status,
-  CASE WHEN s.raw_status IS NULL THEN 'SUCCESS'
-       WHEN upper(regexp_replace(s.raw_status, '^\\s+|\\s+$', '', 'g')) IN ('SUCCESS', 'FAILED')
-         THEN upper(regexp_replace(s.raw_status, '^\\s+|\\s+$', '', 'g')) END AS status
-FROM ({PARSE_EVENTS}) p
-LEFT JOIN (SELECT file_name, line_no, any_value(json_extract_string(raw_payload, '$.status'))
-                  AS raw_status
-           FROM wallet_raw GROUP BY 1, 2) s
-  ON p.file_name = s.file_name AND p.line_no = s.line_no
+SELECT file_name, line_no, raw_status,
+  CASE WHEN raw_status IS NULL THEN 'SUCCESS'
+       WHEN upper(regexp_replace(raw_status, '^\\s+|\\s+$', '', 'g')) IN ('SUCCESS', 'FAILED')
+         THEN upper(regexp_replace(raw_status, '^\\s+|\\s+$', '', 'g')) END AS status
+FROM (SELECT file_name, line_no, json_extract_string(raw_payload, '$.status') AS raw_status
+      FROM ({TYPED_WITH_REJECTS}) WHERE reject_reason IS NULL)
 """
 
 

@@ -17,7 +17,7 @@ from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
-from ledgerflow.operators.parse import parse_events, payload_text_fields
+from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import silver_transactions, valid_only
 
 LOADED = datetime(2026, 3, 4)
@@ -165,7 +165,9 @@ def test_checks(raw, silver, ledger):
     assert refunds == {"t3": "EXCEEDS_PURCHASE"}
     integrity = {r.transfer_id: r.status for r in R.transfer_integrity(ledger).collect()}
     assert [k for k, v in integrity.items() if v == "PASS"] == ["x1"]
-    audit = C.adjustment_audit(valid, payload_text_fields(raw, ["admin_id", "audit_reason"]))
+    keys = ["admin_id", "audit_reason"]
+    carried = silver_transactions(parse_events(raw, extra_keys=keys)[0], None, carry=keys)
+    audit = C.adjustment_audit(carried.where("is_valid"))
     assert [(r.transaction_id, r.violation) for r in audit.collect()] == [("t14", True)]
     rules = {r.transaction_id: r.violation for r in C.direction_rules(silver).collect()}
     assert rules == {"t14": "UNKNOWN_DIRECTION"}
