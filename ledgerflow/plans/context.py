@@ -33,6 +33,7 @@ class Tables:
 
     @property
     def raw(self) -> DataFrame:
+        """The raw table, spread over all cores for parsing."""
         return spread(self.table("wallet_raw"))
 
     @property
@@ -66,7 +67,7 @@ class Tables:
 
     def latest_load(self) -> datetime | None:
         """Latest ``loaded_at`` of the raw table (one aggregate row)."""
-        return self.raw.agg(F.max("loaded_at")).first()[0]
+        return self.table("wallet_raw").agg(F.max("loaded_at")).first()[0]
 
     def default_computed_at(self) -> datetime:
         """Run time of a refresh when none is given: the latest load, so that
@@ -79,4 +80,4 @@ class Tables:
         return self.default_computed_at() - DEFAULT_CUTOFF_LAG
 
     def raw_before(self, cutoff: datetime) -> DataFrame:
-        return self.raw.where(F.col("loaded_at") < wall_clock(cutoff))
+        return spread(self.table("wallet_raw").where(F.col("loaded_at") < wall_clock(cutoff)))
