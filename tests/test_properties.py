@@ -75,7 +75,9 @@ def test_typed_table_laws(spark, rows):
         if e.amount is not None:
             totals[e.account_id] = totals.get(e.account_id, Decimal(0)) + e.amount
     last = {}
-    for s in balance_snapshots(ledger, START).orderBy("snapshot_date").collect():
+    # Days ascending with the NULL day last: the last row holds the final balance.
+    for s in balance_snapshots(ledger, START).orderBy(
+            F.col("snapshot_date").asc_nulls_last()).collect():
         last[s.account_id] = s
     for account, snap in last.items():
         if account in totals:
