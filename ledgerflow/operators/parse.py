@@ -117,8 +117,3 @@ def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     typed = stored.where(F.col("outcome") == "typed").select(*schemas.columns(schemas.TYPED))
     rejects = stored.where(F.col("outcome") == "rejected").select(*REJECT_COLUMNS)
     return typed, rejects
-
-
-def typed_events(raw: DataFrame) -> DataFrame:
-    """The typed rows of :func:`parse_events`, rejects left out."""
-    return parse_events(raw)[0]
