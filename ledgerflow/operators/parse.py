@@ -113,7 +113,10 @@ def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.lit("rejected"))
     )
     rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    stored = raw.sparkSession.read.parquet(path)
+    # Read with the declared schema: an empty input writes no partition folder.
+    stored = raw.sparkSession.read.schema(
+        f"{schemas.TYPED}, raw_payload STRING, reject_reason STRING, outcome STRING"
+    ).parquet(path)
     typed = stored.where(F.col("outcome") == "typed").select(*schemas.columns(schemas.TYPED))
     rejects = stored.where(F.col("outcome") == "rejected").select(*REJECT_COLUMNS)
     return typed, rejects
