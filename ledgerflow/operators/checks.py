@@ -81,9 +81,15 @@ def refund_linkage(valid: DataFrame) -> DataFrame:
         F.col("amount").alias("_target_amount"),
         F.col("transaction_at").alias("_target_at"),
     )
-    joined = refunds.join(
-        targets, refunds["reference_transaction_id"] == targets["_target_id"], "left"
+    # Refunds without a reference skip the join (a NULL key never matches)
+    # instead of all hashing to one partition of it.
+    keyed = refunds.where(F.col("reference_transaction_id").isNotNull())
+    unkeyed = refunds.where(F.col("reference_transaction_id").isNull()).select(
+        *refunds.columns, *[F.lit(None).cast(t).alias(c) for c, t in targets.dtypes]
     )
+    joined = keyed.join(
+        targets, keyed["reference_transaction_id"] == targets["_target_id"], "left"
+    ).unionByName(unkeyed)
     status = (
         F.when(F.col("reference_transaction_id").isNull(), F.lit("NO_REFERENCE"))
         .when(F.col("_target_id").isNull(), F.lit("NOT_FOUND"))

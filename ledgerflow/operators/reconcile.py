@@ -54,9 +54,15 @@ def reconcile_transfers(legs: DataFrame) -> DataFrame:
         F.col("customer_id").alias("receiver_customer"),
         F.col("amount").alias("credit_amount"),
     )
-    joined = debits.join(
-        credits, debits["transfer_id"] == credits["_credit_transfer_id"], "left"
+    # A NULL transfer id never matches; such debits skip the join rather than
+    # all hashing to one partition of it.
+    keyed = debits.where(F.col("transfer_id").isNotNull())
+    unkeyed = debits.where(F.col("transfer_id").isNull()).select(
+        *debits.columns, *[F.lit(None).cast(t).alias(c) for c, t in credits.dtypes]
     )
+    joined = keyed.join(
+        credits, keyed["transfer_id"] == credits["_credit_transfer_id"], "left"
+    ).unionByName(unkeyed)
     difference = (F.col("debit_amount") - F.col("credit_amount")).cast("decimal(19,2)")
     status = (
         F.when(F.col("_credit_transfer_id").isNull(), F.lit(MISSING_CREDIT_SIDE))
