@@ -10,6 +10,10 @@ checkpoint folder, which keeps the plan flat and survives lost executors.
 The neighbour minimum is a join of edges to labels followed by a grouped
 minimum, which Spark combines map-side, so a hub account with very many
 transfers costs one partial minimum per partition rather than one big group.
+In a giant component most accounts share one label, so the joins keyed by
+label are skewed; their other side holds one row per label, which is what
+adaptive execution's skew-join split needs to cut the large side into
+pieces.
 """
 
 from __future__ import annotations
@@ -52,19 +56,17 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             .agg(F.min("label").alias("_offer"))
         )
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
+            "node", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("_offer", "label")).alias("label"),
         )
         hops = stepped.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        # The round's starting label rides along, so the change check is a
+        # filter on the checkpointed result rather than another join.
         jumped = stepped.join(hops, "label", "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
+            "node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     else:
