@@ -16,6 +16,11 @@ levels:
 
 The row's rank is its position in its bucket plus the copies before the
 bucket. Only the small bucket table is ever partitioned by id alone.
+
+A bucket can itself be hot (a burst of copies within one second). Buckets
+above a threshold (at least one in ``MAX_HOT_BUCKETS`` of all rows, so their
+keys are few enough to broadcast) are ranked by a global sort instead, which
+range partitioning spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -40,37 +45,80 @@ def _with_bucket(typed: DataFrame) -> DataFrame:
     })
 
 
-def rank_occurrences(typed: DataFrame) -> DataFrame:
+# A bucket is hot above this many rows, or above this share of all rows.
+HOT_BUCKET_ROWS = 1_000_000
+MAX_HOT_BUCKETS = 10_000
+
+ORDER = ["transaction_at", "loaded_at", "file_name", "line_no"]
+
+
+def _order_columns():
+    return [F.col(c).asc_nulls_last() for c in ORDER]
+
+
+def _positions_in_hot_buckets(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Positions within buckets too large for one task.
+
+    The rows of the hot buckets are sorted globally: range partitioning
+    spreads even a single bucket over many tasks in order. The sorted rows are
+    checkpointed with their partition index, so counts and positions come from
+    the same stored rows; a row's position is the count of its bucket's rows
+    in earlier partitions plus its place within its own partition.
+    """
+    sorted_rows = (
+        rows.join(F.broadcast(hot), KEY_COLUMNS, "left_semi")
+        .orderBy(*[F.col(c) for c in KEY_COLUMNS], *_order_columns())
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    per_part = sorted_rows.groupBy(*KEY_COLUMNS, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*KEY_COLUMNS).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).drop("_c")
+    within = Window.partitionBy(*KEY_COLUMNS, "_pid").orderBy(*_order_columns())
+    return (
+        sorted_rows.withColumn("_p", F.row_number().over(within))
+        .join(offsets, [*KEY_COLUMNS, "_pid"])
+        .withColumn("_pos", (F.col("_off") + F.col("_p")).cast("bigint"))
+        .drop("_pid", "_p", "_off")
+    )
+
+
+def rank_occurrences(typed: DataFrame, hot_bucket_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
     """``typed`` plus ``occurrence_rank`` and ``total_occurrences`` (BIGINT).
 
     Ranks within an id are exactly 1..total; rows equal in all four ordering
     columns get consecutive ranks in an unspecified order. The rows are
     shuffled once, by bucket; the bucket table is a map-side combined count.
+    Buckets holding more than ``hot_bucket_rows`` rows (and more than one in
+    ``MAX_HOT_BUCKETS`` of all rows, so there are few of them) are ranked by a
+    global sort instead of a window.
     """
     rows = _with_bucket(typed)
-    in_bucket = Window.partitionBy(*KEY_COLUMNS).orderBy(
-        F.col("transaction_at").asc_nulls_last(),
-        F.col("loaded_at").asc_nulls_last(),
-        F.col("file_name").asc_nulls_last(),
-        F.col("line_no").asc_nulls_last(),
-    )
-    positioned = rows.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
+    counts = rows.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+    # One pass over the small bucket table: all rows, and the largest bucket.
+    total_rows, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
+    threshold = max(hot_bucket_rows, (total_rows or 0) // MAX_HOT_BUCKETS)
+    has_hot = (largest or 0) > threshold
+    hot = counts.where(F.col("_n") > threshold).select(*KEY_COLUMNS)
+
+    in_bucket = Window.partitionBy(*KEY_COLUMNS).orderBy(*_order_columns())
+    if has_hot:
+        cold = rows.join(F.broadcast(hot), KEY_COLUMNS, "left_anti")
+        positioned = cold.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
+        positioned = positioned.unionByName(_positions_in_hot_buckets(rows, hot))
+    else:
+        positioned = rows.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
 
     per_id = Window.partitionBy("_gk", "_gnull")
     earlier = per_id.orderBy("_tnull", F.col("_bucket").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # Counted straight from the rows: the count is combined map-side, so only
-    # one row per bucket and input partition crosses the shuffle.
-    buckets = (
-        rows.groupBy(*KEY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumns({
-            "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
-            "total_occurrences": F.sum("_n").over(per_id).cast("bigint"),
-        })
-        .drop("_n")
-    )
+    buckets = counts.withColumns({
+        "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
+        "total_occurrences": F.sum("_n").over(per_id).cast("bigint"),
+    }).drop("_n")
     joined = positioned.join(buckets, KEY_COLUMNS, "inner")
     return joined.withColumn(
         "occurrence_rank", (F.col("_before") + F.col("_pos")).cast("bigint")

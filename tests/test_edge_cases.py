@@ -173,3 +173,33 @@ def test_refund_running_totals(spark):
         "r5": ("NO_REFERENCE", None),
         "r6": ("NOT_FOUND", None),
     }
+
+
+def test_hot_buckets_are_ranked_by_a_global_sort(spark):
+    # Many copies of one id within one second, plus ordinary rows; the hot
+    # path is forced with a low threshold and must agree with a plain window.
+    payloads = []
+    for i in range(400):
+        eid = "burst" if i % 4 else f"u{i}"
+        at = f"2026-03-01T09:00:00.{i % 97:06d}" if i % 10 else None
+        payloads.append(json.dumps({"event_id": eid, "account_id": "A1", "customer_id": "C1",
+                                    "amount": 1, "event_time": at}))
+    rows = [("f%d.json" % (i % 2), i, p, LOADED) for i, p in enumerate(payloads)]
+    typed = parse_events(spark.createDataFrame(rows, RAW))[0].repartition(4)
+    # Keep the sort's partitions apart so positions carry across partitions.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ranked = rank_occurrences(typed, hot_bucket_rows=20)
+        got = {(r.file_name, r.line_no): (r.occurrence_rank, r.total_occurrences)
+               for r in ranked.collect()}
+    finally:
+        spark.conf.set(key, before)
+    w = Window.partitionBy("transaction_id").orderBy(
+        F.col("transaction_at").asc_nulls_last(), F.col("loaded_at").asc_nulls_last(),
+        "file_name", "line_no")
+    plain = typed.withColumn("r", F.row_number().over(w)).withColumn(
+        "t", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
+    want = {(r.file_name, r.line_no): (r.r, r.t) for r in plain.collect()}
+    assert got == want
