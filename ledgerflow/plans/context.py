@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.clock import wall_clock
 from ledgerflow.operators.ledger import ledger_entries
-from ledgerflow.operators.parse import parse_events, write_parsed
+from ledgerflow.operators.parse import write_parsed
 from ledgerflow.operators.silver import silver_transactions, valid_only
 from ledgerflow.session import configure, new_run_dir
 from ledgerflow.sources.tables import read_table, spread
@@ -27,6 +27,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root
+        self._typed: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -41,7 +42,17 @@ class Tables:
         return self.table("blocked_event_ids")
 
     def typed(self, raw: DataFrame | None = None) -> DataFrame:
-        return parse_events(self.raw if raw is None else raw)[0]
+        """Typed rows of ``raw`` (the whole raw table by default).
+
+        The payloads are parsed once and stored in a fresh run folder; every
+        later use (ranking reads the rows and a bucket count) scans that
+        columnar copy instead of parsing the JSON again.
+        """
+        if raw is not None:
+            return write_parsed(raw, f"{new_run_dir(self.spark, 'parsed')}/parsed")[0]
+        if self._typed is None:
+            self._typed = write_parsed(self.raw, f"{new_run_dir(self.spark, 'parsed')}/parsed")[0]
+        return self._typed
 
     def silver(self, raw: DataFrame | None = None) -> DataFrame:
         return silver_transactions(self.typed(raw), self.blocked)
