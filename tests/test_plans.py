@@ -46,3 +46,8 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     scan = plan(raw.select("file_name"))
     assert "PushedFilters: [IsNotNull(loaded_at), LessThan(loaded_at" in scan
     assert "ReadSchema: struct<file_name:string,loaded_at:timestamp_ntz>" in scan
+
+
+def test_ordinary_data_takes_no_global_sort(spark, sf001):
+    text = plan(Tables(spark, sf001).silver())
+    assert "rangepartitioning" not in text.lower()
