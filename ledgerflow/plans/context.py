@@ -13,7 +13,7 @@ from ledgerflow.operators.ledger import ledger_entries
 from ledgerflow.operators.parse import write_parsed
 from ledgerflow.operators.silver import silver_transactions, valid_only
 from ledgerflow.session import configure, new_run_dir
-from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.tables import read_table
 
 # Point in time the balance-as-of job uses when none is given.
 DEFAULT_AS_OF = "2026-03-01 00:00:00"
@@ -34,8 +34,8 @@ class Tables:
 
     @property
     def raw(self) -> DataFrame:
-        """The raw table, spread over all cores for parsing."""
-        return spread(self.table("wallet_raw"))
+        """The raw table."""
+        return self.table("wallet_raw")
 
     @property
     def blocked(self) -> DataFrame:
@@ -91,4 +91,4 @@ class Tables:
         return self.default_computed_at() - DEFAULT_CUTOFF_LAG
 
     def raw_before(self, cutoff: datetime) -> DataFrame:
-        return spread(self.table("wallet_raw").where(F.col("loaded_at") < wall_clock(cutoff)))
+        return self.table("wallet_raw").where(F.col("loaded_at") < wall_clock(cutoff))

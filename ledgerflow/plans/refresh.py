@@ -22,7 +22,6 @@ from ledgerflow.plans.context import Tables
 from ledgerflow.plans.ingestion import default_load_time
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.raw_store import RawStore
-from ledgerflow.sources.tables import spread
 from ledgerflow.sources.warehouse import Warehouse
 
 MART_NAMES = ["silver_transactions", "ledger_entries", "balance_snapshots",
@@ -192,7 +191,7 @@ def incremental_snapshots(spark: SparkSession, root: str, cutoff: datetime | Non
     old_silver = warehouse.read("silver_transactions", refresh)
     old_snapshots = warehouse.read("balance_snapshots", refresh)
 
-    new_raw = spread(t.table("wallet_raw").where(F.col("loaded_at") >= wall_clock(x)))
+    new_raw = t.table("wallet_raw").where(F.col("loaded_at") >= wall_clock(x))
     new_typed = split_typed(new_raw)[0]
     touched = new_typed.select(
         F.col("transaction_id").alias("_tid")).distinct()

@@ -31,25 +31,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
+    """The shared folder for checkpoints and written tables.
 
-    Read from the session: first the checkpoint directory set on the context,
-    then the ``spark.checkpoint.dir`` setting. A job that must write tables
-    cannot run without one, so a missing setting is an error.
+    The context's checkpoint directory or ``spark.checkpoint.dir``; a session
+    without either keeps them in its warehouse folder.
     """
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) to a folder shared by the cluster"
-        )
-    return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

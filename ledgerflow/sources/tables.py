@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 from ledgerflow.session import new_run_dir
@@ -27,50 +28,22 @@ SOURCE_SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<name>.parquet`` when that
-    exists, else the folder ``<name>``."""
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    exists, else the folder ``<name>``. Spark's file system is asked, so remote
+    roots work as well."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return f"{root.rstrip('/')}/{name}" + ".parquet" * there
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of a stored table with its declared column order and types."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     ddl = SOURCE_SCHEMAS.get(name)
     if ddl is None:
         return df
-    return df.selectExpr(*[f"CAST({c} AS {t})" + f" AS {c}" for c, t in _typed(ddl)])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer tasks than that.
-
-    A table stored as one small file with one row group is read by a single
-    task; for parse-heavy work that leaves the other cores idle. Large tables
-    already have a task per file split, and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def _typed(ddl: str) -> list[tuple[str, str]]:
-    out, depth, start = [], 0, 0
-    for i, ch in enumerate(ddl + ","):
-        if ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            name, typ = ddl[start:i].strip().split(None, 1)
-            out.append((name, typ))
-            start = i + 1
-    return out
+    return df.select(*[df[f.name].cast(f.dataType) for f in StructType.fromDDL(ddl)])
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -90,7 +63,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """A stored table read as a stream: every file of it is one input of a
     streaming query, and files added later arrive in later micro-batches."""
     ddl = SOURCE_SCHEMAS[name]
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
