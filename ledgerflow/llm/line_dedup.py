@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ledgerflow.llm.textarrays import NOT_BLANK, chunks, mix, prefix_codes, runs, span_hashes
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import materialize, read_table
 
 #: A repeated run with fewer words stays: greetings, headings and other short lines.
 MIN_WORDS = 10
@@ -100,13 +100,17 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     words) and n_removed. Null texts stay null. Rows with the same doc_id count as
     one document; those without a doc_id stay as they are.
     """
+    spark = documents.sparkSession
     documents = documents.drop("n_lines", "n_removed")
     named = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         _name_runs, "name long, doc_id long, line int, lines int"
     )
+    named = materialize(spark, named, "line-names")
     place = F.struct("doc_id", "line")
     first = named.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = named.join(first.where("first < last").select("name", "first"), "name").where(place > F.col("first"))
+    # Stored, both sides of the join are plain tables, whose hot names Spark can split.
+    first = materialize(spark, first.where("first < last").select("name", "first"), "first-lines")
+    later = named.join(first, "name").where(place > F.col("first"))
     copies = later.groupBy("doc_id").agg(F.collect_list(F.struct("line", "lines")).alias("copies"))
     schema = StructType(list(documents.schema)).add("n_lines", LongType()).add("n_removed", LongType())
     return documents.join(copies, "doc_id", "left").mapInArrow(_delete(schema.names), schema)

@@ -311,12 +311,13 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
         spark, documents.select("doc_id", "text").mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"),
         "set-keys",
     )
-    labels = similar_sets(documents).withColumnRenamed("node", "set_key")
+    # Stored, the sides of the joins below are plain tables, whose hot keys Spark can split.
+    labels = materialize(spark, similar_sets(documents).withColumnRenamed("node", "set_key"), "set-labels")
     alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     grouped = described.where("n_shingles > 0").join(labels, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "set_key").alias("label")
     )
-    smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    smallest = materialize(spark, grouped.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
     return grouped.join(smallest, "label").select("doc_id", "n_shingles", "component_id").union(alone)
 
 

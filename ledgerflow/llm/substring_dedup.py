@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.textarrays import chunks, prefix_codes, span_hashes
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import materialize, read_table
 
 LENGTH = 200
 ANCHOR = 100
@@ -240,7 +240,8 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     and kept (the other bytes). Null texts count as empty; other columns are
     ignored.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = documents.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text: Column = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     anchors = (
@@ -248,6 +249,8 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
         .groupBy("part").applyInArrow(_repeated_anchors, "text_key long, places binary")
         .groupBy("text_key").agg(F.collect_list("places").alias("places"))
     )
+    # Stored, both sides of the joins are plain tables, so that Spark can split a hot text.
+    anchors = materialize(spark, anchors, "anchors")
     stretches = (
         rows.join(anchors.hint("shuffle_hash"), "text_key").select("text_key", "text", "places")
         .mapInArrow(_deal_fragments(parts), FRAGMENTS)
@@ -257,6 +260,7 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     copies = rows.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
     copies = copies.where(f"n > 1 AND end >= {LENGTH}").select("text_key", F.lit(0).cast("long").alias("begin"), F.col("end").cast("long"))
     gone = stretches.union(copies).groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    gone = materialize(spark, gone, "repeated-strings")
     return rows.join(gone.hint("shuffle_hash"), "text_key", "left").select("doc_id", "text", "stretches").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept binary"
     )
