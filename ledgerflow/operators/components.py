@@ -40,7 +40,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("v", "u"))
         large = _hang_on_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        hung = _hang_on_smallest(large.distinct())
+        hung = _hang_on_smallest(large)
         small = hung.select("u", F.col("m").alias("v")).union(hung.select("v", "m")).where("u != v")
         links = materialize(spark, small.distinct(), "edges")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
