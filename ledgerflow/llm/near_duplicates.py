@@ -33,7 +33,8 @@ SHARE = (75, 100)
 #: of half of it, and each pair of slices is compared by a task.
 TASK_GRAMS = 4_000_000
 
-_DEALT_BYTES = 5  # of each n-gram hash, besides the part that it is dealt to
+#: The order of n-grams tells numbers of sets apart up to this one.
+MOST_COUNTED = 255
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -67,8 +68,8 @@ def _packed(
 ) -> pa.RecordBatch:
     """A row for each part, with the n-grams of many sets; those of a set lie together.
 
-    keys and sizes: of all sets; owners, grams (rows of bytes) and found (in how
-    many sets) have an entry for each n-gram.
+    keys and sizes: of all sets; owners, grams and found (in how many sets) have
+    an entry for each n-gram.
     """
     rows = []
     order = np.lexsort((owners, parts))
@@ -79,7 +80,7 @@ def _packed(
             counts = np.diff(np.append(begins, len(own))).astype(np.uint32)
             rows.append((
                 int(parts[own[0]]), keys[sets].tobytes(), sizes[sets].astype(np.uint32).tobytes(), counts.tobytes(),
-                grams[own].tobytes(), b"" if found is None else found[own].astype(np.uint32).tobytes(),
+                grams[own].tobytes(), b"" if found is None else found[own].tobytes(),
             ))
     kinds = [pa.int64()] + [pa.binary()] * 5
     columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
@@ -104,10 +105,9 @@ def _deal(parts: int):
             if new:
                 sizes = np.array([len(x) for x in new.values()])
                 grams = np.concatenate([*new.values()])
-                cut = np.ascontiguousarray(grams >> np.uint64(64 - 8 * _DEALT_BYTES)).view(np.uint8)
                 yield _packed(
                     (grams % np.uint64(parts)).astype(np.int64), np.array([*new], np.int64), sizes,
-                    np.repeat(np.arange(len(sizes)), sizes), cut.reshape(-1, 8)[:, :_DEALT_BYTES],
+                    np.repeat(np.arange(len(sizes)), sizes), (grams >> np.uint64(32)).astype(np.uint32),
                 )
 
     return deal
@@ -117,9 +117,7 @@ def _shared_grams(parts: int):
     """Keep the n-grams that several sets hold, with their number, and deal them by set."""
 
     def shared(key: tuple, table: pa.Table) -> pa.Table:
-        grams = np.zeros((len(raw := _unpacked(table, "grams", np.uint8)) // _DEALT_BYTES, 8), np.uint8)
-        grams[:, :_DEALT_BYTES] = raw.reshape(-1, _DEALT_BYTES)
-        grams = grams.view(np.uint64).ravel()
+        grams = _unpacked(table, "grams", np.uint32)
         keys, at = np.unique(_unpacked(table, "keys", np.int64), return_inverse=True)
         sizes = np.zeros(len(keys), np.int64)
         sizes[at] = _unpacked(table, "sizes", np.uint32)
@@ -131,11 +129,12 @@ def _shared_grams(parts: int):
         grams, owners = grams[once], owners[once]
         _, at, found = np.unique(grams, return_inverse=True, return_counts=True)
         several = found[at] > 1
-        names = grams[several] | np.uint64(key[0].as_py() << (8 * _DEALT_BYTES))
         owners = owners[several]
-        return pa.Table.from_batches([
-            _packed((keys % parts)[owners], keys, sizes, owners, names, found[at][several])
-        ])
+        rows = _packed(
+            (keys % parts)[owners], keys, sizes, owners, grams[several],
+            np.minimum(found[at][several], MOST_COUNTED).astype(np.uint8),
+        )
+        return pa.table(rows).append_column("origin", pa.array([key[0].as_py()] * rows.num_rows, pa.int64()))
 
     return shared
 
@@ -150,7 +149,9 @@ def _promising(key: tuple, table: pa.Table) -> pa.Table:
     sizes = np.zeros(len(keys), np.int64)
     sizes[at] = _unpacked(table, "sizes", np.uint32)
     owners = np.repeat(at, _unpacked(table, "counts", np.uint32))
-    grams, found = _unpacked(table, "grams", np.uint64), _unpacked(table, "found", np.uint32)
+    lengths = [len(x) for x in table.column("found").to_pylist()]
+    grams = np.repeat(table.column("origin").to_numpy(), lengths) << 32 | _unpacked(table, "grams", np.uint32)
+    found = _unpacked(table, "found", np.uint8)
     order = np.lexsort((grams, found, owners))
     grams, found = grams[order], found[order]
     shared = np.bincount(owners, minlength=len(keys))
@@ -165,15 +166,35 @@ def _promising(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            (key, np.frombuffer(grams, np.int64)[:n])
-            for key, n, grams in zip(*(batch.column(x).to_pylist() for x in ("set_key", "prefix", "grams")), strict=True)
-        ]
-        if rows:
-            keys = np.repeat([key for key, _ in rows], [len(x) for _, x in rows])
-            yield pa.record_batch([pa.array(np.concatenate([x for _, x in rows])), pa.array(keys)], ["gram", "set_key"])
+def _deal_prefixes(parts: int):
+    """Deal the rarest n-grams of each set, of which it shares one with any similar set."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (key, np.frombuffer(grams, np.int64)[:n])
+                for key, n, grams in zip(*(batch.column(x).to_pylist() for x in ("set_key", "prefix", "grams")), strict=True)
+            ]
+            if rows:
+                sizes = np.array([len(x) for _, x in rows])
+                grams = np.concatenate([x for _, x in rows])
+                keys = np.array([key for key, _ in rows], np.int64)
+                part = mix(grams.view(np.uint64)) % np.uint64(parts)
+                yield _packed(part.astype(np.int64), keys, sizes, np.repeat(np.arange(len(keys)), sizes), grams)
+
+    return deal
+
+
+def _hubs(table: pa.Table) -> pa.Table:
+    """Links each set with the first that has the same rare n-gram."""
+    keys = np.repeat(_unpacked(table, "keys", np.int64), _unpacked(table, "counts", np.uint32))
+    grams = _unpacked(table, "grams", np.int64)
+    order = np.lexsort((keys, grams))
+    keys, grams = keys[order], grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    hubs = np.repeat(keys[first], np.diff(np.append(first, len(keys))))
+    links = np.unique(np.stack([keys[keys != hubs], hubs[keys != hubs]]), axis=1)
+    return pa.table({"src": links[0], "dst": links[1]})
 
 
 class _Node:
@@ -255,7 +276,7 @@ def _join(key: tuple, table: pa.Table) -> pa.Table:
     """Links (src, dst) that connect all similar sets of a task."""
     keys, sizes = table.column("set_key").to_numpy(), table.column("size").to_numpy()
     counts = np.array([len(x) // 8 for x in table.column("grams").to_pylist()], np.int64)
-    grams, found = _unpacked(table, "grams", np.uint64), _unpacked(table, "found", np.uint32)
+    grams, found = _unpacked(table, "grams", np.int64), _unpacked(table, "found", np.uint8)
     names, first, numbers = np.unique(grams, return_index=True, return_inverse=True)
     rank = np.empty(len(names), np.int64)
     rank[np.lexsort((names, -found[first].astype(np.int64)))] = np.arange(len(names))  # the most common first
@@ -276,13 +297,14 @@ def similar_sets(documents: DataFrame) -> DataFrame:
     sets = materialize(
         spark,
         documents.select("text").mapInArrow(_deal(parts), PACKED)
-        .groupBy("part").applyInArrow(_shared_grams(parts), PACKED)
+        .groupBy("part").applyInArrow(_shared_grams(parts), PACKED + ", origin long")
         .groupBy("part").applyInArrow(_promising, "set_key long, size long, prefix long, grams binary, found binary"),
         "gram-sets",
     )
-    rare = sets.select("set_key", "prefix", "grams").mapInArrow(_prefixes, "gram long, set_key long")
-    hubs = rare.groupBy("gram").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("last"))
-    edges = rare.join(hubs.where("dst < last"), "gram").select(F.col("set_key").alias("src"), "dst")
+    edges = (
+        sets.select("set_key", "prefix", "grams").mapInArrow(_deal_prefixes(parts), PACKED)
+        .groupBy("part").applyInArrow(_hubs, "src long, dst long")
+    )
     blocks = materialize(spark, component_labels(edges).withColumnsRenamed({"node": "set_key", "label": "block"}), "blocks")
     sets = sets.join(blocks, "set_key")
     # A block that is too large for a task is cut into slices, and every two meet.
