@@ -12,9 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+#: Stands behind a payload while it is parsed, since the parser passes over text
+#: after a complete value. No payload carries this control character.
+_MARK = "\u0000#"
+
+
+def parse(text: Column) -> Column:
+    """Parse JSON text into a VARIANT holding it and a mark; NULL when it is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0000#"]')))
+
+
+def is_complete(parsed: Column) -> Column:
+    """True when the parsed text was exactly one JSON value."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == F.lit(_MARK), F.lit(False))
 
 
 def is_object_text(text: Column | str) -> Column:
@@ -26,7 +36,7 @@ def is_object_text(text: Column | str) -> Column:
 def field_text(variant: Column | str, key: str) -> Column:
     """A top-level field as text: strings as decoded text, numbers and objects
     as their JSON text; a missing key or a JSON null gives NULL."""
-    return F.try_variant_get(variant, f"$.{key}", "string")
+    return F.try_variant_get(variant, f"$[0].{key}", "string")
 
 
 def cut(text: Column, width: int) -> Column:
@@ -42,8 +52,9 @@ def to_money(text: Column) -> Column:
 
 def to_wall_clock(text: Column) -> Column:
     """ISO-8601 date-time text as TIMESTAMP_NTZ. A zone suffix is ignored, so
-    the wall-clock time is kept as written; NULL when it is not a valid time."""
-    return text.try_cast("timestamp_ntz")
+    the wall-clock time is kept as written; NULL when it is not a valid time or
+    lacks the month or day."""
+    return F.when(text.rlike(r"^\s*\d+-\d+-\d"), text.try_cast("timestamp_ntz"))
 
 
 def non_blank(text: Column) -> Column:

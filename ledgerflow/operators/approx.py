@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards over large ledgers.
 
 Each uses a mergeable sketch, so the work is a map-side partial aggregate and
-a merge of small per-partition states: HyperLogLog++ for distinct counts,
+a merge of small per-partition states: theta sketches for distinct counts,
 Greenwald-Khanna summaries for quantiles, and exact per-key counts with a
 share threshold for heavy hitters.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schemas import TOTAL
 
-# Relative standard deviation of the distinct-count sketch. 1% keeps the
-# estimate well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the ids a distinct-count sketch keeps. Up to so many it
+# counts exactly; beyond, its standard error is below 1%.
+DISTINCT_LOG_SIZE = 14
 # Quantile sketch accuracy: relative rank error is about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -26,7 +26,7 @@ def approx_daily_active_customers(valid: DataFrame) -> DataFrame:
     return (
         valid.where(F.col("customer_id").isNotNull())
         .groupBy(F.to_date("transaction_at").alias("report_date"))
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint")
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", DISTINCT_LOG_SIZE)).cast("bigint")
              .alias("active_customers"))
     )
 
@@ -45,7 +45,7 @@ def approx_balance_quantiles(snapshots: DataFrame) -> DataFrame:
     sketch = dated.groupBy("snapshot_date").agg(
         F.percentile_approx(as_double, list(QUANTILES), QUANTILE_ACCURACY).alias("_q")
     )
-    joined = dated.join(F.broadcast(sketch), "snapshot_date")
+    joined = dated.join(sketch, "snapshot_date")
 
     def snap(i: int):
         return F.min(F.when(as_double >= F.col("_q")[i], F.col("end_of_day_balance")))

@@ -1,78 +1,33 @@
-"""Clusters of accounts linked by transfers (connected components).
-
-Distributed min-label propagation on DataFrames. Every account starts with
-its own id as label; each round an account takes the smallest label among
-itself and its neighbours, then jumps to the label of its label (both nodes
-are in one component, so this only shortens chains). Rounds stop when no
-label changes. Each round's labels are checkpointed to the session's
-checkpoint folder, which keeps the plan flat and survives lost executors.
-
-The neighbour minimum is a join of edges to labels followed by a grouped
-minimum, which Spark combines map-side, so a hub account with very many
-transfers costs one partial minimum per partition rather than one big group.
-In a giant component most accounts share one label, so the joins keyed by
-label are skewed; their other side holds one row per label, which is what
-adaptive execution's skew-join split needs to cut the large side into
-pieces.
-"""
+"""Clusters of accounts linked by transfers (connected components)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from ledgerflow.operators.components import component_labels
+from ledgerflow.sources.tables import materialize
 
 
-def transfer_edges(reconciliation: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) between matched sender and receiver accounts,
-    both directions, each pair once."""
-    pairs = reconciliation.where(
-        F.col("sender_account").isNotNull() & F.col("receiver_account").isNotNull()
-    ).select(F.col("sender_account").alias("a"), F.col("receiver_account").alias("b"))
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+def transfer_edges(legs: DataFrame) -> DataFrame:
+    """Edges (src, dst) that connect the accounts of every matched transfer.
+
+    Each debit of a transfer id meets each of its credits, so all their accounts
+    are connected; one edge from each to the smallest of them says the same.
+    """
+    legs = legs.where("transfer_id IS NOT NULL AND account_id IS NOT NULL")
+    hubs = legs.groupBy("transfer_id").agg(
+        F.min("account_id").alias("dst"), F.count_distinct("leg").alias("_sides")
     )
-    return both.distinct()
+    matched = hubs.where("_sides = 2").select("transfer_id", "dst")
+    return legs.join(matched, "transfer_id").select(F.col("account_id").alias("src"), "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def account_clusters(edges: DataFrame) -> DataFrame:
     """(account_id, component_id, component_size): component_id is the
     smallest account id (text order) of the account's component."""
-    links = edges.where(F.col("src") != F.col("dst")).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))
-    ).distinct()
-    labels = (
-        nodes.join(links.withColumnRenamed("src", "node"), "node", "left")
-        .groupBy("node")
-        .agg(F.least(F.col("node"), F.coalesce(F.min("dst"), F.col("node"))).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least("label", F.coalesce("_offer", "label")).alias("label"),
-        )
-        hops = stepped.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        # The round's starting label rides along, so the change check is a
-        # filter on the checkpointed result rather than another join.
-        jumped = stepped.join(hops, "label", "left").select(
-            "node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    labels = materialize(edges.sparkSession, component_labels(edges), "clusters")
+    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "label").select(
-        F.col("node").alias("account_id"), F.col("label").alias("component_id"),
-        "component_size",
+        F.col("node").alias("account_id"), F.col("label").alias("component_id"), "component_size"
     )

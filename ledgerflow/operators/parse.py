@@ -50,7 +50,7 @@ def with_typed_fields(raw: DataFrame, extra_keys: list[str] | None = None) -> Da
         P.cut(P.field_text(v, "ref_txn_id"), ID_WIDTH).alias("reference_transaction_id"),
         P.cut(P.field_text(v, "transfer_id"), ID_WIDTH).alias("transfer_id"),
         P.field_text(v, "event_time").alias("_time_text"),
-        (v.isNotNull() & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
+        (P.is_complete(v) & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
         *[P.field_text(v, k).alias(k) for k in extras],
     )
     typed = raw.select(
@@ -106,12 +106,14 @@ def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     under ``outcome=typed`` and ``outcome=rejected``. Returns both, read back.
 
     Downstream jobs then scan the columnar typed table, reading only the
-    columns they need, instead of parsing the payloads again.
+    columns they need, instead of parsing the payloads again. Only rejected rows
+    keep their payload.
     """
-    rows = with_typed_fields(raw).withColumn(
-        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("typed"))
-        .otherwise(F.lit("rejected"))
-    )
+    rejected = F.col("reject_reason").isNotNull()
+    rows = with_typed_fields(raw).withColumns({
+        "outcome": F.when(rejected, F.lit("rejected")).otherwise(F.lit("typed")),
+        "raw_payload": F.when(rejected, F.col("raw_payload")),
+    })
     rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     # Read with the declared schema: an empty input writes no partition folder.
     stored = raw.sparkSession.read.schema(

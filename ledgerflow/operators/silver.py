@@ -32,25 +32,19 @@ QUARANTINE_ACTIONS = {
     ORPHANED_TXN: ("CRITICAL", "ALERT_ORPHAN"),
 }
 
-# A blocked-id list larger than this is joined by shuffle instead of broadcast.
-BROADCAST_ID_LIMIT = 1_000_000
-
 
 def mark_blocked(typed: DataFrame, blocked_ids: DataFrame | None) -> DataFrame:
     """``typed`` plus ``_blocked``: the transaction id is in ``blocked_ids``.
 
-    The blocked list is a reference table of a few ids; it is broadcast only
-    after its size is checked, and joined by shuffle otherwise.
+    Spark broadcasts the list while it is small and joins it by shuffle otherwise.
     """
     if blocked_ids is None:
         return typed.withColumn("_blocked", F.lit(False))
     ids = blocked_ids.select(F.col("event_id").alias("_blocked_id")).where(
         F.col("_blocked_id").isNotNull()
     ).distinct()
-    small = ids.limit(BROADCAST_ID_LIMIT + 1).count() <= BROADCAST_ID_LIMIT
-    side = F.broadcast(ids) if small else ids
     return (
-        typed.join(side, typed["transaction_id"] == side["_blocked_id"], "left")
+        typed.join(ids, typed["transaction_id"] == ids["_blocked_id"], "left")
         .withColumn("_blocked", F.col("_blocked_id").isNotNull())
         .drop("_blocked_id")
     )
@@ -72,9 +66,14 @@ def classify(ranked: DataFrame) -> DataFrame:
 def silver_transactions(typed: DataFrame, blocked_ids: DataFrame | None = None,
                         carry: list[str] | None = None) -> DataFrame:
     """One row per typed row with ``is_valid`` and ``error_code``; ``carry``
-    names extra columns of ``typed`` kept after the silver columns."""
-    ranked = rank_occurrences(mark_blocked(typed, blocked_ids))
-    return classify(ranked).select(*schemas.columns(schemas.SILVER), *(carry or []))
+    names extra columns of ``typed`` kept after the silver columns.
+
+    Blocked ids are duplicates whatever their rank, so their rows, which can be
+    very many, are not ranked."""
+    marked = mark_blocked(typed, blocked_ids)
+    ranked = rank_occurrences(marked.where(~F.col("_blocked")))
+    rows = ranked.unionByName(marked.where(F.col("_blocked")), allowMissingColumns=True)
+    return classify(rows).select(*schemas.columns(schemas.SILVER), *(carry or []))
 
 
 def valid_only(silver: DataFrame) -> DataFrame:

@@ -60,14 +60,21 @@ def default_load_time(landing: DataFrame) -> datetime:
     return latest if latest is not None else datetime(1970, 1, 1)
 
 
+DRILL = "load stopped by the restart drill"
+
+
 def incremental_ingest(spark: SparkSession, root: str, loaded_at: datetime | None = None,
-                       on_error: str = "quarantine") -> DataFrame:
+                       on_error: str = "quarantine", store_path: str | None = None) -> DataFrame:
     """Load the unseen landing files into a raw store once each, logging
-    every file and quarantining malformed lines; returns the appended rows."""
+    every file and quarantining malformed lines; returns the appended rows.
+
+    Runs that share a ``store_path`` load each file once between them; without
+    one, the store is new."""
     table = _tables(spark, root)
     landing = table("landing_files")
     at = loaded_at or default_load_time(landing)
-    store = RawStore(spark, new_run_dir(spark, "raw_store"), seed_log=table("ingestion_log"))
+    path = store_path or new_run_dir(spark, "raw_store")
+    store = RawStore(spark, path, seed_log=table("ingestion_log"))
     return store.load(landing, at, on_error=on_error)
 
 
@@ -81,10 +88,13 @@ def ingest_restart(spark: SparkSession, root: str, loaded_at: datetime | None =
     store = RawStore(spark, new_run_dir(spark, "raw_store"), seed_log=table("ingestion_log"))
     victim = store.eligible(landing).agg(F.max("object_key")).first()[0]
     if victim is not None:
+        stop = F.raise_error(F.lit(DRILL)).cast("string")
+        broken = landing.withColumn("body", F.when(F.col("object_key") == victim, stop).otherwise(F.col("body")))
         try:
-            store.load(landing, at, fail_file=victim)
-        except Exception:
-            pass  # the stopped attempt committed nothing
+            store.load(broken, at)
+        except Exception as error:
+            if DRILL not in str(error):
+                raise
     store.load(landing, at)
     store.load(landing, at)
     return store.raw().select("file_name", "line_no", "raw_payload")

@@ -3,6 +3,7 @@ ledger versions and update balances incrementally."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from ledgerflow.session import new_run_dir
 from ledgerflow.sources.raw_store import RawStore
 from ledgerflow.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MART_NAMES = ["silver_transactions", "ledger_entries", "balance_snapshots",
               "transfer_reconciliation", "daily_summary"]
 
@@ -52,13 +55,17 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, blocked: DataFrame,
     return refresh, warehouse.commit(refresh, counts)
 
 
-def full_refresh(spark: SparkSession, root: str, computed_at: datetime | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, computed_at: datetime | None = None,
+                 warehouse_path: str | None = None) -> DataFrame:
     """Rebuild the typed table and the four marts from the whole raw table;
-    one row per written table with its row count."""
+    one row per written table with its row count.
+
+    The tables are published under ``warehouse_path``, by default a folder of the
+    session's warehouse, where they take the place of the last refresh's at once."""
     t = Tables(spark, root)
     at = computed_at or t.default_computed_at()
-    warehouse = Warehouse(t.spark, new_run_dir(t.spark, "warehouse"))
-    _, summary = refresh_tables(t.spark, t.raw, t.blocked, at, warehouse)
+    path = warehouse_path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerflow-marts"
+    _, summary = refresh_tables(t.spark, t.raw, t.blocked, at, Warehouse(t.spark, path))
     return summary
 
 
@@ -77,6 +84,7 @@ def daily_batch_run(spark: SparkSession, root: str, run_time: datetime | None =
         appended = store.load(landing, at)
         steps.append(("ingest", "SUCCESS", appended.count()))
     except Exception:
+        log.exception("ingest failed")
         steps.append(("ingest", "FAILED", 0))
     refresh = None
     if steps[-1][1] == "SUCCESS":
@@ -87,6 +95,7 @@ def daily_batch_run(spark: SparkSession, root: str, run_time: datetime | None =
             written = warehouse.read("silver_transactions", refresh).count()
             steps.append(("refresh", "SUCCESS", written))
         except Exception:
+            log.exception("refresh failed")
             steps.append(("refresh", "FAILED", 0))
     else:
         steps.append(("refresh", "SKIPPED", 0))
@@ -99,6 +108,7 @@ def daily_batch_run(spark: SparkSession, root: str, run_time: datetime | None =
             failing = tests.where(F.col("status") == "FAIL").count()
             steps.append(("tests", "SUCCESS", failing))
         except Exception:
+            log.exception("tests failed")
             steps.append(("tests", "FAILED", 0))
     else:
         steps.append(("tests", "SKIPPED", 0))

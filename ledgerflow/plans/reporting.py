@@ -9,7 +9,7 @@ from ledgerflow.operators import approx
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
-from ledgerflow.operators.network import connected_components, transfer_edges
+from ledgerflow.operators.network import account_clusters, transfer_edges
 from ledgerflow.plans.context import Tables
 
 
@@ -88,6 +88,4 @@ def approx_heavy_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_network_components(spark: SparkSession, root: str) -> DataFrame:
     """Accounts grouped into clusters linked by matched transfers."""
-    t = Tables(spark, root)
-    recon = R.reconcile_transfers(R.transfer_legs(t.valid()))
-    return connected_components(transfer_edges(recon))
+    return account_clusters(transfer_edges(R.transfer_legs(Tables(spark, root).valid())))

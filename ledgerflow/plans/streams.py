@@ -16,7 +16,7 @@ from ledgerflow.sources.raw_store import RawStore
 from ledgerflow.sources.tables import stream_table
 from ledgerflow.streaming import aggregates
 from ledgerflow.streaming.file_ingest import ingest_landing
-from ledgerflow.streaming.topic_landing import land_records
+from ledgerflow.streaming.topic_landing import land_records, landing_folder
 from ledgerflow.streaming.topic_raw import read_raw, stream_to_raw
 
 FILES_PER_TRIGGER = 100
@@ -40,7 +40,9 @@ def land_topic_to_files(spark: SparkSession, root: str) -> DataFrame:
     """Topic values landed as JSON-lines files in arrival-day folders."""
     run = new_run_dir(spark, "landing")
     _run_twice(lambda: land_records(_records(spark, root), f"{run}/bucket", f"{run}/checkpoint"))
-    return scan_landing_dir(spark, f"{run}/bucket", suffix=".txt").select(
+    return scan_landing_dir(
+        spark, f"{run}/bucket", suffix=".txt", folder=landing_folder(f"{run}/bucket")
+    ).select(
         F.col("file_name").alias("object_key"), "line_no", "line"
     )
 

@@ -31,7 +31,9 @@ def is_data_key(key: Column, name_contains: str = TOPIC, suffix: str = SUFFIX) -
 def non_empty_lines(body: Column) -> Column:
     """Array of the non-empty lines of a text: split on line feeds, one
     trailing carriage return removed per line, empty lines dropped."""
-    lines = F.transform(F.split(body, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
+    lines = F.transform(
+        F.split(body, "\n"), lambda x: F.when(x.endswith("\r"), F.left(x, F.length(x) - 1)).otherwise(x)
+    )
     return F.filter(lines, lambda x: x != F.lit(""))
 
 
@@ -61,15 +63,16 @@ def scan_landing_table(landing: DataFrame, name_contains: str = TOPIC,
 
 
 def scan_landing_dir(spark: SparkSession, root: str, name_contains: str = TOPIC,
-                     suffix: str = SUFFIX) -> DataFrame:
+                     suffix: str = SUFFIX, folder: str | None = None) -> DataFrame:
     """Lines of the data files under a landing folder, keyed by their path
     relative to ``root``. Each file is read whole (landing files are small by
-    construction: a file closes after a few records)."""
+    construction: a file closes after a few records). ``folder`` narrows the scan;
+    for the folder that a stream writes to, only committed files count."""
     files = (
         spark.read.option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*" + suffix)
-        .text(root)
+        .text(folder or root)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"))
     )
     return tagged_lines(

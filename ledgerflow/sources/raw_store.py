@@ -1,28 +1,31 @@
 """The append-only raw table and its ingestion log, committed together.
 
 A load writes its raw rows, its log rows (one per file taken) and its
-quarantined lines in one Spark write, partitioned by ``record_kind``. The
-write job commits all three or none: a load stopped part-way leaves only
-uncommitted temporary files, which readers never see, so no file is logged
-without its rows and no rows exist for an unlogged file. A rerun compares
-against the committed log and adds nothing already loaded.
+quarantined lines in one Spark write to a folder of its own, partitioned by
+``record_kind``. Spark adds the marker ``_SUCCESS`` when all of it is in place,
+and readers pass over folders without it, so a load counts as a whole or not
+at all. A rerun compares against the committed log and adds nothing already
+loaded. Streamed loads lie in the folder ``stream`` beside the others.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.functions.clock import wall_clock
 from ledgerflow.sources.landing import TOPIC, SUFFIX, is_complete_json, is_data_key, tagged_lines
+from ledgerflow.sources.warehouse import file_system
 
 RAW = "raw"
 LOG = "log"
 QUARANTINE = "quarantine"
+STREAM = "stream"
 
 STORE_COLUMNS = ["file_name", "line_no", "raw_payload", "loaded_at", "record_kind"]
 
@@ -39,20 +42,21 @@ class RawStore:
         self.path = path.rstrip("/")
         self.seed_log = seed_log
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(
-                "file_name STRING, line_no BIGINT, raw_payload STRING, "
-                "loaded_at TIMESTAMP_NTZ, record_kind STRING"
-            ).parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def _kind(self, kind: str) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], schemas.RAW + ", record_kind STRING")
-        return stored.where(F.col("record_kind") == kind)
+    def _folders(self) -> list[str]:
+        """The folders of committed loads, and that of streamed ones."""
+        fs, root = file_system(self.spark, self.path)
+        found = [x.getPath() for x in fs.listStatus(root)] if fs.exists(root) else []
+        return [
+            x.toString() for x in found
+            if x.getName() == STREAM or x.getName().startswith("load-") and fs.exists(x.suffix("/_SUCCESS"))
+        ]
+
+    def _kind(self, kind: str, folders: list[str] | None = None) -> DataFrame:
+        schema = schemas.RAW + ", record_kind STRING"
+        # One read for each folder: a stream's own log of its files is heeded only so.
+        parts = [self.spark.read.schema(schema).parquet(x) for x in folders or self._folders()]
+        rows = reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], schema))
+        return rows.where(F.col("record_kind") == kind)
 
     def raw(self) -> DataFrame:
         return self._kind(RAW).select(*schemas.columns(schemas.RAW))
@@ -78,14 +82,10 @@ class RawStore:
         return files.join(logged, "object_key", "left_anti")
 
     def load(self, landing: DataFrame, loaded_at: datetime, on_error: str = "quarantine",
-             name_contains: str = TOPIC, suffix: str = SUFFIX,
-             fail_file: str | None = None) -> DataFrame:
+             name_contains: str = TOPIC, suffix: str = SUFFIX) -> DataFrame:
         """Append the lines of every eligible file, log each file once, and
         quarantine (or, with ``on_error="fail"``, refuse) malformed lines.
         Returns the raw rows this load appended.
-
-        ``fail_file`` makes the task that writes that file's rows fail, to
-        drill a stop in the middle of a write.
         """
         if on_error not in ("quarantine", "fail"):
             raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
@@ -107,12 +107,6 @@ class RawStore:
             F.lit(LOG).alias("record_kind"),
         )
         batch = rows.unionByName(log_rows)
-        if fail_file is not None:
-            batch = batch.withColumn("raw_payload", F.when(
-                F.col("file_name") == fail_file,
-                F.raise_error(F.lit("load stopped while writing " + fail_file)),
-            ).otherwise(F.col("raw_payload")).cast("string"))
-        batch.select(*STORE_COLUMNS).write.mode("append").partitionBy("record_kind").parquet(
-            self.path
-        )
-        return self.raw().where(F.col("loaded_at") == stamp)
+        folder = f"{self.path}/load-{uuid.uuid4().hex}"
+        batch.select(*STORE_COLUMNS).write.partitionBy("record_kind").parquet(folder)
+        return self._kind(RAW, [folder]).select(*schemas.columns(schemas.RAW))

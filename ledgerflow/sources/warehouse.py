@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 SUMMARY = "_summary"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -46,7 +46,7 @@ class Warehouse:
         return stored
 
     def tables(self, refresh: str) -> list[str]:
-        fs, path = _fs(self.spark, refresh)
+        fs, path = file_system(self.spark, refresh)
         return sorted(
             s.getPath().getName() for s in fs.listStatus(path)
             if s.isDirectory() and not s.getPath().getName().startswith("_")
@@ -54,7 +54,7 @@ class Warehouse:
 
     def latest(self) -> str | None:
         """The newest committed refresh folder, or None."""
-        fs, path = _fs(self.spark, self.root)
+        fs, path = file_system(self.spark, self.root)
         if not fs.exists(path):
             return None
         done = [

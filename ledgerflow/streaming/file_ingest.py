@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.landing import SUFFIX, TOPIC, is_complete_json, relative_key, tagged_lines
-from ledgerflow.sources.raw_store import LOG, QUARANTINE, RAW, STORE_COLUMNS
+from ledgerflow.sources.raw_store import LOG, QUARANTINE, RAW, STORE_COLUMNS, STREAM
 
 NEVER_TOO_OLD = "36500d"
 
@@ -57,5 +57,5 @@ def ingest_landing(spark: SparkSession, landing_root: str, store_path: str, chec
         .partitionBy("record_kind")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(store_path)
+        .start(f"{store_path.rstrip('/')}/{STREAM}")
     )

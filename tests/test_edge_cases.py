@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import cents, rounded_mean
 from ledgerflow.operators.ledger import balance_snapshots, ledger_entries
-from ledgerflow.operators.parse import parse_events
+from ledgerflow.operators.parse import parse_events, write_parsed
+from ledgerflow.operators.approx import approx_daily_active_customers
+from ledgerflow.operators.network import account_clusters
 from ledgerflow.operators.ranking import rank_occurrences
 from ledgerflow.operators.reconcile import reconcile_transfers, transfer_legs
 from ledgerflow.operators.silver import silver_transactions, valid_only
@@ -175,9 +177,8 @@ def test_refund_running_totals(spark):
     }
 
 
-def test_hot_buckets_are_ranked_by_a_global_sort(spark):
-    # Many copies of one id within one second, plus ordinary rows; the hot
-    # path is forced with a low threshold and must agree with a plain window.
+def test_an_id_with_most_rows_is_ranked_like_any_other(spark):
+    # Many copies of one id within one second, plus ordinary rows.
     payloads = []
     for i in range(400):
         eid = "burst" if i % 4 else f"u{i}"
@@ -186,16 +187,8 @@ def test_hot_buckets_are_ranked_by_a_global_sort(spark):
                                     "amount": 1, "event_time": at}))
     rows = [("f%d.json" % (i % 2), i, p, LOADED) for i, p in enumerate(payloads)]
     typed = parse_events(spark.createDataFrame(rows, RAW))[0].repartition(4)
-    # Keep the sort's partitions apart so positions carry across partitions.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        ranked = rank_occurrences(typed, hot_bucket_rows=20)
-        got = {(r.file_name, r.line_no): (r.occurrence_rank, r.total_occurrences)
-               for r in ranked.collect()}
-    finally:
-        spark.conf.set(key, before)
+    got = {(r.file_name, r.line_no): (r.occurrence_rank, r.total_occurrences)
+           for r in rank_occurrences(typed).collect()}
     w = Window.partitionBy("transaction_id").orderBy(
         F.col("transaction_at").asc_nulls_last(), F.col("loaded_at").asc_nulls_last(),
         "file_name", "line_no")
@@ -203,3 +196,38 @@ def test_hot_buckets_are_ranked_by_a_global_sort(spark):
         "t", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
     want = {(r.file_name, r.line_no): (r.r, r.t) for r in plain.collect()}
     assert got == want
+
+
+def test_text_after_the_object_and_short_times_are_rejected(spark):
+    # Payloads made up for the test, one for each rule.
+    payloads = {
+        '{"event_id": "a"} trailing': "NOT_AN_OBJECT", '{"event_id": "a"}, {}': "NOT_AN_OBJECT",
+        '{"event_id": "a"}], ["b"': "NOT_AN_OBJECT", '["a"]': "NOT_AN_OBJECT", ' {"event_id": "a"} ': None,
+        '{"event_time": "2026"}': "BAD_TIME", '{"event_time": "2026-03"}': "BAD_TIME",
+        '{"event_time": "2026-03-05T01:02:03Z"}': None,
+    }
+    rows = [("f.json", i, p, LOADED) for i, p in enumerate(payloads)]
+    rejects = {r.raw_payload: r.reject_reason for r in parse_events(spark.createDataFrame(rows, RAW))[1].collect()}
+    assert rejects == {p: reason for p, reason in payloads.items() if reason}
+
+
+def test_stored_rows_keep_no_payload_unless_rejected(spark, scratch_dir):
+    rows = [("f.json", 1, '{"event_id": "a"}', LOADED), ("f.json", 2, "[]", LOADED)]
+    write_parsed(spark.createDataFrame(rows, RAW), f"{scratch_dir}/parsed")
+    stored = spark.read.parquet(f"{scratch_dir}/parsed").select("line_no", "raw_payload").collect()
+    assert {tuple(r) for r in stored} == {(1, None), (2, "[]")}
+
+
+def test_a_long_chain_of_accounts_is_one_component(spark):
+    ids = [f"ACC_{i:06d}" for i in range(3000)]
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), ("X", "Y"), ("Z", "Z")], "src string, dst string")
+    found = account_clusters(edges).groupBy("component_id", "component_size").count().collect()
+    assert {tuple(r) for r in found} == {("ACC_000000", 3000, 3000), ("X", 2, 2), ("Z", 1, 1)}
+
+
+def test_few_customers_are_counted_exactly(spark):
+    rows = spark.range(3000).selectExpr(
+        "date_add(DATE'2000-01-01', CAST(id AS INT)) AS transaction_at", "id").crossJoin(spark.range(10).withColumnRenamed("id", "n"))
+    rows = rows.selectExpr("transaction_at", "concat('CUST_', id * 31 + n) AS customer_id")
+    assert approx_daily_active_customers(rows).where("active_customers != 10").count() == 0

@@ -14,6 +14,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.landing import scan_landing_table
 from ledgerflow.sources.raw_store import MalformedInput, RawStore
 from ledgerflow.streaming.file_ingest import ingest_landing
 
@@ -108,8 +109,28 @@ def test_stopped_load_commits_nothing(spark, scratch_dir):
                                     line("b") + "\n"})
     store = RawStore(spark, os.path.join(scratch_dir, "store"))
     with pytest.raises(Exception):
-        store.load(landing, datetime(2026, 3, 2), fail_file=key)
+        store.load(landing.withColumn("body", F.raise_error(F.lit("stopped")).cast("string")), datetime(2026, 3, 2))
+    # Made up for the test: a load whose files are partly visible, without the marker.
+    landing.selectExpr("object_key AS file_name", "1L AS line_no", "body AS raw_payload", "TIMESTAMP_NTZ'2026-03-02 00:00:00' AS loaded_at",
+                       "'raw' AS record_kind").write.partitionBy("record_kind").parquet(f"{store.path}/load-part")
+    os.remove(f"{store.path}/load-part/_SUCCESS")
     assert store.raw().count() == 0 and store.log().count() == 0
     store.load(landing, datetime(2026, 3, 2))
     assert store.raw().where(F.col("file_name") == key).count() == 1
     assert store.log().count() == 2
+
+
+def test_loads_at_the_same_time_return_their_own_rows(spark, scratch_dir):
+    first = landing_table(spark, {f"{FOLDER}/wallet-transactions+0+1.json": line("a") + "\n"})
+    second = landing_table(spark, {f"{FOLDER}/wallet-transactions+0+2.json": line("b") + "\n"})
+    at = datetime(2026, 3, 2)
+    path = os.path.join(scratch_dir, "store")
+    assert RawStore(spark, path).load(first, at).count() == 1
+    assert RawStore(spark, path).load(first, at).count() == 0
+    assert RawStore(spark, path).load(first.union(second), at).count() == 1
+    assert RawStore(spark, path).raw().count() == 2
+
+
+def test_one_carriage_return_is_removed(spark):
+    landing = landing_table(spark, {f"{FOLDER}/wallet-transactions+0+1.json": "a\r\nb\r\r\n\r\n"})
+    assert [r.line for r in scan_landing_table(landing).collect()] == ["a", "b\r"]
