@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.textarrays import chunks, prefix_codes, span_hashes
+from ledgerflow.llm.textarrays import CHUNK_BYTES, chunks, prefix_codes, span_hashes
 from ledgerflow.sources.tables import materialize, read_table
 
 LENGTH = 200
 ANCHOR = 100
 SIDE = LENGTH - ANCHOR  # bytes that a repeated string can have on either side of its anchor
+ROWS = 4096  # fragments that are hashed at once
 _PAD = 0xFF  # no byte of UTF-8
 
 _PLACE = np.uint64((1 << 24) - 1)
@@ -74,7 +75,7 @@ def _by_part(parts: np.ndarray) -> list[np.ndarray]:
 
 def _deal_anchors(parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in chunks(batches):
+        for rows, data, offsets in chunks(batches, limit=CHUNK_BYTES // 2):
             places, hashes, texts = _anchors(data, offsets)
             keys = rows.column("text_key").to_numpy()[texts]
             local = (places - offsets[texts]).astype(np.int64)
@@ -121,9 +122,10 @@ def _deal_fragments(parts: int):
             texts, local = (np.concatenate(x) for x in zip(*found, strict=True))
             places = local + offsets[texts]
             hashes = span_hashes(prefix_codes(data), places, places + ANCHOR)
-            index = places[:, None] + np.arange(-SIDE, LENGTH)
-            inside = (index >= offsets[texts][:, None]) & (index < offsets[texts + 1][:, None])
-            fragments = np.where(inside, data[np.clip(index, 0, len(data) - 1)], _PAD).astype(np.uint8)
+            fragments = np.full((len(places), SIDE + LENGTH), _PAD, np.uint8)
+            for column, at in enumerate(range(-SIDE, LENGTH)):
+                inside = np.flatnonzero((places + at >= offsets[texts]) & (places + at < offsets[texts + 1]))
+                fragments[inside, column] = data[places[inside] + at]
             keys = rows.column("text_key").to_numpy()[texts]
             part = (hashes % np.uint64(parts)).astype(np.int64)
             yield _rows([_binary(int(part[x[0]]), hashes[x], keys[x], local[x], fragments[x]) for x in _by_part(part)], FRAGMENTS)
@@ -178,16 +180,19 @@ def _mark(found: np.ndarray, order: np.ndarray, common: np.ndarray, column: int)
     found[order[at], column] = found[order[at - 1], column] = True
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    ends = np.arange(1, len(rows) + 1) * rows.shape[1]
+    return span_hashes(prefix_codes(rows.ravel()), ends - rows.shape[1], ends)
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Stretches of texts that repeated strings cover."""
     anchors, texts, places = (_column(table, name, np.int64) for name in ("anchors", "texts", "places"))
     fragments = _column(table, "bytes", np.uint8).reshape(-1, SIDE + LENGTH)
     # Equal fragments are one row: all strings in them are repeated.
-    whole = np.ascontiguousarray(fragments).view(f"V{SIDE + LENGTH}").ravel()
-    ends = np.arange(1, len(whole) + 1) * (SIDE + LENGTH)
-    codes = span_hashes(prefix_codes(fragments.ravel()), ends - SIDE - LENGTH, ends)
+    codes = np.concatenate([_row_hashes(fragments[k : k + ROWS]) for k in range(0, len(fragments), ROWS)])
     order = np.lexsort((codes, anchors))
-    new = np.append(True, whole[order][1:] != whole[order][:-1])
+    new = np.append(True, (codes[order][1:] != codes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1]))
     row = np.cumsum(new) - 1
     distinct, counts = order[new], np.bincount(row)
     group = np.unique(anchors[distinct], return_inverse=True)[1]
@@ -196,8 +201,9 @@ def _repeats(table: pa.Table) -> pa.Table:
     if len(several):
         starts[several] |= repeated_starts(fragments[distinct[several]], group[several])
     # Strings that would reach beyond their text do not count.
-    missing = np.concatenate([np.zeros((len(distinct), 1), np.int32), np.cumsum(fragments[distinct] == _PAD, axis=1, dtype=np.int32)], axis=1)
-    starts &= missing[:, LENGTH : LENGTH + SIDE + 1] == missing[:, : SIDE + 1]
+    first, last = (fragments[distinct, k : k + SIDE] == _PAD for k in (0, LENGTH))
+    columns = np.arange(SIDE + 1)
+    starts &= (columns >= first.sum(axis=1)[:, None]) & (columns <= SIDE - last.sum(axis=1)[:, None])
     edges = np.diff(np.pad(starts, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     owner, begin = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1] - 1 + LENGTH
