@@ -33,6 +33,9 @@ SHARE = (75, 100)
 #: of half of it, and each pair of slices is compared by a task.
 TASK_GRAMS = 4_000_000
 
+#: Bytes that name an n-gram among those of connected sets.
+SHORT = 5
+
 #: The order of n-grams tells numbers of sets apart up to this one.
 MOST_COUNTED = 255
 
@@ -59,6 +62,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers as bytes of equal rank side by side: Spark's compression then
+    removes the upper ones, which are nearly all zero."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(table: pa.Table, name: str) -> np.ndarray:
+    rows = [np.frombuffer(x, np.uint8).reshape(4, -1).T for x in table.column(name).to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows)).view("<u4").ravel() if rows else np.zeros(0, np.uint32)
+
+
 PACKED = "part long, keys binary, sizes binary, counts binary, grams binary, found binary"
 
 
@@ -77,9 +91,8 @@ def _packed(
         if len(own):
             begins = np.flatnonzero(np.diff(owners[own], prepend=-1))
             sets = owners[own][begins]
-            counts = np.diff(np.append(begins, len(own))).astype(np.uint32)
             rows.append((
-                int(parts[own[0]]), keys[sets].tobytes(), sizes[sets].astype(np.uint32).tobytes(), counts.tobytes(),
+                int(parts[own[0]]), keys[sets].tobytes(), _planes(sizes[sets]), _planes(np.diff(np.append(begins, len(own)))),
                 grams[own].tobytes(), b"" if found is None else found[own].tobytes(),
             ))
     kinds = [pa.int64()] + [pa.binary()] * 5
@@ -120,8 +133,8 @@ def _shared_grams(parts: int):
         grams = _unpacked(table, "grams", np.uint32)
         keys, at = np.unique(_unpacked(table, "keys", np.int64), return_inverse=True)
         sizes = np.zeros(len(keys), np.int64)
-        sizes[at] = _unpacked(table, "sizes", np.uint32)
-        owners = np.repeat(at, _unpacked(table, "counts", np.uint32))
+        sizes[at] = _from_planes(table, "sizes")
+        owners = np.repeat(at, _from_planes(table, "counts"))
         order = np.lexsort((owners, grams))
         grams, owners = grams[order], owners[order]
         # Tasks that met the same set have each dealt it.
@@ -139,30 +152,42 @@ def _shared_grams(parts: int):
     return shared
 
 
+def _short(grams: np.ndarray) -> bytes:
+    """The lower five bytes of each n-gram: enough to tell those of connected sets apart."""
+    return np.ascontiguousarray(grams.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :SHORT]).tobytes()
+
+
+def _from_short(table: pa.Table, name: str) -> np.ndarray:
+    short = _unpacked(table, name, np.uint8).reshape(-1, SHORT)
+    grams = np.zeros((len(short), 8), np.uint8)
+    grams[:, :SHORT] = short
+    return grams.view("<i8").ravel()
+
+
 def _promising(key: tuple, table: pa.Table) -> pa.Table:
     """The sets whose shared n-grams suffice for a similar partner.
 
-    Gives each its n-grams from the rarest to the most common, and how many of
-    the first it must share one of with any similar set.
+    Gives each its shared n-grams in short, and the rarest of them in full: as many
+    as it takes for any similar set to share one.
     """
     keys, at = np.unique(_unpacked(table, "keys", np.int64), return_inverse=True)
     sizes = np.zeros(len(keys), np.int64)
-    sizes[at] = _unpacked(table, "sizes", np.uint32)
-    owners = np.repeat(at, _unpacked(table, "counts", np.uint32))
+    sizes[at] = _from_planes(table, "sizes")
+    owners = np.repeat(at, _from_planes(table, "counts"))
     lengths = [len(x) for x in table.column("found").to_pylist()]
     grams = np.repeat(table.column("origin").to_numpy(), lengths) << 32 | _unpacked(table, "grams", np.uint32)
     found = _unpacked(table, "found", np.uint8)
     order = np.lexsort((grams, found, owners))
-    grams, found = grams[order], found[order]
+    grams = grams[order]
     shared = np.bincount(owners, minlength=len(keys))
     least = -(-SHARE[0] * sizes // SHARE[1])  # n-grams in common with any similar set
     ends = np.cumsum(shared)
     rows = [
-        (int(keys[k]), int(sizes[k]), int(shared[k] - least[k] + 1), grams[ends[k] - shared[k] : ends[k]].tobytes(),
-         found[ends[k] - shared[k] : ends[k]].tobytes())
+        (int(keys[k]), int(sizes[k]), int(shared[k]), _short(own), own[: shared[k] - least[k] + 1].tobytes())
         for k in np.flatnonzero(shared >= least)
+        for own in [grams[ends[k] - shared[k] : ends[k]]]
     ]
-    kinds = {"set_key": pa.int64(), "size": pa.int64(), "prefix": pa.int64(), "grams": pa.binary(), "found": pa.binary()}
+    kinds = {"set_key": pa.int64(), "size": pa.int64(), "shared": pa.int64(), "grams": pa.binary(), "rarest": pa.binary()}
     return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
 
 
@@ -171,24 +196,22 @@ def _deal_prefixes(parts: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (key, np.frombuffer(grams, np.int64)[:n])
-                for key, n, grams in zip(*(batch.column(x).to_pylist() for x in ("set_key", "prefix", "grams")), strict=True)
-            ]
-            if rows:
-                sizes = np.array([len(x) for _, x in rows])
-                grams = np.concatenate([x for _, x in rows])
-                keys = np.array([key for key, _ in rows], np.int64)
-                part = mix(grams.view(np.uint64)) % np.uint64(parts)
-                yield _packed(part.astype(np.int64), keys, sizes, np.repeat(np.arange(len(keys)), sizes), grams)
+            rarest = batch.column("rarest").to_pylist()
+            if rarest:
+                sizes = np.array([len(x) // 8 for x in rarest])
+                grams = mix(np.frombuffer(b"".join(rarest), np.uint64))
+                yield _packed(
+                    (grams % np.uint64(parts)).astype(np.int64), batch.column("set_key").to_numpy(), sizes,
+                    np.repeat(np.arange(len(sizes)), sizes), (grams >> np.uint64(32)).astype(np.uint32),
+                )
 
     return deal
 
 
 def _hubs(table: pa.Table) -> pa.Table:
     """Links each set with the first that has the same rare n-gram."""
-    keys = np.repeat(_unpacked(table, "keys", np.int64), _unpacked(table, "counts", np.uint32))
-    grams = _unpacked(table, "grams", np.int64)
+    keys = np.repeat(_unpacked(table, "keys", np.int64), _from_planes(table, "counts"))
+    grams = _unpacked(table, "grams", np.uint32)
     order = np.lexsort((keys, grams))
     keys, grams = keys[order], grams[order]
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
@@ -275,11 +298,10 @@ class PrefixTree:
 def _join(key: tuple, table: pa.Table) -> pa.Table:
     """Links (src, dst) that connect all similar sets of a task."""
     keys, sizes = table.column("set_key").to_numpy(), table.column("size").to_numpy()
-    counts = np.array([len(x) // 8 for x in table.column("grams").to_pylist()], np.int64)
-    grams, found = _unpacked(table, "grams", np.int64), _unpacked(table, "found", np.uint8)
-    names, first, numbers = np.unique(grams, return_index=True, return_inverse=True)
+    counts = table.column("shared").to_numpy()
+    names, numbers, found = np.unique(_from_short(table, "grams"), return_inverse=True, return_counts=True)
     rank = np.empty(len(names), np.int64)
-    rank[np.lexsort((names, -found[first].astype(np.int64)))] = np.arange(len(names))  # the most common first
+    rank[np.lexsort((names, -found))] = np.arange(len(names))  # the most common first
     numbers, ends = rank[numbers], np.cumsum(counts)
     tree = PrefixTree(sizes, len(names))
     for k in np.argsort(keys):
@@ -298,24 +320,27 @@ def similar_sets(documents: DataFrame) -> DataFrame:
         spark,
         documents.select("text").mapInArrow(_deal(parts), PACKED)
         .groupBy("part").applyInArrow(_shared_grams(parts), PACKED + ", origin long")
-        .groupBy("part").applyInArrow(_promising, "set_key long, size long, prefix long, grams binary, found binary"),
+        .groupBy("part").applyInArrow(_promising, "set_key long, size long, shared long, grams binary, rarest binary"),
         "gram-sets",
     )
     edges = (
-        sets.select("set_key", "prefix", "grams").mapInArrow(_deal_prefixes(parts), PACKED)
+        sets.select("set_key", "rarest").mapInArrow(_deal_prefixes(parts), PACKED)
         .groupBy("part").applyInArrow(_hubs, "src long, dst long")
     )
     blocks = materialize(spark, component_labels(edges).withColumnsRenamed({"node": "set_key", "label": "block"}), "blocks")
-    sets = sets.join(blocks, "set_key")
-    # A block that is too large for a task is cut into slices, and every two meet.
-    slices = sets.groupBy("block").agg(
-        F.ceil(F.sum(F.octet_length("grams")) / F.lit(4 * TASK_GRAMS)).alias("slices")
-    ).withColumn("slices", F.when(F.col("slices") <= 2, 1).otherwise(F.col("slices")))
+    # A block that is too large for a task is cut into slices, and every two meet. The
+    # n-grams stay out of these joins: they are read when it is settled where each set goes.
+    members = sets.select("set_key", "shared").join(blocks, "set_key")
+    slices = members.groupBy("block").agg(F.ceil(F.sum("shared") * 2 / F.lit(TASK_GRAMS)).alias("slices"))
+    slices = slices.withColumn("slices", F.when(F.col("slices") <= 2, 1).otherwise(F.col("slices")))
     own = F.pmod(F.xxhash64("set_key"), F.col("slices"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda x: (x != own) | (F.col("slices") == 1))
-    met = sets.join(slices, "block").select("*", own.alias("own"), F.explode(others).alias("other"))
+    places = materialize(spark, members.join(slices, "block").select("set_key", "block", "slices", own.alias("own")), "places")
+    others = F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda x: (x != F.col("own")) | (F.col("slices") == 1)
+    )
+    met = sets.drop("rarest").join(places, "set_key").select("*", F.explode(others).alias("other"))
     pair = [F.least("own", "other").alias("slice_a"), F.greatest("own", "other").alias("slice_b")]
-    links = met.select("block", *pair, "set_key", "size", "grams", "found").groupBy("block", "slice_a", "slice_b")
+    links = met.select("block", *pair, "set_key", "size", "shared", "grams").groupBy("block", "slice_a", "slice_b")
     return component_labels(links.applyInArrow(_join, "src long, dst long"))
 
 
