@@ -4,7 +4,7 @@ Every line has a hash as its name, and the name of 2, 4, 8... lines is made of
 the names of their halves. Rows with the same name share that many lines: they
 are one interval of the suffix array of all line sequences, whose common prefix
 is at least so long. Grouping the names finds these intervals; each copy after
-the first is deleted, and overlapping copies join to maximal runs.
+the first is deleted, and overlapping copies join to maximal repeated runs.
 """
 
 from __future__ import annotations
@@ -33,35 +33,47 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, counts, np.searchsorted(starts, offsets)
 
 
+def _deciding_runs(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and number of lines of the shortest runs with MIN_WORDS words.
+
+    These are the shortest run that begins with each line and the shortest that
+    ends with it. Every longer run is covered by those inside it.
+    """
+    total, lines = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    begins = np.concatenate([lines, np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1])
+    ends = np.concatenate([np.searchsorted(total, total[:-1] + MIN_WORDS), lines + 1])
+    inside = (begins >= 0) & (ends <= len(words))
+    begins, ends = begins[inside], ends[inside]
+    inside = texts[begins] == texts[ends - 1]
+    found = np.unique(np.stack([begins[inside], ends[inside] - begins[inside]]), axis=1)
+    return found[0], found[1]
+
+
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Names of all runs of 1, 2, 4... lines that can decide over a line.
+    """Names of all runs of lines that can decide over a line.
 
-    A line of MIN_WORDS words or more is judged alone. Longer runs matter only
-    if they hold a shorter line, and runs of MIN_WORDS lines always have enough
-    words, so the doubling ends there.
+    A run whose length is no power of 2 takes its name from the two overlapping
+    ones that cover it.
     """
     for rows, data, offsets in chunks(batches):
         starts, ends, words, first = _lines(data, offsets)
         texts = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        names = span_hashes(prefix_codes(data), starts, ends)
-        total = np.concatenate([[0], np.cumsum(words)])
-        short = np.concatenate([[0], np.cumsum(words < MIN_WORDS)])
-        size = 1
-        while len(names):
-            at = np.arange(len(names))
-            chosen = (total[at + size] - total[at] >= MIN_WORDS) & (texts[at] == texts[at + size - 1])
-            if size > 1:
-                chosen &= short[at + size] > short[at]
-            at = at[chosen]
-            yield pa.record_batch(
-                [pa.array(names[at].view(np.int64)), rows.column("doc_id").take(pa.array(texts[at])),
-                 pa.array((at - first[texts[at]]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32))],
-                ["name", "doc_id", "line", "lines"],
-            )
-            if size >= MIN_WORDS:
-                break
-            names = mix(names[:-size] * np.uint64(size + 2) + names[size:])
+        at, lengths = _deciding_runs(words, texts)
+        if not len(at):
+            continue
+        names, size = span_hashes(prefix_codes(data), starts, ends), 1
+        found = np.zeros(len(at), np.uint64)
+        while size <= lengths.max():
+            own = (lengths >= size) & (lengths < 2 * size)
+            begin, length = at[own], lengths[own]
+            found[own] = mix(names[begin] * (2 * length + 1).astype(np.uint64) + names[begin + length - size])
+            names = mix(names[:-size] * np.uint64(2 * size + 1) + names[size:])
             size *= 2
+        yield pa.record_batch(
+            [pa.array(found.view(np.int64)), rows.column("doc_id").take(pa.array(texts[at])),
+             pa.array((at - first[texts[at]]).astype(np.int32)), pa.array(lengths.astype(np.int32))],
+            ["name", "doc_id", "line", "lines"],
+        )
 
 
 def _delete(schema: list[str]):
@@ -93,10 +105,10 @@ def _delete(schema: list[str]):
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones.
 
-    A line goes, with its line break, if it lies in a run of 1, 2, 4, 8 or 16
-    lines with at least MIN_WORDS words that occurs earlier: in a document with a
-    smaller doc_id or further up in the same one. Lines are compared byte by
-    byte; those without words are passed over and stay. Adds n_lines (lines with
+    A line goes, with its line break, if it lies in a run of lines with at least
+    MIN_WORDS words that occurs earlier: in a document with a smaller doc_id or
+    further up in the same one. Lines are equal when all their bytes are, which
+    64-bit hashes tell; those without words are passed over and stay. Adds n_lines (lines with
     words) and n_removed. Null texts stay null. Rows with the same doc_id count as
     one document; those without a doc_id stay as they are.
     """

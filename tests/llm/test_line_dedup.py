@@ -2,10 +2,10 @@ from ledgerflow.llm.line_dedup import MIN_WORDS, remove_repeated_lines
 
 
 def expected(rows):
-    """The rule word for word: runs of 1, 2, 4, 8 or 16 lines that occur earlier."""
+    """The rule word for word: runs of any number of lines that occur earlier."""
     lines = {doc_id: [x for x in (text or "").split("\n") if x.encode().split()] for doc_id, text in rows}
     seen, gone = {}, set()
-    for size in (1, 2, 4, 8, 16):
+    for size in range(1, 1 + max(map(len, lines.values()))):
         for doc_id in sorted(lines):
             for k in range(len(lines[doc_id]) - size + 1):
                 run = tuple(lines[doc_id][k : k + size])
@@ -24,6 +24,9 @@ def test_runs_match_the_rule(table, prose):
         (1, prose(20, 30) + "\n" + shared + "\n\n" + prose(21, 12)), (2, prose(22, 15) + "\n" + shared), (3, prose(21, 12)),
         (4, "Yes.\nYes.\n" + prose(23, 11)), (5, "Yes."), (6, None), (7, ""), (8, "\n \n"), (9, prose(20, 30) + "\n" + prose(20, 30)),
         (10, "\n".join(["same short line"] * 40)), (11, prose(24, 20) + "\r\né\n" + prose(20, 30)),
+        # Three lines that have enough words together only, and a short line before a long one.
+        (12, "\n".join([prose(30, 4), prose(31, 4), prose(32, 4), prose(33, 20)])), (13, "\n".join([prose(34, 20), prose(30, 4), prose(31, 4), prose(32, 4)])),
+        (14, "\n".join([prose(35, 5), prose(36, 4), prose(37, 45)])), (15, "\n".join([prose(35, 5), prose(36, 4), prose(37, 45), prose(38, 3)])),
     ]
     found = {row.doc_id: row for row in remove_repeated_lines(table(rows)).collect()}
     for doc_id, (kept, total) in expected(rows).items():
