@@ -1,13 +1,14 @@
 """Scoring documents with a masked language model: a bidirectional window network.
 
-The network sees the words on both sides of a masked one and predicts its class;
-the corpus's word counts tell how likely the word is within the class. Frequent
-words have classes of their own. The sum of the log-probabilities of all words,
-each masked in turn, is the document's pseudo-log-likelihood.
-
-Every task trains on its own documents from the same starting weights, and the
-weights are averaged by the number of words; then the next share of documents
-continues from there. All documents take part in the counts and the training.
+The network sees the words on both sides of a masked one and tells how much more
+likely each word of the corpus is there than elsewhere. With the word's share of
+the corpus this gives its probability. The sum of the log-probabilities of all
+words, each masked in turn, is the document's pseudo-log-likelihood.
+
+Documents are kept in blocks of numbered words. A block gets the totals and the
+vectors of just the words in it, trains them on its documents, and hands them
+back; there the blocks' vectors of each word are averaged by its number of
+occurrences. So no task holds the whole vocabulary, however large it grows.
 """
 
 from __future__ import annotations
@@ -16,150 +17,263 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.textarrays import LOWER, NOT_BLANK, chunks, prefix_codes, runs, span_hashes
-from ledgerflow.sources.tables import read_table
+from ledgerflow.llm.textarrays import LOWER, NOT_BLANK, chunks, mix, prefix_codes, runs, span_hashes
+from ledgerflow.sources.tables import materialize, read_table
 
-WORD_BITS = 16  # words are counted in so many slots by hash
-CLASSES = 128
-OWN_CLASS = 96  # the most frequent words, each a class
+BLOCK_WORDS = 1 << 22
 SIDE = 2  # words seen on each side
 HIDDEN = 16
-ROUNDS = 2  # shares of the documents, between which the weights are averaged
-BATCH = 4096
-RATE = 0.05
+ROUNDS = 2  # shares of a block's text, between which the vectors are averaged
+RARE = 5  # words with fewer occurrences have too few to learn from, and share their vectors
+BATCH = 1024
+OTHERS = 128  # words that a right one is told from in training
+DRAWN = 512  # words of the corpus by which probabilities are made to add up to one
+RATE = 0.2
+LARGEST = 4  # weights are kept between blocks up to this size
 
-_SHAPES = [(2 * SIDE, CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+_WEIGHTS = np.arange(256, dtype=np.uint8).view(np.int8).astype(np.float32) / 127
+_WEIGHTS *= np.abs(_WEIGHTS) * LARGEST
 
+# The first vectors belong to no word: the layer's weights, its bias, and two stand-ins.
+_BIAS = 2 * SIDE * HIDDEN
+_OUTSIDE, _RARE, _SHARED = _BIAS + 1, _BIAS + 2, _BIAS + 3
 
-def _word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+BLOCKS = "block long, doc_ids array<long>, sizes binary, n long, places binary, words binary, drawn binary"
+DEALT = "part long, block long, words binary, totals binary, vectors binary"
+SHARES = "block long, part long, words binary, totals binary, vectors binary"
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[data]
     starts, ends, first = runs(NOT_BLANK[data], offsets)
-    return (span_hashes(prefix_codes(data), starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64), first
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    for _, data, offsets in chunks(batches):
-        counts += np.bincount(_word_slots(data, offsets)[0], minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(found), pa.array(counts[found].astype(float))], ["slot", "total"])
-
-
-def _summed(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up what the tasks return for each of ``size`` slots."""
-    found = rows.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    out = np.zeros(size)
-    out[found.column("slot").to_numpy()] = found.column("total").to_numpy()
-    return out
-
-
-def _classes(counts: np.ndarray) -> np.ndarray:
-    """The class of each slot: its own for the most frequent, else a shared one."""
-    out = OWN_CLASS + np.arange(len(counts)) % (CLASSES - OWN_CLASS)
-    out[np.argsort(-counts, kind="stable")[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    return out
-
-
-class Network:
-    """Word classes on both sides, one hidden layer, a class in between."""
-
-    def __init__(self, weights: np.ndarray):
-        ends = np.cumsum([int(np.prod(x)) for x in _SHAPES])
-        parts = np.split(weights.astype(np.float32), ends[:-1])
-        self.weights = [x.reshape(shape).copy() for x, shape in zip(parts, _SHAPES, strict=True)]
-        self.pace = [np.full(shape, 1e-4, np.float32) for shape in _SHAPES]
-
-    @staticmethod
-    def start() -> np.ndarray:
-        return np.random.default_rng(0).normal(0, 0.1, sum(int(np.prod(x)) for x in _SHAPES))
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self.weights])
-
-    def predict(self, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class probabilities; sides: a row of classes for each place."""
-        inputs, bias, outputs, base = self.weights
-        hidden = np.tanh(sum((inputs[k][side] for k, side in enumerate(sides)), start=bias))
-        scores = hidden @ outputs + base
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return hidden, scores
-
-    def learn(self, sides: np.ndarray, wanted: np.ndarray) -> None:
-        """One step of gradient descent with a pace of its own for each weight."""
-        hidden, error = self.predict(sides)
-        error[np.arange(len(wanted)), wanted] -= 1
-        error /= len(wanted)
-        inner = (error @ self.weights[2].T) * (1 - hidden * hidden)
-        places = np.arange(HIDDEN)
-        inputs = np.stack([
-            np.bincount((side[:, None] * HIDDEN + places).ravel(), inner.ravel(), (CLASSES + 1) * HIDDEN)
-            for side in sides
-        ]).reshape(_SHAPES[0])
-        slopes = [inputs.astype(np.float32), inner.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-        for weight, pace, slope in zip(self.weights, self.pace, slopes, strict=True):
-            pace += slope * slope
-            weight -= RATE * slope / np.sqrt(pace)
-
-
-def _sides(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The classes around each word; CLASSES stands for the outside of a text."""
-    counts = np.diff(first)
-    at, begin, end = np.arange(len(classes)), np.repeat(first[:-1], counts), np.repeat(first[1:], counts)
-    steps = [k for k in range(-SIDE, SIDE + 1) if k]
-    return np.stack([
-        np.where((at + k >= begin) & (at + k < end), classes[np.clip(at + k, 0, max(len(classes) - 1, 0))], CLASSES)
-        for k in steps
-    ])
-
-
-def _train(shared):
+    return np.maximum(span_hashes(prefix_codes(data), starts, ends), np.uint64(_SHARED)), np.diff(first)
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Small numbers have many empty bytes; laid side by side, these take no room."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
+    types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    columns = zip(*([x.tobytes() if isinstance(x, np.ndarray) else x for x in row] for row in rows), strict=True)
+    return pa.record_batch([pa.array(x, types[kind]) for x, kind in zip(columns, kinds, strict=True)], list(names))
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather documents in blocks, with each word as its place among the block's words."""
+    block, held = TaskContext.get().partitionId() << 32, []
+
+    def packed() -> pa.RecordBatch:
+        ids, hashes, sizes = zip(*held, strict=True)
+        hashes = np.concatenate(hashes)
+        words, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")  # frequent words get small numbers
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        drawn = np.random.default_rng(block).choice(hashes, DRAWN) if len(hashes) else hashes
+        return _batch([(block, [x for part in ids for x in part], np.concatenate(sizes), len(hashes), _packed(ranks[places]), words[order], drawn)], BLOCKS)
+
+    for rows, data, offsets in chunks(batches):
+        held.append((rows.column("doc_id").to_pylist(), *_word_hashes(data, offsets)))
+        if sum(len(x[1]) for x in held) >= BLOCK_WORDS:
+            yield packed()
+            block, held = block + 1, []
+    if held:
+        yield packed()
+
+
+def _coded(values: np.ndarray) -> np.ndarray:
+    """One byte for each weight between -LARGEST and LARGEST, finer for small ones."""
+    return np.rint(np.sign(values) * np.sqrt(np.minimum(np.abs(values) / LARGEST, 1)) * 127).astype(np.int8)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return _WEIGHTS[codes.view(np.uint8)]
+
+
+def _deal(parts: int, block: int, words: np.ndarray, totals: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Cut a block's ascending words where the parts' ranges of hashes begin."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    cuts = [0, *np.searchsorted(words, edges).tolist(), len(words)]
+    spans = [(k, slice(*x)) for k, x in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x[0] < x[1]]
+    return _batch([(k, block, words[x], totals[x].astype(np.float32), _coded(vectors[x])) for k, x in spans], DEALT)
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One block at a time, as each is large."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def _joined(cells: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells), kind)
+
+
+def _share(table: pa.Table) -> pa.Table:
+    """Give each block the sum of all blocks' totals of its words, and their mean vectors."""
+    cells = table.column("words").to_pylist()
+    words, at = np.unique(_joined(cells, np.uint64), return_inverse=True)
+    own = _joined(table.column("totals").to_pylist(), np.float32)
+    totals = np.bincount(at, own)
+    vectors = _joined(table.column("vectors").to_pylist(), np.int8).reshape(len(at), -1)
+    mean = np.empty((len(words), vectors.shape[1]), np.int8)
+    for k in range(vectors.shape[1]):
+        mean[:, k] = _coded(np.bincount(at, own * _decoded(vectors[:, k])) / totals)
+    ends = np.cumsum([len(x) // 8 for x in cells])[:-1]
+    return pa.table({
+        "block": table.column("block"), "part": table.column("part"), "words": table.column("words"),
+        "totals": pa.array([x.tobytes() for x in np.split(totals[at], ends)], pa.binary()),
+        "vectors": pa.array([x.tobytes() for x in np.split(mean[at], ends)], pa.binary()),
+    })
+
+
+def _start(words: np.ndarray) -> np.ndarray:
+    """The same first vectors for a word in every block: how it is seen, and how it is told."""
+    codes = mix(mix(words)[:, None] + np.arange(1, HIDDEN + 1, dtype=np.uint64))
+    seen = (codes >> np.uint64(40)).astype(np.float32) / (1 << 24) - 0.5
+    return np.hstack([seen, np.zeros_like(seen)])
+
+
+class Block:
+    """Some documents, with the totals and vectors of their words and the drawn ones."""
+
+    def __init__(self, row: dict, drawn: np.ndarray):
+        words = np.frombuffer(row["words"], np.uint64)
+        known = np.union1d(words, drawn)
+        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        places = np.searchsorted(known, words)[_unpacked(row["places"], row["n"])]
+        shares = sorted(row["counted"] or (), key=lambda x: x["part"])
+        totals = _joined([x["totals"] for x in shares], float)
+        own = totals >= RARE
+        index = np.where(own, _SHARED + np.cumsum(own) - 1, _RARE)
+        self.keys = np.concatenate([np.arange(_SHARED, dtype=np.uint64), known[own]])
+        shares = sorted(row.get("learned") or (), key=lambda x: x["part"])
+        if shares:
+            self.vectors = _decoded(_joined([x["vectors"] for x in shares], np.int8)).reshape(-1, 2 * HIDDEN)
+        else:
+            self.vectors = np.concatenate([_start(self.keys[k : k + BATCH]) for k in range(0, len(self.keys), BATCH)])
+        self.pace = np.ones_like(self.vectors)
+        self.drawn = index[np.searchsorted(known, drawn)]
+        self.totals = totals[places].astype(np.float32)
+        # Texts lie one after another, with the outside between them.
+        self.at = np.arange(len(places)) + SIDE * (np.repeat(np.arange(len(self.sizes)), self.sizes) + 1)
+        self.stream = np.full(len(places) + SIDE * (len(self.sizes) + 1), _OUTSIDE, np.int32)
+        self.stream[self.at] = index[places]
+
+    def spans(self) -> list[tuple[int, int]]:
+        end = len(self.stream) - SIDE
+        return [(k, min(k + BATCH, end)) for k in range(SIDE, end, BATCH)]
+
+    def hidden(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is seen around each place, the layer's weights, and its values."""
+        seen = self.vectors[self.stream[begin - SIDE : end + SIDE], :HIDDEN]
+        layer = self.vectors[:_BIAS, :HIDDEN].reshape(2 * SIDE, HIDDEN, HIDDEN)
+        total = sum(seen[k : k + end - begin] @ layer[n] for n, k in enumerate(_STEPS))
+        return seen, layer, np.tanh(total + self.vectors[_BIAS, :HIDDEN])
+
+    def learn(self, begin: int, end: int, others: np.ndarray) -> None:
+        """One step towards telling the words from others, with a pace of its own for each weight."""
+        n, right = end - begin, self.stream[begin:end]
+        seen, layer, hidden = self.hidden(begin, end)
+        told, wrong = self.vectors[right, HIDDEN:], self.vectors[others, HIDDEN:]
+        scores = hidden @ wrong.T
+        scores -= (hidden * told).sum(axis=1, keepdims=True)
+        np.exp(np.minimum(scores, 60, out=scores), out=scores)  # how likely the others are for each right word
+        scale = 1 / (1 + scores @ np.ones((len(others), 1), np.float32))
+        real = (right != _OUTSIDE)[:, None]
+        missed, scale = (scale - 1) * real, scale * real
+        inner = (missed * told + scale * (scores @ wrong)) * (1 - hidden * hidden)
+        slopes = np.zeros((_BIAS + 1 + n + 2 * SIDE + len(others), 2 * HIDDEN), np.float32)
+        around = slopes[_BIAS + 1 : _BIAS + 1 + n + 2 * SIDE]
+        for k, at in enumerate(_STEPS):
+            slopes[k * HIDDEN : (k + 1) * HIDDEN, :HIDDEN] = seen[at : at + n].T @ inner
+            around[at : at + n, :HIDDEN] += inner @ layer[k].T
+        slopes[_BIAS, :HIDDEN] = inner.sum(axis=0)
+        around[SIDE : SIDE + n, HIDDEN:] = missed * hidden
+        slopes[-len(others) :, HIDDEN:] = scores.T @ (scale * hidden)
+        owners = np.concatenate([np.arange(_BIAS + 1), self.stream[begin - SIDE : end + SIDE], others])
+        owners, places = np.unique(owners, return_inverse=True)
+        places = places[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])
+        slopes = np.bincount(places.ravel(), slopes.ravel()).reshape(len(owners), -1).astype(np.float32)
+        pace = self.pace[owners] + slopes * slopes
+        self.pace[owners] = pace
+        self.vectors[owners] -= RATE * slopes / np.sqrt(pace)
+
+    def logs(self, total: int) -> np.ndarray:
+        """The log-probability of each word at its place."""
+        ratios, means = np.zeros(len(self.stream)), np.zeros(len(self.stream))
+        drawn, times = np.unique(self.drawn, return_counts=True)
+        for begin, end in self.spans():
+            hidden = self.hidden(begin, end)[2]
+            ratios[begin:end] = (hidden * self.vectors[self.stream[begin:end], HIDDEN:]).sum(axis=1)
+            means[begin:end] = np.exp(hidden @ self.vectors[drawn, HIDDEN:].T) @ (times / times.sum()).astype(np.float32)
+        share = self.totals.astype(float) / total
+        right = share * np.exp(ratios[self.at])
+        return np.log(right / (right + (1 - share) * means[self.at]))
+
+
+_STEPS = [k for k in range(2 * SIDE + 1) if k != SIDE]
+
+
+def _count(parts: int, drawn: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            words = np.frombuffer(row["words"], np.uint64)
+            known = np.union1d(words, drawn)
+            totals = np.zeros(len(known))
+            totals[np.searchsorted(known, words)] = np.bincount(_unpacked(row["places"], row["n"]), minlength=len(words))
+            yield _deal(parts, row["block"], known, totals, np.zeros((len(known), 0)))
+
+    return count
+
+
+def _train(parts: int, drawn: np.ndarray, turn: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes = shared.value
-        network, seen = Network(weights), 0
-        for _, data, offsets in chunks(batches):
-            slots, first = _word_slots(data, offsets)
-            wanted = classes[slots]
-            sides = _sides(wanted, first)
-            order = np.random.default_rng(0).permutation(-(-len(slots) // BATCH))
-            for k in order.tolist():
-                own = slice(k * BATCH, (k + 1) * BATCH)
-                network.learn(sides[:, own], wanted[own])
-            seen += len(slots)
-        if seen:
-            total = np.append(network.flat().astype(float), 1.0) * seen
-            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["slot", "total"])
+        for row in _each(batches):
+            block, draw = Block(row, drawn), np.random.default_rng(turn)
+            spans = block.spans()[turn::ROUNDS]
+            for k in draw.permutation(len(spans)).tolist() if len(block.at) else ():
+                block.learn(*spans[k], block.stream[draw.choice(block.at, OTHERS)])
+            seen = np.bincount(block.stream, minlength=len(block.keys)) + 1e-3
+            seen[:_SHARED] = len(block.at) + 1
+            yield _deal(parts, row["block"], block.keys, seen, block.vectors)
 
     return train
 
 
-def _score(shared):
+def _score(drawn: np.ndarray, total: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes, within = shared.value
-        network = Network(weights)
-        for rows, data, offsets in chunks(batches):
-            slots, first = _word_slots(data, offsets)
-            wanted = classes[slots]
-            sides, logs = _sides(wanted, first), within[slots]
-            for at in range(0, len(slots), BATCH):
-                own = slice(at, at + BATCH)
-                likely = network.predict(sides[:, own])[1]
-                logs[own] += np.log(likely[np.arange(len(likely)), wanted[own]] + 1e-30)
-            total = np.diff(np.concatenate([[0], np.cumsum(logs)])[first])
-            counts = np.diff(first)
-            mean = pa.array(total / np.maximum(counts, 1), mask=counts == 0)
+        for row in _each(batches):
+            block = Block(row, drawn)
+            ends = np.concatenate([[0], np.cumsum(block.sizes)])
+            sums = np.diff(np.concatenate([[0], np.cumsum(block.logs(total))])[ends])
+            mean = pa.array(sums / np.maximum(block.sizes, 1), mask=block.sizes == 0)
             yield pa.record_batch(
-                [rows.column("doc_id"), pa.array(counts), pa.array(total), mean],
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(block.sizes), pa.array(sums), mean],
                 ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"],
             )
 
     return score
 
 
+def _shared(dealt: DataFrame, name: str) -> DataFrame:
+    shares = dealt.groupBy("part").applyInArrow(_share, SHARES)
+    kept = F.struct("part", "totals" if name == "counted" else "vectors")
+    return shares.groupBy("block").agg(F.collect_list(kept).alias(name))
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """How well each document's words fit between their neighbours.
 
@@ -168,21 +282,24 @@ def score_documents(documents: DataFrame) -> DataFrame:
     Words are parted by spaces, tabs and line breaks and compared in lower case
     (A-Z). Other columns are ignored.
     """
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    counts = _summed(documents.select("text").mapInArrow(_count, "slot long, total double"), 1 << WORD_BITS)
-    classes, weights = _classes(counts), Network.start()
-    for k in range(ROUNDS):
-        trained = documents.where(share == k).select("text").mapInArrow(
-            _train(broadcast((weights, classes))), "slot long, total double"
-        )
-        total = _summed(trained, len(weights) + 1)
-        if total[-1]:
-            weights = total[:-1] / total[-1]
-    within = np.log(np.maximum(counts, 1) / np.maximum(np.bincount(classes, counts, CLASSES), 1)[classes])
-    return documents.select("doc_id", "text").mapInArrow(
-        _score(broadcast((weights, classes, within))),
-        "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double",
+    spark = documents.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = materialize(spark, documents.select("doc_id", "text").mapInArrow(_number, BLOCKS), "blocks")
+    found = blocks.select("block", "drawn", "n").orderBy("block").collect()
+    total = sum(row.n for row in found)
+    draw = np.random.default_rng(0)
+    times = draw.multinomial(DRAWN, [row.n / total for row in found]) if total else []
+    drawn = [np.frombuffer(row.drawn, np.uint64)[:n] for row, n in zip(found, times, strict=bool(total))]
+    drawn = np.concatenate([np.zeros(0, np.uint64), *drawn])
+    blocks = blocks.drop("drawn")
+    counted = materialize(spark, _shared(blocks.mapInArrow(_count(parts, drawn), DEALT), "counted"), "counted")
+    rows = blocks.join(counted.hint("shuffle_hash"), "block", "left")
+    learned = rows
+    for turn in range(ROUNDS):
+        vectors = _shared(learned.mapInArrow(_train(parts, drawn, turn), DEALT), "learned")
+        learned = rows.join(vectors.hint("shuffle_hash"), "block")
+    return learned.mapInArrow(
+        _score(drawn, total), "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
     )
 
 

@@ -26,3 +26,10 @@ def test_odd_rows(table, odd_rows):
         assert row.log_likelihood <= 0
         assert (row.mean_log_likelihood is None) == (row.n_words == 0) == (row.doc_id in (6, 7, 8))
     assert score_documents(table([])).collect() == []
+
+
+def test_scores_of_rare_words_do_not_depend_on_unrelated_ones(table):
+    """Made-up words that occur once are equally likely, however many others there are."""
+    rows = [(k, " ".join(f"w{k}x{n}" for n in range(1000))) for k in range(200)]
+    found = [row.mean_log_likelihood for row in score_documents(table(rows)).collect()]
+    assert max(found) - min(found) < 0.02
