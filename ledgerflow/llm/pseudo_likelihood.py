@@ -234,7 +234,8 @@ def _count(parts: int, drawn: np.ndarray):
             known = np.union1d(words, drawn)
             totals = np.zeros(len(known))
             totals[np.searchsorted(known, words)] = np.bincount(_unpacked(row["places"], row["n"]), minlength=len(words))
-            yield _deal(parts, row["block"], known, totals, np.zeros((len(known), 0)))
+            if len(known):
+                yield _deal(parts, row["block"], known, totals, np.zeros((len(known), 0)))
 
     return count
 

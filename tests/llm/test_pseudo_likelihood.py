@@ -26,6 +26,7 @@ def test_odd_rows(table, odd_rows):
         assert row.log_likelihood <= 0
         assert (row.mean_log_likelihood is None) == (row.n_words == 0) == (row.doc_id in (6, 7, 8))
     assert score_documents(table([])).collect() == []
+    assert [row[1:] for row in score_documents(table([(1, None), (2, " ")])).collect()] == [(0, 0.0, None)] * 2
 
 
 def test_words_are_told_from_their_neighbours_in_a_large_vocabulary(table):
