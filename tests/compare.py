@@ -8,9 +8,18 @@ import glob
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root.rstrip("/")
+
+
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

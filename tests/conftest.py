@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import data_root
 from ledgerflow.session import configure
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.plans import ingestion, marts, quality, refresh, reporting, streams
 from ledgerflow.plans import reference_sql as sql
 
-from compare import assert_same
+from compare import assert_same, data_root
 
 CASES = [
     (marts.parse_events, sql.PARSE_EVENTS),
@@ -81,7 +81,5 @@ def test_matches_reference_sql(spark, sf01, job, query):
 
 @pytest.mark.parametrize("job,query", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_matches_reference_sql_on_odd_rows(spark, job, query):
-    from conftest import data_root
-
     root = f"{data_root()}/odd"
     assert_same(job(spark, root), root, query)
