@@ -29,9 +29,13 @@ DEPTH = 5
 LENGTH = STEP * DEPTH
 #: Suffixes in one subtree, and in the subtrees that one task builds at once.
 SUBTREE_SUFFIXES = 100_000
-GROUP_SUFFIXES = 400_000
+GROUP_SUFFIXES = 200_000
+#: Groups that lie in one shuffle partition on average.
+PARTITION_GROUPS = 4
 
 STEPS = [f"step_{k}" for k in range(DEPTH)]
+#: Runs of words by their hashes. The first is whole, half of each other will do: 192 bits tell passages apart.
+SUFFIXES = f"{STEPS[0]} long, " + ", ".join(f"{name} int" for name in STEPS[1:])
 #: Two hashes of a text, which tell it apart from all others.
 TEXT = ["text_a", "text_b"]
 PLACES = "text_a long, text_b long, place int"
@@ -98,7 +102,8 @@ def _deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for rows, first, steps, starts, least in _passages_of_new_texts(batches):
         known = np.unique(rows.column("marks").flatten().to_numpy())
         starts = starts[np.isin(steps[least].view(np.int64), known)]
-        read = [pa.array(steps[starts + k * STEP].view(np.int64)) for k in range(DEPTH)]
+        read = [pa.array(steps[starts + k * STEP].astype(np.uint32).view(np.int32)) for k in range(1, DEPTH)]
+        read.insert(0, pa.array(steps[starts].view(np.int64)))
         yield pa.record_batch([*read, *_places(rows, first, starts)], [*STEPS, *TEXT, "place"])
 
 
@@ -129,7 +134,8 @@ def _repeated_passages(suffixes: DataFrame) -> DataFrame:
         suffixes = suffixes.withColumn("prefix", F.xxhash64(*STEPS[:length]))
         large = suffixes.groupBy("prefix").count().where(F.col("count") > SUBTREE_SUFFIXES).select("prefix")
         large = materialize(spark, large, "large-prefixes")
-        trees = suffixes.join(large, "prefix", "left_anti").withColumn("group", F.pmod("prefix", F.lit(groups)))
+        trees = suffixes.join(large, "prefix", "left_anti").select(*STEPS, *TEXT, "place", F.pmod("prefix", F.lit(groups)).alias("group"))
+        trees = trees.repartition(groups // PARTITION_GROUPS + 1, "group")
         found.append(trees.groupBy("group").applyInArrow(_deep_nodes, PLACES))
         if large.isEmpty():
             break
@@ -198,7 +204,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     own = marks.join(repeated, "mark", "left_semi").groupBy(*TEXT).agg(F.collect_set("mark").alias("marks"))
     own = materialize(spark, own, "marks-of-texts")
     suffixes = rows.join(own.hint("shuffle_hash"), TEXT).select(*TEXT, "text", "marks").mapInArrow(
-        _deal_suffixes, ", ".join(f"{name} long" for name in STEPS) + f", {PLACES}"
+        _deal_suffixes, f"{SUFFIXES}, {PLACES}"
     )
     passages = _repeated_passages(materialize(spark, suffixes, "suffixes"))
     # A text with a copy is repeated as a whole.
