@@ -13,7 +13,7 @@ before it, so documents are counted by the set of filters that they fail.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import permutations
+from itertools import pairwise, permutations
 from math import factorial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.textarrays import NOT_BLANK, chunks, prefix_codes, runs, span_hashes
+from ledgerflow.llm.textarrays import NOT_BLANK, chunks, flat, prefix_codes, runs, span_hashes
 from ledgerflow.sources.tables import materialize, read_table
 
 FILTERS = "ABCDE"
@@ -33,6 +33,9 @@ LEAST_DISTINCT = 65  # percent of the words
 MOST_CAPITALS = 5  # percent of the characters
 
 SHARD_BYTES = 4 << 20
+#: Words of all shards that one task of the dictionary numbers.
+PART_BYTES = 16 << 20
+PART_SHIFT = 32  # a word's number is its part's, shifted so far, and its place there
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#$%&*|")] = True
@@ -40,7 +43,7 @@ _SYMBOL[list(b"#$%&*|")] = True
 #: What is known of each row besides its words; one list for a shard each.
 ROW_FIELDS = "doc_id long, part string, text_a long, text_b long, points long, capitals long, symbols long"
 _NAMES = [x.split()[0] for x in ROW_FIELDS.split(", ")]
-_MATRIX = "rows array<struct<" + ROW_FIELDS.replace(" ", ": ").replace(",: ", ", ") + ">>, row_starts array<int>, columns array<int>, counts array<int>"
+_MATRIX = "rows array<struct<" + ROW_FIELDS.replace(" ", ": ").replace(",: ", ", ") + ">>, row_starts array<int>, columns binary, counts binary"
 
 
 def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,20 +51,20 @@ def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(marked)])[offsets])
 
 
-def _lists(*columns: np.ndarray) -> list[pa.Array]:
-    """Each array as the only value of a list column."""
-    return [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in columns]
+def _only(values: pa.Array) -> pa.Array:
+    """A list column with one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards whose columns are numbered by their own lists of words."""
+    """Shards whose columns are numbered by their own words, in the order of the words' hashes."""
     number = TaskContext.get().partitionId() << 32
     for rows, data, offsets in chunks(batches, limit=SHARD_BYTES):
         starts, ends, first = runs(NOT_BLANK[data], offsets)
         codes = span_hashes(prefix_codes(data), starts, ends)
         _, at, column = np.unique(codes, return_index=True, return_inverse=True)
         text = data.tobytes()
-        words = [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+        words = b" ".join(text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True))
         owners = np.repeat(np.arange(rows.num_rows), np.diff(first))
         cells, counts = np.unique(owners * max(len(at), 1) + column, return_counts=True)
         row_starts = np.searchsorted(cells, np.arange(rows.num_rows + 1) * max(len(at), 1))
@@ -69,27 +72,67 @@ def _make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             *(rows.column(name) for name in _NAMES[:4]),
             *(pa.array(_per_text(x, offsets)) for x in ((data & 0xC0) != 0x80, (data >= 0x41) & (data <= 0x5A), _SYMBOL[data])),
         ]
-        fields = pa.StructArray.from_arrays(known, _NAMES)
         shard = [
-            pa.array([number]), pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), fields),
-            *_lists(row_starts.astype(np.int32), (cells % max(len(at), 1)).astype(np.int32), counts.astype(np.int32)),
-            pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words, pa.string())),
+            pa.array([number]), _only(pa.StructArray.from_arrays(known, _NAMES)), _only(pa.array(row_starts, pa.int32())),
+            *(pa.array([x.astype(np.int32).tobytes()]) for x in (cells % max(len(at), 1), counts)), pa.array([words], pa.binary()),
         ]
         yield pa.record_batch(shard, ["shard", "rows", "row_starts", "columns", "counts", "words"])
         number += 1
 
 
+def unpack(cells: pa.Scalar | bytes, kind: type) -> np.ndarray:
+    """The numbers in a binary column of the matrix."""
+    return np.frombuffer(cells.as_buffer() if isinstance(cells, pa.Scalar) else cells, kind)
+
+
+def _hashed_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of word lists, their words' starts, ends and hashes, and each list's first word."""
+    data, offsets = flat(words)
+    starts, ends, first = runs(NOT_BLANK[data], offsets)
+    return data, starts, ends, span_hashes(prefix_codes(data), starts, ends), first
+
+
+def _deal_words(parts: int):
+    """Cut each shard's words into the parts of the dictionary, by hash."""
+    edges = np.array([(k << 64) // parts for k in range(parts)], np.uint64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, shard in enumerate(batch.column("shard").to_pylist()):
+                data, starts, ends, hashes, _ = _hashed_words(batch.column("words").slice(k, 1))
+                cuts = np.append(np.searchsorted(hashes, edges), len(hashes))
+                own = np.flatnonzero(np.diff(cuts))
+                text = data.tobytes()
+                words = [text[a:b] for a, b in zip(starts[cuts[own]].tolist(), ends[cuts[own + 1] - 1].tolist(), strict=True)]
+                yield pa.record_batch([pa.array(own), pa.array([shard] * len(own), pa.int64()), pa.array(words, pa.binary())], ["part", "shard", "words"])
+
+    return deal
+
+
+def _number_words(part: pa.Table) -> pa.Table:
+    """For each shard, the numbers of its words in this part; and a row without a shard, with the part's words."""
+    data, starts, ends, hashes, first = _hashed_words(part.column("words"))
+    _, at, number = np.unique(hashes, return_index=True, return_inverse=True)
+    text, number = data.tobytes(), number.astype(np.int32)
+    words = b" ".join(text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True))
+    numbers = [number[a:b].tobytes() for a, b in pairwise(first)]
+    return pa.table({
+        "shard": pa.array([*part.column("shard").to_pylist(), None], pa.int64()),
+        "part": pa.array(part.column("part").to_pylist()[:1] * (len(numbers) + 1), pa.int64()),
+        "numbers": pa.array([*numbers, None], pa.binary()), "words": pa.array([*[None] * len(numbers), words], pa.binary()),
+    })
+
+
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the dictionary's numbers in place of the shard's own."""
     for batch in batches:
         for k in range(batch.num_rows):
             shard = batch.slice(k, 1)
-            coded = shard.column("coded").flatten()
-            numbers = np.zeros(len(coded), np.int64)
-            numbers[coded.field("pos").to_numpy()] = coded.field("word_id").to_numpy()
-            columns = numbers[shard.column("columns").flatten().to_numpy()]
+            parts = sorted((x["part"], x["numbers"]) for x in shard.column("coded")[0].as_py() or ())
+            numbers = np.concatenate([np.zeros(0, np.int64), *((part << PART_SHIFT) + unpack(x, np.int32).astype(np.int64) for part, x in parts)])
+            columns = numbers[unpack(shard.column("columns")[0], np.int32)]
             yield pa.record_batch(
-                [shard.column("rows"), shard.column("row_starts"), *_lists(columns), shard.column("counts")],
+                [shard.column("rows"), shard.column("row_starts"), pa.array([columns.tobytes()]), shard.column("counts")],
                 ["rows", "row_starts", "columns", "counts"],
             )
 
@@ -99,8 +142,10 @@ def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Words are runs of characters other than ``[\\x20\\x09-\\x0D]``, case-sensitive. Each
     row of the matrix is a shard of some whole documents: their ``rows``
-    (ROW_FIELDS), where the cells of each begin (``row_starts``, and the end), and the
-    word number and count of each cell. The dictionary has word and word_id.
+    (ROW_FIELDS), where the cells of each begin (``row_starts``, and the end), and for
+    each cell its word's number (``columns``, packed 64-bit integers) and count
+    (``counts``, packed 32-bit integers). The dictionary has word and word_id; words are told
+    apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -108,15 +153,20 @@ def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_id", F.coalesce("source", F.lit("")).alias("part"),
         F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b"), text.alias("text"),
     )
-    shards = materialize(spark, rows.mapInArrow(_make_shards, f"shard long, {_MATRIX}, words array<string>"), "term-shards")
-    dictionary = shards.select(F.explode("words").alias("word")).distinct().withColumn("word_id", F.monotonically_increasing_id())
-    dictionary = materialize(spark, dictionary, "dictionary")
-    coded = shards.select("shard", F.posexplode("words").alias("pos", "word")).join(dictionary, "word")
-    coded = coded.groupBy("shard").agg(F.collect_list(F.struct("pos", "word_id")).alias("coded"))
-    joined = shards.drop("words").join(coded, "shard", "left").withColumn(
-        "coded", F.coalesce("coded", F.array().cast(coded.schema["coded"].dataType))
+    shards = materialize(spark, rows.mapInArrow(_make_shards, f"shard long, {_MATRIX}, words binary"), "term-shards")
+    size = shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    dealt = shards.select("shard", "words").mapInArrow(_deal_words(parts), "part long, shard long, words binary")
+    numbered = dealt.repartition(parts, "part").groupBy("part").applyInArrow(
+        _number_words, "shard long, part long, numbers binary, words binary"
     )
-    return joined.mapInArrow(_renumber, _MATRIX.replace("columns array<int>", "columns array<long>")), dictionary
+    numbered = materialize(spark, numbered, "dictionary")
+    dictionary = numbered.where("shard IS NULL").select(
+        "part", F.posexplode(F.split(F.col("words").cast("string"), " ")).alias("number", "word")
+    ).select("word", (F.shiftleft("part", PART_SHIFT) + F.col("number")).alias("word_id"))
+    coded = numbered.where("shard IS NOT NULL").groupBy("shard").agg(F.collect_list(F.struct("part", "numbers")).alias("coded"))
+    joined = shards.drop("words").join(coded, "shard", "left")
+    return joined.mapInArrow(_renumber, _MATRIX), dictionary
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +176,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = batch.slice(k, 1)
             rows = shard.column("rows").flatten()
             starts = shard.column("row_starts").flatten().to_numpy()
-            words = np.diff(np.concatenate([[0], np.cumsum(shard.column("counts").flatten().to_numpy())])[starts])
+            words = np.diff(np.concatenate([[0], np.cumsum(unpack(shard.column("counts")[0], np.int32))])[starts])
             points, capitals, symbols = (rows.field(name).to_numpy() for name in _NAMES[4:])
             failed = (
                 SHORT * (words < LEAST_WORDS) + REPETITIVE * (100 * np.diff(starts) < LEAST_DISTINCT * words)

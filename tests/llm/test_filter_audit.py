@@ -2,7 +2,11 @@ import re
 from collections import Counter
 from itertools import permutations
 
-from ledgerflow.llm.filter_audit import audit_filters, document_term_matrix
+import numpy as np
+import pytest
+
+from ledgerflow.llm import filter_audit
+from ledgerflow.llm.filter_audit import audit_filters, document_term_matrix, unpack
 
 
 def words(text):
@@ -49,7 +53,9 @@ def test_report_matches_playing_all_orders_through(spark, table, prose, odd_rows
     assert sorted(map(tuple, found)) == sorted(expected(rows, labels))
 
 
-def test_matrix_gives_the_word_counts_back(table, prose, odd_rows):
+@pytest.mark.parametrize("part", [1000, 1 << 24])
+def test_matrix_gives_the_word_counts_back(table, odd_rows, part, monkeypatch):
+    monkeypatch.setattr(filter_audit, "PART_BYTES", part)
     rows = [(k, text, "x") for k, (_, text) in enumerate(odd_rows)]
     matrix, dictionary = document_term_matrix(table(rows, "doc_id long, text string, source string"))
     names = {row.word_id: row.word for row in dictionary.collect()}
@@ -58,7 +64,8 @@ def test_matrix_gives_the_word_counts_back(table, prose, odd_rows):
     for shard in matrix.collect():
         for k, row in enumerate(shard.rows):
             cells = slice(shard.row_starts[k], shard.row_starts[k + 1])
-            found[row.doc_id] = {names[a]: n for a, n in zip(shard.columns[cells], shard.counts[cells], strict=True)}
+            columns, counts = unpack(shard.columns, np.int64)[cells], unpack(shard.counts, np.int32)[cells]
+            found[row.doc_id] = {names[a]: n for a, n in zip(columns.tolist(), counts.tolist(), strict=True)}
     assert found == {k: Counter(words(text)) for k, text, _ in rows}
 
 
