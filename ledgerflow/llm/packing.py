@@ -43,7 +43,7 @@ def tokenizer_config(path: str | None = None) -> str:
 
 def _cut(shared, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(shared.value)
+        encoder = WordEncoder(shared.value)
         for rows, data, offsets in chunks(batches):
             ids, first = encoder.encode(data, offsets)
             out = []

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerflow.llm.textarrays import NOT_BLANK, prefix_codes, runs, span_hashes
 
-#: Kept words of a Python worker; beyond it the store starts anew.
+#: Words that an encoder keeps; beyond it the store starts anew.
 MOST_WORDS = 3_000_000
 
 #: A word of Latin letters, perhaps with punctuation behind it.
@@ -24,24 +24,19 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 _SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_CHARACTERS = {b: chr(0x100 + k) for k, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
 
-_encoders: dict[str, WordEncoder] = {}
-
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and drops white space."""
+    """Encodes texts with a tokenizer that lower-cases and drops white space.
+
+    Make one for each task: Python workers outlive their tasks, and so would the
+    words kept in them.
+    """
 
     def __init__(self, config: str):
         self.tokenizer = Tokenizer.from_str(config)
         self.pieces: dict[str, list[int]] = {}
         self._clear()
 
-    @staticmethod
-    def of(config: str) -> WordEncoder:
-        """The encoder of this Python worker, with the words it has met so far."""
-        if config not in _encoders:
-            _encoders[config] = WordEncoder(config)
-        return _encoders[config]
-
     def _clear(self) -> None:
         self.words = np.zeros(0, np.uint64)  # sorted hashes
         self.begins = np.zeros(0, np.int64)
