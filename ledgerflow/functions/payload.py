@@ -39,6 +39,24 @@ def field_text(variant: Column | str, key: str) -> Column:
     return F.try_variant_get(variant, f"$[0].{key}", "string")
 
 
+def value(variant: Column | str) -> Column:
+    """The parsed payload itself, as a VARIANT."""
+    return F.try_variant_get(variant, "$[0]", "variant")
+
+
+def json_type(variant: Column) -> Column:
+    """string, number, boolean, null, object or array; NULL for no value."""
+    name = F.schema_of_variant(variant)
+    return (
+        F.when(name.startswith("OBJECT"), F.lit("object"))
+        .when(name.startswith("ARRAY"), F.lit("array"))
+        .when(name == "STRING", F.lit("string"))
+        .when(name == "BOOLEAN", F.lit("boolean"))
+        .when(name == "VOID", F.lit("null"))
+        .when(name.isNotNull(), F.lit("number"))
+    )
+
+
 def cut(text: Column, width: int) -> Column:
     """Keep the first ``width`` characters, as a varchar(width) cast does."""
     return F.substring(text, 1, width)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.clock import wall_clock
 from ledgerflow.functions.money import signed, total
+from ledgerflow.operators.running import accumulate, hours
 from ledgerflow.schemas import TOTAL
 
 
@@ -79,3 +80,25 @@ def unsigned_ledger(ledger: DataFrame) -> DataFrame:
         F.col("amount").alias("signed_amount"),
         "event_time",
     )
+
+
+def balance_audit_trail(valid: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
+    """Every ledger entry in its account's order, with the balance after it and
+    the file and line it came from.
+
+    Entries are ordered by event time (NULL last), then transaction id in
+    code-point order. ``heavy`` names the accounts with too many entries for
+    one task (see :func:`ledgerflow.operators.running.heavy_keys`).
+    """
+    entries = valid.select(
+        "account_id", "transaction_id", "transaction_type", F.col("transaction_at").alias("event_time"),
+        signed(F.col("amount"), F.col("direction")).alias("amount"), "file_name", "line_no", "loaded_at",
+    )
+    order = [F.col("event_time").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
+    numbered = accumulate(
+        entries, ["account_id"], order, hours(F.col("event_time")),
+        {"entry_no": F.lit(1).cast("bigint"), "balance_after": F.col("amount")}, heavy=heavy)
+    return numbered.select(
+        "account_id", "entry_no", "transaction_id", "transaction_type", "event_time", "amount",
+        F.col("balance_after").cast(TOTAL), "file_name", "line_no", "loaded_at",
+    )

@@ -1,73 +1,31 @@
 """Numbering the copies of each transaction id.
 
 Copies are ordered by event time (NULL last), then load time, file name and
-line number. A plain window partitioned by the id would send every copy of an
-id to one task; one replayed or blocked id can hold a large share of all rows,
-and all NULL ids form a single group too. So the ranking is done in two
-levels:
-
-1. Rows are bucketed by (id, event second); event-time NULLs are bucketed by
-   load second after all timed rows. The bucket order agrees with the copy
-   order, and each bucket holds the copies of one id within one second, so a
-   window over a bucket stays small however hot the id is.
-2. A per-bucket count table (one row per bucket, map-side combined) gives each
-   bucket the number of copies in earlier buckets and the id's total. Its
-   window per id has at most one row per second of activity.
-
-The row's rank is its position in its bucket plus the copies before the
-bucket. Only the small bucket table is ever partitioned by id alone.
+line number. The rows are shuffled once, by id. An id with very many copies
+(a replayed event, or all rows without an id) is cut into slices of an hour, so
+that no task holds all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY_COLUMNS = ["_gk", "_gnull", "_tnull", "_bucket"]
-
-
-def _with_bucket(typed: DataFrame) -> DataFrame:
-    return typed.withColumns({
-        "_gk": F.coalesce(F.col("transaction_id"), F.lit("")),
-        "_gnull": F.col("transaction_id").isNull(),
-        "_tnull": F.col("transaction_at").isNull(),
-        # A row with neither time sorts last, so it takes the latest bucket.
-        "_bucket": F.coalesce(
-            F.date_trunc("second", F.coalesce(F.col("transaction_at"), F.col("loaded_at")))
-            .cast("timestamp_ntz"),
-            F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"),
-        ),
-    })
-
+from ledgerflow.operators.running import accumulate, heavy_keys, hours
 
 ORDER = ["transaction_at", "loaded_at", "file_name", "line_no"]
 
 
-def _order_columns():
-    return [F.col(c).asc_nulls_last() for c in ORDER]
-
-
 def rank_occurrences(typed: DataFrame) -> DataFrame:
     """``typed`` plus ``occurrence_rank`` and ``total_occurrences`` (BIGINT).
 
     Ranks within an id are exactly 1..total; rows equal in all four ordering
-    columns get consecutive ranks in an unspecified order. The rows are
-    shuffled once, by bucket; the bucket table is a map-side combined count.
+    columns get consecutive ranks in an unspecified order.
     """
-    rows = _with_bucket(typed)
-    counts = rows.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    in_bucket = Window.partitionBy(*KEY_COLUMNS).orderBy(*_order_columns())
-    positioned = rows.withColumn("_pos", F.row_number().over(in_bucket).cast("bigint"))
-
-    per_id = Window.partitionBy("_gk", "_gnull")
-    earlier = per_id.orderBy("_tnull", F.col("_bucket").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    buckets = counts.withColumns({
-        "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)),
-        "total_occurrences": F.sum("_n").over(per_id).cast("bigint"),
-    }).drop("_n")
-    joined = positioned.join(buckets, KEY_COLUMNS, "inner")
-    return joined.withColumn(
-        "occurrence_rank", (F.col("_before") + F.col("_pos")).cast("bigint")
-    ).drop(*KEY_COLUMNS, "_pos", "_before")
+    one = F.lit(1).cast("bigint")
+    # Copies without an event time come last, by load time.
+    slices = [*hours(F.col("transaction_at")), F.date_trunc("hour", "loaded_at").cast("timestamp_ntz")]
+    slices[2] = F.when(F.col("transaction_at").isNull(), slices[2])
+    return accumulate(
+        typed, ["transaction_id"], [F.col(c).asc_nulls_last() for c in ORDER], slices,
+        {"occurrence_rank": one}, {"total_occurrences": one}, heavy_keys(typed, ["transaction_id"]))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import delivery
 from ledgerflow.operators.requests import assign_direction as fill_direction
 from ledgerflow.operators.requests import expand_transfers as split_transfers
 from ledgerflow.session import configure, new_run_dir
@@ -138,3 +139,10 @@ def topic_partition_stats(spark: SparkSession, root: str) -> DataFrame:
         .alias("offset_gaps"),
         "first_ts", "last_ts",
     )
+
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far each event of the topic has come: landing files, raw table."""
+    table = _tables(spark, root)
+    lines = LND.scan_landing_table(table("landing_files"))
+    return delivery.delivery_audit(table("topic_records"), lines, table("wallet_raw"))

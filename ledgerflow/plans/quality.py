@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
+from ledgerflow.operators import profile
 from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import CLEAN, DUP_TXN, NEG_AMOUNT, ORPHANED_TXN
 from ledgerflow.operators.silver import silver_transactions
@@ -146,3 +147,8 @@ def file_quality(spark: SparkSession, root: str) -> DataFrame:
         reduce(lambda a, b: a + b, [F.col(c) for c in out.columns[1:]]).cast("bigint").alias("rows"),
         *out.columns[1:],
     )
+
+
+def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and value types of the raw payloads, and since when they occur."""
+    return profile.payload_schema_profile(Tables(spark, root).raw)

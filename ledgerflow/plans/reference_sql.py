@@ -669,3 +669,147 @@ SELECT account_id, CAST(transaction_at AS DATE) AS activity_date,
   CAST(coalesce(sum(amount) FILTER (WHERE direction = 'DEBIT'), 0) AS DECIMAL(38,2)) AS debited
 FROM ({VALID_TRANSACTIONS}) WHERE account_id IS NOT NULL GROUP BY 1, 2
 """
+
+BALANCE_AUDIT_TRAIL = f"""
+SELECT account_id, row_number() OVER entries AS entry_no, transaction_id, transaction_type,
+  transaction_at AS event_time, signed AS amount,
+  CAST(sum(signed) OVER (entries ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS balance_after,
+  file_name, line_no, loaded_at
+FROM (
+  SELECT *, CAST(CASE direction WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount ELSE 0 END
+                 AS DECIMAL(18,2)) AS signed
+  FROM ({VALID_TRANSACTIONS})
+)
+WINDOW entries AS (PARTITION BY account_id ORDER BY transaction_at ASC NULLS LAST, transaction_id ASC NULLS LAST)
+"""
+
+_JSON_TYPE = """CASE {0} WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+  WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
+
+PAYLOAD_SCHEMA_PROFILE = f"""
+SELECT json_key, value_type, count(*) AS payloads, min(loaded_at) AS first_loaded_at,
+  max(loaded_at) AS last_loaded_at
+FROM (
+  SELECT json_key, {_JSON_TYPE.format("json_type(raw_payload, '$.' || json_key)")} AS value_type, loaded_at
+  FROM (SELECT *, unnest(json_keys(raw_payload)) AS json_key FROM wallet_raw WHERE json_valid(raw_payload))
+  UNION ALL
+  SELECT NULL, CASE WHEN json_valid(raw_payload) THEN {_JSON_TYPE.format("json_type(raw_payload)")} ELSE 'invalid' END,
+    loaded_at
+  FROM wallet_raw WHERE NOT json_valid(raw_payload) OR json_type(raw_payload) <> 'OBJECT'
+) GROUP BY 1, 2
+"""
+
+
+def _event_ids(text: str, arrival: str, source: str) -> str:
+    """The text event_id of each JSON object in a column."""
+    return f"""SELECT json_extract_string({text}, '$.event_id') AS event_id, {arrival} AS arrival
+    FROM {source} WHERE json_valid({text}) AND json_type({text}) = 'OBJECT' AND json_type({text}, '$.event_id') = 'VARCHAR'"""
+
+
+DELIVERY_AUDIT = f"""
+WITH sent AS ({_event_ids("record_value", "record_ts", "topic_records")}),
+landed AS ({_event_ids("line", "NULL", f"({LANDING_SCAN})")}),
+loaded AS ({_event_ids("raw_payload", "NULL", "wallet_raw")})
+SELECT *, CASE WHEN in_raw > 0 THEN 'LOADED' WHEN in_landing > 0 THEN 'LANDED' ELSE 'MISSING' END AS status
+FROM (
+  SELECT event_id, count(*) AS in_topic,
+    (SELECT count(*) FROM landed l WHERE l.event_id = s.event_id) AS in_landing,
+    (SELECT count(*) FROM loaded r WHERE r.event_id = s.event_id) AS in_raw,
+    min(arrival) AS first_arrival
+  FROM sent s GROUP BY event_id
+)
+"""
+
+# The ledger of every load day, each compared with the one before.
+APPEND_ONLY_JOURNAL = f"""
+WITH typed AS ({PARSE_EVENTS}),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS day_before
+         FROM (SELECT DISTINCT CAST(loaded_at AS DATE) AS day FROM wallet_raw)),
+ledgers AS (
+  SELECT day, transaction_id, account_id,
+    CAST(CASE direction WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount ELSE 0 END AS DECIMAL(18,2)) AS amount,
+    direction, transfer_id, transaction_at AS event_time
+  FROM (
+    SELECT * FROM days JOIN typed ON CAST(loaded_at AS DATE) <= day
+    QUALIFY row_number() OVER (PARTITION BY day, transaction_id ORDER BY transaction_at ASC NULLS LAST,
+                               loaded_at, file_name, line_no) = 1
+  )
+  WHERE NOT coalesce(amount <= 0, false) AND account_id IS NOT NULL AND customer_id IS NOT NULL
+    AND (transaction_id IS NULL OR transaction_id NOT IN (SELECT event_id FROM blocked_event_ids WHERE event_id IS NOT NULL))
+),
+pairs AS (
+  SELECT d.day, n AS new, CASE WHEN o.day IS NOT NULL THEN o END AS old
+  FROM days d JOIN ledgers n ON n.day = d.day
+  LEFT JOIN ledgers o ON o.day = d.day_before AND o.transaction_id IS NOT DISTINCT FROM n.transaction_id
+  UNION ALL
+  SELECT d.day, NULL, o FROM days d JOIN ledgers o ON o.day = d.day_before
+  WHERE NOT EXISTS (SELECT 1 FROM ledgers n WHERE n.day = d.day AND n.transaction_id IS NOT DISTINCT FROM o.transaction_id)
+),
+changes AS (
+  SELECT * FROM pairs WHERE new IS NULL OR old IS NULL
+    OR (new.account_id, new.amount, new.direction, new.transfer_id, new.event_time)
+       IS DISTINCT FROM (old.account_id, old.amount, old.direction, old.transfer_id, old.event_time)
+)
+SELECT day AS booked_on, new.transaction_id AS transaction_id, 'POSTING' AS entry_kind, new.account_id AS account_id,
+  new.amount AS amount, new.direction AS direction, new.transfer_id AS transfer_id, new.event_time AS event_time
+FROM changes WHERE new IS NOT NULL
+UNION ALL
+SELECT day, old.transaction_id, 'REVERSAL', old.account_id, CAST(-old.amount AS DECIMAL(18,2)),
+  CASE old.direction WHEN 'CREDIT' THEN 'DEBIT' WHEN 'DEBIT' THEN 'CREDIT' ELSE old.direction END,
+  old.transfer_id, old.event_time
+FROM changes WHERE old IS NOT NULL
+"""
+
+_TOPIC_AS_RAW = """SELECT 'wallet-transactions+' || kafka_partition || '+' || kafka_offset AS file_name, 1 AS line_no,
+  record_value AS raw_payload, record_ts AS loaded_at FROM topic_records WHERE record_value IS NOT NULL"""
+
+
+def _over(query: str, source: str) -> str:
+    """The same query over other raw rows."""
+    return query.replace(_RAW_SCAN, f"    FROM ({source})\n  )\n)")
+
+
+_LOADED_AND_SENT = _over(
+    LEDGER_ENTRIES, f"SELECT file_name, line_no, raw_payload, loaded_at FROM wallet_raw UNION ALL {_TOPIC_AS_RAW}")
+
+LIVE_BALANCES = f"""
+WITH stored AS (SELECT account_id, CAST(sum(amount) AS DECIMAL(38,2)) AS balance FROM ({LEDGER_ENTRIES}) GROUP BY 1),
+live AS (SELECT account_id, CAST(sum(amount) AS DECIMAL(38,2)) AS balance FROM ({_LOADED_AND_SENT}) GROUP BY 1)
+SELECT account_id, stored.balance AS stored_balance, live.balance AS live_balance
+FROM stored FULL JOIN live USING (account_id)
+"""
+
+STREAM_TRANSFER_ALERTS = f"""
+SELECT transfer_id, first_debit_at, first_credit_at,
+  CASE WHEN first_debit_at IS NOT NULL AND first_credit_at IS NOT NULL THEN
+         CASE WHEN abs(epoch_us(first_debit_at) - epoch_us(first_credit_at)) <= 600000000 THEN 'MATCHED' ELSE 'LATE' END
+       WHEN (SELECT max(record_ts) FROM topic_records) - coalesce(first_debit_at, first_credit_at) <= INTERVAL 10 MINUTE
+         THEN 'WAITING'
+       WHEN first_debit_at IS NULL THEN 'MISSING_DEBIT' ELSE 'MISSING_CREDIT' END AS status
+FROM (
+  SELECT transfer_id, min(loaded_at) FILTER (WHERE direction = 'DEBIT') AS first_debit_at,
+    min(loaded_at) FILTER (WHERE direction = 'CREDIT') AS first_credit_at
+  FROM ({_over(PARSE_EVENTS, _TOPIC_AS_RAW)})
+  WHERE transaction_type = 'TRANSFER' AND transfer_id IS NOT NULL AND direction IN ('DEBIT', 'CREDIT') AND amount > 0
+    AND (transaction_id IS NULL OR transaction_id NOT IN (SELECT event_id FROM blocked_event_ids WHERE event_id IS NOT NULL))
+  GROUP BY 1
+)
+"""
+
+REQUESTS_TO_BALANCES = f"""
+SELECT account_id, snapshot_date, CAST(sum(net) OVER (PARTITION BY account_id ORDER BY snapshot_date) AS DECIMAL(38,2))
+  AS end_of_day_balance
+FROM (
+  SELECT account_id, CAST(requested_at AS DATE) AS snapshot_date,
+    sum(CASE direction WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount ELSE 0 END) AS net
+  FROM (
+    SELECT event_id AS id, account_id, customer_id, direction, amount, requested_at FROM ({EXPAND_TRANSFERS})
+    UNION ALL
+    SELECT request_id, account_id, customer_id, d.direction, amount, requested_at
+    FROM wallet_requests JOIN ({ASSIGN_DIRECTION}) d USING (request_id) WHERE wallet_requests.txn_type <> 'TRANSFER'
+  )
+  WHERE amount > 0 AND account_id IS NOT NULL AND customer_id IS NOT NULL
+    AND id NOT IN (SELECT event_id FROM blocked_event_ids WHERE event_id IS NOT NULL)
+  GROUP BY 1, 2
+)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,18 @@ MART_NAMES = ["silver_transactions", "ledger_entries", "balance_snapshots",
 def refresh_tables(spark: SparkSession, raw: DataFrame, blocked: DataFrame,
                    computed_at: datetime, warehouse: Warehouse) -> tuple[str, DataFrame]:
     """Write the typed table and the four marts from ``raw`` into a new
-    refresh folder and publish it. The typed table is written first and the
-    marts are built from the stored copy, so the raw payloads are parsed once.
-    The payloads are parsed once into ``_parsed`` (typed and rejected rows,
-    split by outcome), which the typed table is ranked from."""
+    refresh folder and publish it. The payloads are parsed once into ``_parsed``
+    (typed and rejected rows, split by outcome), which the typed table is ranked from."""
     refresh = warehouse.new_refresh()
     typed, _ = write_parsed(raw, f"{refresh}/_parsed")
+    return refresh, publish(typed, blocked, computed_at, warehouse, refresh)
+
+
+def publish(typed: DataFrame, blocked: DataFrame, computed_at: datetime, warehouse: Warehouse,
+            refresh: str | None = None) -> DataFrame:
+    """Write the typed table and the four marts built from it, and publish them
+    together; one row per table with its row count."""
+    refresh = refresh or warehouse.new_refresh()
     silver = warehouse.write(refresh, "silver_transactions", build_silver(typed, blocked))
     valid = valid_only(silver)
     ledger = warehouse.write(refresh, "ledger_entries", L.ledger_entries(valid))
@@ -47,12 +54,12 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, blocked: DataFrame,
     warehouse.write(refresh, "transfer_reconciliation",
                     R.reconcile_transfers(R.transfer_legs(valid)))
     warehouse.write(refresh, "daily_summary", reports.daily_summary(valid))
-    counts = None
-    for name in MART_NAMES:
-        one = spark.read.parquet(f"{refresh}/{name}").select(
+    counts = [
+        typed.sparkSession.read.parquet(f"{refresh}/{name}").select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        counts = one if counts is None else counts.unionByName(one)
-    return refresh, warehouse.commit(refresh, counts)
+        for name in MART_NAMES
+    ]
+    return warehouse.commit(refresh, reduce(DataFrame.unionByName, counts))
 
 
 def full_refresh(spark: SparkSession, root: str, computed_at: datetime | None = None,

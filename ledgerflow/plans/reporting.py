@@ -10,6 +10,7 @@ from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
 from ledgerflow.operators.network import account_clusters, transfer_edges
+from ledgerflow.operators.running import heavy_keys
 from ledgerflow.plans.context import Tables
 
 
@@ -44,6 +45,12 @@ def account_activity(spark: SparkSession, root: str) -> DataFrame:
     return A.account_activity(Tables(spark, root).ledger())
 
 
+def balance_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's ledger entries in order, with running balance and source line."""
+    t = Tables(spark, root)
+    return L.balance_audit_trail(t.valid(), heavy_keys(t.typed(), ["account_id"]))
+
+
 def account_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Valid transactions, volume, credits and debits per account and day."""
     return A.daily_turnover(Tables(spark, root).valid())

@@ -93,21 +93,20 @@ def _escape(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c not in "_/" else c for c in text)
 
 
+def landing_day(key: Column) -> Column:
+    """The day of the folder (year=/month=/day=) that an object lies in, or NULL."""
+    pattern = r"year=(\d{4})/month=(\d{2})/day=(\d{2})"
+    parts = F.regexp_extract(key, pattern, 0)
+    return F.when(parts != "", F.try_to_date(F.regexp_replace(parts, pattern, "$1-$2-$3"), "yyyy-MM-dd"))
+
+
 def file_stats(landing: DataFrame, name_contains: str = TOPIC, suffix: str = SUFFIX) -> DataFrame:
     """Per landing day folder (year=/month=/day= in the key; other keys form a
     NULL-date group): objects, data files, non-empty lines of data files,
     bytes of all objects and the most lines in one data file."""
-    parts = F.regexp_extract(
-        F.col("object_key"), r"year=(\d{4})/month=(\d{2})/day=(\d{2})", 0
-    )
-    day = F.when(
-        parts != "",
-        F.try_to_date(F.regexp_replace(
-            parts, r"year=(\d{4})/month=(\d{2})/day=(\d{2})", "$1-$2-$3"), "yyyy-MM-dd"),
-    )
     is_data = is_data_key(F.col("object_key"), name_contains, suffix)
     lines = F.when(is_data, F.size(non_empty_lines(F.col("body"))))
-    return landing.groupBy(day.alias("landing_date")).agg(
+    return landing.groupBy(landing_day(F.col("object_key")).alias("landing_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("objects"),
         F.count_if(is_data).cast("bigint").alias("data_files"),
         F.coalesce(F.sum(lines), F.lit(0)).cast("bigint").alias("lines"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.clock import wall_clock
 from ledgerflow.sources.landing import TOPIC, SUFFIX, is_complete_json, is_data_key, tagged_lines
-from ledgerflow.sources.warehouse import file_system
+from ledgerflow.sources.warehouse import committed_folders, file_system
 
 RAW = "raw"
 LOG = "log"
@@ -44,12 +44,12 @@ class RawStore:
 
     def _folders(self) -> list[str]:
         """The folders of committed loads, and that of streamed ones."""
-        fs, root = file_system(self.spark, self.path)
-        found = [x.getPath() for x in fs.listStatus(root)] if fs.exists(root) else []
-        return [
-            x.toString() for x in found
-            if x.getName() == STREAM or x.getName().startswith("load-") and fs.exists(x.suffix("/_SUCCESS"))
-        ]
+        fs, stream = file_system(self.spark, f"{self.path}/{STREAM}")
+        return self.loads() + [stream.toString()] * fs.exists(stream)
+
+    def loads(self) -> list[str]:
+        """The folders of committed loads."""
+        return committed_folders(self.spark, self.path, "load-")
 
     def _kind(self, kind: str, folders: list[str] | None = None) -> DataFrame:
         schema = schemas.RAW + ", record_kind STRING"
@@ -58,8 +58,9 @@ class RawStore:
         rows = reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], schema))
         return rows.where(F.col("record_kind") == kind)
 
-    def raw(self) -> DataFrame:
-        return self._kind(RAW).select(*schemas.columns(schemas.RAW))
+    def raw(self, folders: list[str] | None = None) -> DataFrame:
+        """Raw rows of all loads, or of those in ``folders``."""
+        return self._kind(RAW, folders).select(*schemas.columns(schemas.RAW))
 
     def quarantined(self) -> DataFrame:
         return self._kind(QUARANTINE).select(
@@ -83,9 +84,29 @@ class RawStore:
 
     def load(self, landing: DataFrame, loaded_at: datetime, on_error: str = "quarantine",
              name_contains: str = TOPIC, suffix: str = SUFFIX) -> DataFrame:
+        """Append new files as :meth:`append` does, and return the raw rows of this load."""
+        return self.raw([self.append(landing, loaded_at, on_error, name_contains, suffix)])
+
+    def adopt(self, raw: DataFrame, log: DataFrame) -> None:
+        """Take in raw rows and log entries from elsewhere, as a load of their own."""
+        kept = raw.select(*schemas.columns(schemas.RAW), F.lit(RAW).alias("record_kind"))
+        entries = log.select("file_name", F.col("processed_at").alias("loaded_at"), F.lit(LOG).alias("record_kind"))
+        self._write(kept.unionByName(entries, allowMissingColumns=True))
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{self.path}/load-{uuid.uuid4().hex}"
+        rows.select(*STORE_COLUMNS).write.partitionBy("record_kind").parquet(folder)
+        return folder
+
+    def count(self, kind: str, folders: list[str] | None = None) -> int:
+        """How many raw rows, log entries or quarantined lines there are."""
+        return self._kind(kind, folders).count()
+
+    def append(self, landing: DataFrame, loaded_at: datetime, on_error: str = "quarantine",
+               name_contains: str = TOPIC, suffix: str = SUFFIX) -> str:
         """Append the lines of every eligible file, log each file once, and
         quarantine (or, with ``on_error="fail"``, refuse) malformed lines.
-        Returns the raw rows this load appended.
+        Returns the folder of this load.
         """
         if on_error not in ("quarantine", "fail"):
             raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
@@ -106,7 +127,4 @@ class RawStore:
             F.lit(None).cast("string").alias("raw_payload"), stamp.alias("loaded_at"),
             F.lit(LOG).alias("record_kind"),
         )
-        batch = rows.unionByName(log_rows)
-        folder = f"{self.path}/load-{uuid.uuid4().hex}"
-        batch.select(*STORE_COLUMNS).write.partitionBy("record_kind").parquet(folder)
-        return self._kind(RAW, [folder]).select(*schemas.columns(schemas.RAW))
+        return self._write(rows.unionByName(log_rows))

@@ -23,6 +23,15 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """The folders under ``root`` whose name starts with ``prefix`` and that Spark
+    has written to the end, by name."""
+    fs, path = file_system(spark, root)
+    found = [x.getPath() for x in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(x.toString() for x in found
+                  if x.getName().startswith(prefix) and fs.exists(x.suffix("/_SUCCESS")))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -29,6 +29,13 @@ def record_file_name(topic: str = TOPIC):
     )
 
 
+def as_raw(records: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Topic records as raw rows, loaded when they arrived."""
+    return records.select(
+        record_file_name(topic).alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
+        F.col("record_value").alias("raw_payload"), F.col("record_ts").alias("loaded_at"))
+
+
 def _write_batch(raw_path: str, quarantine_path: str, topic: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)

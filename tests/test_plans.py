@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 from ledgerflow.operators import ledger as L
+from ledgerflow.operators import running
 from ledgerflow.plans import ingestion
 from ledgerflow.plans.context import Tables
 
@@ -25,11 +26,19 @@ def test_no_python_in_core_marts(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_rows_are_never_shuffled_by_id_alone(spark, sf001):
+def test_typed_table_takes_one_shuffle(spark, sf001):
     text = plan(Tables(spark, sf001).silver())
     assert "BroadcastHashJoin" in text  # the blocked-id list
-    assert not re.search(r"hashpartitioning\(transaction_id#\d+, \d+\)", text)
-    assert re.search(r"hashpartitioning\(_gk#\d+, _gnull#\d+, _tnull#\d+, _bucket#\d+", text)
+    assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", text)) == 1
+
+
+def test_rows_of_heavy_ids_are_never_shuffled_by_id_alone(spark, sf001, monkeypatch):
+    monkeypatch.setattr(running, "SAMPLED", 1)
+    monkeypatch.setattr(running, "HEAVY_ROWS", 1)
+    text = plan(Tables(spark, sf001).silver())
+    assert re.search(r"hashpartitioning\(transaction_id#\d+, _slice_0#\d+, _slice_1#\d+, _slice_2#\d+", text)
+    # Only the table of slices is.
+    assert not re.search(r"hashpartitioning\(transaction_id#\d+, \d+\)[^\n]*\n[^\n]*file_name", text)
 
 
 def test_snapshots_add_one_shuffle_to_the_daily_sums(spark, sf001):

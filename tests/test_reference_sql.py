@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import ingestion, marts, quality, refresh, reporting, streams
+from ledgerflow.plans import ingestion, lasting, marts, quality, refresh, reporting, streams
 from ledgerflow.plans import reference_sql as sql
 
 from compare import assert_same, data_root
 
+LASTING_CASES = [
+    (reporting.balance_audit_trail, sql.BALANCE_AUDIT_TRAIL),
+    (quality.payload_schema_profile, sql.PAYLOAD_SCHEMA_PROFILE),
+    (ingestion.delivery_audit, sql.DELIVERY_AUDIT),
+    (lasting.append_only_journal, sql.APPEND_ONLY_JOURNAL),
+    (lasting.requests_to_balances, sql.REQUESTS_TO_BALANCES),
+    (streams.live_balances, sql.LIVE_BALANCES),
+    (streams.stream_transfer_alerts, sql.STREAM_TRANSFER_ALERTS),
+]
 CASES = [
     (marts.parse_events, sql.PARSE_EVENTS),
     (marts.occurrence_rank, sql.OCCURRENCE_RANK),
@@ -71,6 +80,7 @@ CASES = [
     (refresh.daily_batch_run, sql.DAILY_BATCH_RUN),
     (marts.parse_rejects, sql.PARSE_REJECTS),
     (reporting.account_daily_turnover, sql.ACCOUNT_DAILY_TURNOVER),
+    *LASTING_CASES,
 ]
 
 
@@ -79,7 +89,10 @@ def test_matches_reference_sql(spark, sf01, job, query):
     assert_same(job(spark, sf01), sf01, query)
 
 
-@pytest.mark.parametrize("job,query", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
+ODD_CASES = [*CASES[:12], *LASTING_CASES]
+
+
+@pytest.mark.parametrize("job,query", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, job, query):
     root = f"{data_root()}/odd"
     assert_same(job(spark, root), root, query)
