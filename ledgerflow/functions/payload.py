@@ -39,6 +39,19 @@ def field_text(variant: Column | str, key: str) -> Column:
     return F.try_variant_get(variant, f"$[0].{key}", "string")
 
 
+def has_number(text: Column, keys: list[str]) -> Column:
+    """True when one of the keys may hold a number."""
+    return F.coalesce(text.rlike(f'"(?:{"|".join(keys)})"\\s*:\\s*[-0-9]'), F.lit(False))
+
+
+def number_as_written(text: Column, found: Column, key: str) -> Column:
+    """``found``, the text of a field; for a number the digits of the payload, since a
+    VARIANT tells 12.50 and 1e2 as 12.5 and 100.0."""
+    written = F.regexp_extract(text, f'(?s).*"{key}"\\s*:\\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same = written.try_cast("double") == found.try_cast("double")
+    return F.when(same, written).otherwise(found)
+
+
 def value(variant: Column | str) -> Column:
     """The parsed payload itself, as a VARIANT."""
     return F.try_variant_get(variant, "$[0]", "variant")

@@ -9,7 +9,7 @@ validation; they are routed to a side table or stop the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -19,6 +19,14 @@ ID_WIDTH = 50
 TYPE_WIDTH = 20
 DIRECTION_WIDTH = 10
 
+# Payload keys read as text, their columns and widths.
+TEXT_FIELDS = [
+    ("event_id", "transaction_id", ID_WIDTH), ("account_id", "account_id", ID_WIDTH),
+    ("customer_id", "customer_id", ID_WIDTH), ("txn_type", "transaction_type", TYPE_WIDTH),
+    ("direction", "direction", DIRECTION_WIDTH), ("ref_txn_id", "reference_transaction_id", ID_WIDTH),
+    ("transfer_id", "transfer_id", ID_WIDTH),
+]
+
 NOT_AN_OBJECT = "NOT_AN_OBJECT"
 BAD_AMOUNT = "BAD_AMOUNT"
 BAD_TIME = "BAD_TIME"
@@ -39,23 +47,22 @@ def with_typed_fields(raw: DataFrame, extra_keys: list[str] | None = None) -> Da
     of the parse into the scan.
     """
     extras = list(extra_keys or [])
-    v = F.col("_v")
+    v, payload = F.col("_v"), F.col("raw_payload")
+
+    def text(key: str) -> Column:
+        found = P.field_text(v, key)
+        return F.when(F.col("_numbers"), P.number_as_written(payload, found, key)).otherwise(found)
+
     fields = F.struct(
-        P.cut(P.field_text(v, "event_id"), ID_WIDTH).alias("transaction_id"),
-        P.cut(P.field_text(v, "account_id"), ID_WIDTH).alias("account_id"),
-        P.cut(P.field_text(v, "customer_id"), ID_WIDTH).alias("customer_id"),
-        P.cut(P.field_text(v, "txn_type"), TYPE_WIDTH).alias("transaction_type"),
+        *[P.cut(text(key), width).alias(name) for key, name, width in TEXT_FIELDS],
         P.field_text(v, "amount").alias("_amount_text"),
-        P.cut(P.field_text(v, "direction"), DIRECTION_WIDTH).alias("direction"),
-        P.cut(P.field_text(v, "ref_txn_id"), ID_WIDTH).alias("reference_transaction_id"),
-        P.cut(P.field_text(v, "transfer_id"), ID_WIDTH).alias("transfer_id"),
         P.field_text(v, "event_time").alias("_time_text"),
-        (P.is_complete(v) & P.is_object_text(F.col("raw_payload"))).alias("_is_object"),
-        *[P.field_text(v, k).alias(k) for k in extras],
+        (P.is_complete(v) & P.is_object_text(payload)).alias("_is_object"),
+        *[text(k).alias(k) for k in extras],
     )
     typed = raw.select(
-        "file_name", "line_no", "raw_payload", "loaded_at",
-        P.parse(F.col("raw_payload")).alias("_v"),
+        "file_name", "line_no", "raw_payload", "loaded_at", P.parse(payload).alias("_v"),
+        P.has_number(payload, [*[key for key, _, _ in TEXT_FIELDS], *extras]).alias("_numbers"),
     ).select("file_name", "line_no", "raw_payload", "loaded_at", F.inline(F.array(fields)))
     amount = P.to_money(F.col("_amount_text"))
     at = P.to_wall_clock(F.col("_time_text"))

@@ -63,6 +63,11 @@ class Tables:
     def ledger(self, raw: DataFrame | None = None) -> DataFrame:
         return ledger_entries(self.valid(raw))
 
+    def ledger_before(self, cutoff: datetime) -> DataFrame:
+        """The ledger of the rows loaded before ``cutoff``, from the same stored parse."""
+        typed = self.typed().where(F.col("loaded_at") < wall_clock(cutoff))
+        return ledger_entries(valid_only(silver_transactions(typed, self.blocked)))
+
     def stored_parse(self, purpose: str) -> tuple[DataFrame, DataFrame]:
         """Parse the raw table once into a fresh run folder; (typed, rejects)."""
         return write_parsed(self.raw, f"{new_run_dir(self.spark, purpose)}/parsed")
@@ -89,6 +94,3 @@ class Tables:
     def default_cutoff(self) -> datetime:
         """Load-time cutoff splitting raw into an older and a newer version."""
         return self.default_computed_at() - DEFAULT_CUTOFF_LAG
-
-    def raw_before(self, cutoff: datetime) -> DataFrame:
-        return self.table("wallet_raw").where(F.col("loaded_at") < wall_clock(cutoff))

@@ -16,6 +16,7 @@ from ledgerflow.operators.parse import parse_events
 from ledgerflow.operators.silver import CLEAN, DUP_TXN, NEG_AMOUNT, ORPHANED_TXN
 from ledgerflow.operators.silver import silver_transactions
 from ledgerflow.plans.context import DEFAULT_AS_OF, Tables
+from ledgerflow.sources.tables import materialize
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,9 @@ def negative_balance_intraday(spark: SparkSession, root: str) -> DataFrame:
 
 def refund_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Valid refunds checked against the purchases they name."""
-    return C.refund_linkage(Tables(spark, root).valid())
+    t = Tables(spark, root)
+    # Refunds and purchases are both read from the stored rows.
+    return C.refund_linkage(materialize(t.spark, t.valid(), "valid_transactions"))
 
 
 def transfer_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +99,7 @@ def adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Valid adjustments with their admin id and audit reason checked."""
     t = Tables(spark, root)
     audit_keys = ["admin_id", "audit_reason"]
-    typed = parse_events(t.raw, extra_keys=audit_keys)[0]
+    typed = materialize(t.spark, parse_events(t.raw, extra_keys=audit_keys)[0], "parsed")
     silver = silver_transactions(typed, t.blocked, carry=audit_keys)
     return C.adjustment_audit(silver.where("is_valid"))
 

@@ -16,14 +16,14 @@ from ledgerflow.operators import checks as C
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import reconcile as R
 from ledgerflow.operators import reports
-from ledgerflow.operators.parse import parse_events as split_typed
 from ledgerflow.operators.parse import write_parsed
 from ledgerflow.operators.silver import silver_transactions as build_silver
-from ledgerflow.operators.silver import valid_only
+from ledgerflow.operators.silver import mark_blocked, valid_only
 from ledgerflow.plans.context import Tables
 from ledgerflow.plans.ingestion import default_load_time
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.raw_store import RawStore
+from ledgerflow.sources.tables import materialize
 from ledgerflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -122,18 +122,18 @@ def daily_batch_run(spark: SparkSession, root: str, run_time: datetime | None =
     return t.spark.createDataFrame(steps, "step STRING, status STRING, rows BIGINT")
 
 
-def _snapshots(t: Tables, raw: DataFrame, computed_at: datetime) -> DataFrame:
-    return L.balance_snapshots(t.ledger(raw), computed_at)
+def _versions(t: Tables, cutoff: datetime | None) -> DataFrame:
+    """Balances of the rows loaded before ``cutoff`` beside those of all rows."""
+    at = t.default_computed_at()
+    before = t.ledger_before(cutoff or t.default_cutoff())
+    return _compare_snapshots(L.balance_snapshots(before, at), L.balance_snapshots(t.ledger(), at))
 
 
 def late_event_restatement(spark: SparkSession, root: str,
                            cutoff: datetime | None = None) -> DataFrame:
     """Balances that changed once the rows loaded at or after ``cutoff`` were
     added: late rows land on their event date and restate later days."""
-    t = Tables(spark, root)
-    x = cutoff or t.default_cutoff()
-    at = t.default_computed_at()
-    compared = _compare_snapshots(_snapshots(t, t.raw_before(x), at), _snapshots(t, t.raw, at))
+    compared = _versions(Tables(spark, root), cutoff)
     return compared.where(~F.col("_same")).select(
         "account_id", "snapshot_date", F.col("_before").alias("before_balance"),
         F.col("_after").alias("after_balance"),
@@ -143,10 +143,7 @@ def late_event_restatement(spark: SparkSession, root: str,
 def snapshot_replay(spark: SparkSession, root: str, cutoff: datetime | None = None) -> DataFrame:
     """Stored snapshots (raw loaded before ``cutoff``) against a replay of the
     whole ledger, row by row."""
-    t = Tables(spark, root)
-    x = cutoff or t.default_cutoff()
-    at = t.default_computed_at()
-    compared = _compare_snapshots(_snapshots(t, t.raw_before(x), at), _snapshots(t, t.raw, at))
+    compared = _versions(Tables(spark, root), cutoff)
     return compared.select(
         "account_id", "snapshot_date", F.col("_before").alias("stored_balance"),
         F.col("_after").alias("replayed_balance"), F.col("_same").alias("matches"),
@@ -172,8 +169,7 @@ def ledger_immutability(spark: SparkSession, root: str,
     """Entries of the older ledger version (raw before ``cutoff``) with no
     identical entry in the newer one, as CHANGED or REMOVED."""
     t = Tables(spark, root)
-    x = cutoff or t.default_cutoff()
-    old = t.ledger(t.raw_before(x))
+    old = t.ledger_before(cutoff or t.default_cutoff())
     new = t.ledger()
     return _label_changes(old.exceptAll(new), new)
 
@@ -190,43 +186,40 @@ def _label_changes(gone: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_snapshots(spark: SparkSession, root: str, cutoff: datetime | None = None,
-                          computed_at: datetime | None = None) -> DataFrame:
+                          computed_at: datetime | None = None,
+                          published: Warehouse | None = None) -> DataFrame:
     """Daily balances after new raw rows, without rebuilding untouched accounts.
 
-    Starts from a full refresh over the rows loaded before ``cutoff``. Only
+    Starts from the ``published`` tables of a refresh over the rows loaded before
+    ``cutoff``; without them, from a typed table and balances made here. Only
     ids that appear among the new rows can change validity, and the ranking
     of an id depends only on its own copies, so the typed rows of those ids
-    (stored copies plus new ones) are re-flagged. Every account holding a copy
-    of such an id, before or after, is restated from its full new history;
-    all other accounts keep their stored snapshots.
+    (stored copies plus new ones) are re-flagged. Blocked ids never count and are
+    left out. Every account holding a copy of such an id, before or after, is restated
+    from its full new history; all other accounts keep their stored snapshots.
     """
     t = Tables(spark, root)
-    x = cutoff or t.default_cutoff()
+    x = wall_clock(cutoff or t.default_cutoff())
     at = computed_at or t.default_computed_at()
-    warehouse = Warehouse(t.spark, new_run_dir(t.spark, "warehouse"))
-    refresh, _ = refresh_tables(t.spark, t.raw_before(x), t.blocked, at, warehouse)
-    old_silver = warehouse.read("silver_transactions", refresh)
-    old_snapshots = warehouse.read("balance_snapshots", refresh)
-
-    new_raw = t.table("wallet_raw").where(F.col("loaded_at") >= wall_clock(x))
-    new_typed = split_typed(new_raw)[0]
-    touched = new_typed.select(
-        F.col("transaction_id").alias("_tid")).distinct()
-
-    def touches(df: DataFrame) -> DataFrame:
-        return df.join(touched, df["transaction_id"].eqNullSafe(touched["_tid"]), "left_semi")
-
-    def untouched(df: DataFrame) -> DataFrame:
-        return df.join(touched, df["transaction_id"].eqNullSafe(touched["_tid"]), "left_anti")
-
-    typed_cols = schemas.columns(schemas.TYPED)
-    rerun = build_silver(touches(old_silver).select(*typed_cols).unionByName(new_typed), t.blocked)
-    accounts = (
-        touches(old_silver.where("is_valid")).select("account_id")
-        .unionByName(rerun.where("is_valid").select("account_id"))
-        .where(F.col("account_id").isNotNull()).distinct()
-    )
-    valid_now = valid_only(untouched(old_silver)).unionByName(valid_only(rerun))
+    if published is None:
+        typed = t.typed()
+        old_silver = materialize(t.spark, build_silver(typed.where(F.col("loaded_at") < x), t.blocked), "old_silver")
+        old_snapshots = L.balance_snapshots(L.ledger_entries(valid_only(old_silver)), at)
+        new_typed = typed.where(F.col("loaded_at") >= x)
+    else:
+        old_silver, old_snapshots = (published.read(n) for n in ("silver_transactions", "balance_snapshots"))
+        new_typed = t.typed(t.raw.where(F.col("loaded_at") >= x))
+    new_typed = mark_blocked(new_typed, t.blocked).where(~F.col("_blocked")).drop("_blocked")
+    touched = new_typed.select(F.col("transaction_id").alias("_tid")).distinct()
+
+    def match(df: DataFrame, how: str) -> DataFrame:
+        return df.join(touched, df["transaction_id"].eqNullSafe(touched["_tid"]), how)
+
+    again = match(old_silver, "left_semi")
+    rerun = materialize(t.spark, valid_only(build_silver(
+        again.select(*schemas.columns(schemas.TYPED)).unionByName(new_typed), t.blocked)), "flagged_again")
+    accounts = again.where("is_valid").select("account_id").unionByName(rerun.select("account_id")).distinct()
+    valid_now = valid_only(match(old_silver, "left_anti")).unionByName(rerun)
     restated = L.balance_snapshots(
         L.ledger_entries(valid_now.join(accounts, "account_id", "left_semi")), at)
     kept = old_snapshots.join(accounts, "account_id", "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.context import Tables
 from ledgerflow.session import configure, new_run_dir
-from ledgerflow.sources.landing import scan_landing_dir
+from ledgerflow.sources.landing import all_lines, scan_landing_dir
 from ledgerflow.sources.raw_store import RawStore
 from ledgerflow.sources.tables import materialize, read_table, stream_table
 from ledgerflow.streaming import aggregates, transfer_alerts
@@ -43,7 +43,7 @@ def land_topic_to_files(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "landing")
     run_twice(lambda: land_records(_records(spark, root), f"{run}/bucket", f"{run}/checkpoint"))
     return scan_landing_dir(
-        spark, f"{run}/bucket", suffix=".txt", folder=landing_folder(f"{run}/bucket")
+        spark, f"{run}/bucket", suffix=".txt", folder=landing_folder(f"{run}/bucket"), lines=all_lines
     ).select(
         F.col("file_name").alias("object_key"), "line_no", "line"
     )

@@ -9,6 +9,8 @@ it is tagged with its file and position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,18 @@ def non_empty_lines(body: Column) -> Column:
     return F.filter(lines, lambda x: x != F.lit(""))
 
 
-def tagged_lines(files: DataFrame, key: str = "object_key", body: str = "body") -> DataFrame:
-    """(file_name, line_no, line): one row per non-empty line, numbered from 1."""
+def all_lines(body: Column) -> Column:
+    """Array of all lines of a text whose lines all end in a line feed, unchanged."""
+    parts = F.split(body, "\n")
+    return F.slice(parts, F.lit(1), F.size(parts) - 1)
+
+
+def tagged_lines(files: DataFrame, key: str = "object_key", body: str = "body",
+                 lines: Callable[[Column], Column] = non_empty_lines) -> DataFrame:
+    """(file_name, line_no, line): one row per line, numbered from 1."""
     return files.select(
         F.col(key).alias("file_name"),
-        F.posexplode(non_empty_lines(F.col(body))).alias("_pos", "line"),
+        F.posexplode(lines(F.col(body))).alias("_pos", "line"),
     ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
@@ -63,21 +72,22 @@ def scan_landing_table(landing: DataFrame, name_contains: str = TOPIC,
 
 
 def scan_landing_dir(spark: SparkSession, root: str, name_contains: str = TOPIC,
-                     suffix: str = SUFFIX, folder: str | None = None) -> DataFrame:
+                     suffix: str = SUFFIX, folder: str | None = None,
+                     lines: Callable[[Column], Column] = non_empty_lines) -> DataFrame:
     """Lines of the data files under a landing folder, keyed by their path
     relative to ``root``. Each file is read whole (landing files are small by
     construction: a file closes after a few records). ``folder`` narrows the scan;
     for the folder that a stream writes to, only committed files count."""
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*" + suffix)
-        .text(folder or root)
+        .text(folder or root, wholetext=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"))
     )
     return tagged_lines(
         files.select(relative_key(F.col("_path"), root).alias("object_key"), "body")
-        .where(is_data_key(F.col("object_key"), name_contains, suffix))
+        .where(is_data_key(F.col("object_key"), name_contains, suffix)),
+        lines=lines,
     )
 
 

@@ -231,3 +231,14 @@ def test_few_customers_are_counted_exactly(spark):
         "date_add(DATE'2000-01-01', CAST(id AS INT)) AS transaction_at", "id").crossJoin(spark.range(10).withColumnRenamed("id", "n"))
     rows = rows.selectExpr("transaction_at", "concat('CUST_', id * 31 + n) AS customer_id")
     assert approx_daily_active_customers(rows).where("active_customers != 10").count() == 0
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    payloads = [
+        '{"event_id": 12.50, "account_id": 1e2, "customer_id": -7, "transfer_id": 0.0}',
+        '{"event_id" : 5, "device": {"event_id": 6}, "account_id": "a \\"account_id\\": 9", "event_id":12345678901234567890}',
+    ]
+    rows = parse_events(raw_frame(spark, payloads[1:]))[0].collect()
+    assert [(r.transaction_id, r.account_id) for r in rows] == [("12345678901234567890", 'a "account_id": 9')]
+    (row,) = parse_events(raw_frame(spark, payloads[:1]))[0].collect()
+    assert (row.transaction_id, row.account_id, row.customer_id, row.transfer_id) == ("12.50", "1e2", "-7", "0.0")

@@ -13,9 +13,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import marts, refresh
-from ledgerflow.sources.tables import SOURCE_SCHEMAS
+from ledgerflow.sources.tables import SOURCE_SCHEMAS, read_table
+from ledgerflow.sources.warehouse import Warehouse
 
 from test_golden_feed import FEED, LOADED, payload
 
@@ -81,12 +83,17 @@ def test_earlier_copy_displaces_the_accepted_one(spark, earlier_copy):
 
 
 @pytest.mark.parametrize("scenario", ["late_topup", "earlier_copy"])
-def test_incremental_equals_full(spark, request, scenario):
+def test_incremental_equals_full(spark, request, scenario, scratch_dir):
     root = request.getfixturevalue(scenario)
     incremental = refresh.incremental_snapshots(spark, root, CUTOFF, COMPUTED)
     full = marts.balance_snapshots(spark, root, COMPUTED)
     assert sorted(map(tuple, incremental.collect()), key=str) == sorted(
         map(tuple, full.collect()), key=str)
+    stored = Warehouse(spark, f"{scratch_dir}/published")
+    old = read_table(spark, root, "wallet_raw").where(F.col("loaded_at") < F.lit(CUTOFF.isoformat()).cast("timestamp_ntz"))
+    refresh.refresh_tables(spark, old, read_table(spark, root, "blocked_event_ids"), COMPUTED, stored)
+    from_stored = refresh.incremental_snapshots(spark, root, CUTOFF, COMPUTED, stored)
+    assert from_stored.exceptAll(full).count() == full.exceptAll(from_stored).count() == 0
     replay = refresh.snapshot_replay(spark, root, CUTOFF)
     mismatched = {(r.account_id, r.snapshot_date) for r in replay.collect() if not r.matches}
     restated = {(r.account_id, r.snapshot_date)

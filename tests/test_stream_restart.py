@@ -11,6 +11,7 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 
+from ledgerflow.plans import streams
 from ledgerflow.sources.landing import scan_landing_dir
 from ledgerflow.sources.tables import SOURCE_SCHEMAS, stream_table
 from ledgerflow.streaming.topic_landing import land_records
@@ -77,3 +78,13 @@ def test_landing_resumes_without_loss_or_repeat(spark, scratch_dir):
     assert Counter(r.line for r in lines) == Counter(expected)
     days = {r.file_name.split("/day=")[1][:2] for r in lines}
     assert days == {"28", "29"}
+
+
+def test_values_are_landed_unchanged(spark, scratch_dir):
+    values = ["", " ", '{"a": 1}\r', "\r", "x\ty ", "é漢"]
+    rows = [(0, k, None, value, datetime(2026, 3, 28)) for k, value in enumerate(values)]
+    spark.createDataFrame(rows, SOURCE_SCHEMAS["topic_records"]).write.parquet(f"{scratch_dir}/topic_records")
+    landed = streams.land_topic_to_files(spark, scratch_dir).collect()
+    assert Counter(r.line for r in landed) == Counter(values)
+    files = {r.object_key for r in landed}
+    assert all(sorted(r.line_no for r in landed if r.object_key == f) == list(range(1, 1 + sum(r.object_key == f for r in landed))) for f in files)
