@@ -13,6 +13,7 @@ occurrences. So no task holds the whole vocabulary, however large it grows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from ledgerflow.llm.textarrays import LOWER, NOT_BLANK, chunks, mix, prefix_code
 from ledgerflow.sources.tables import materialize, read_table
 
 BLOCK_WORDS = 1 << 22
+TASK_BYTES = 64 << 20  # text that one task gathers in blocks, at least
 SIDE = 2  # words seen on each side
 HIDDEN = 16
 ROUNDS = 2  # shares of a block's text, between which the vectors are averaged
@@ -44,7 +46,7 @@ _OUTSIDE, _RARE, _SHARED = _BIAS + 1, _BIAS + 2, _BIAS + 3
 
 BLOCKS = "block long, doc_ids array<long>, sizes binary, n long, places binary, words binary, drawn binary"
 DEALT = "part long, block long, words binary, totals binary, vectors binary"
-SHARES = "block long, part long, words binary, totals binary, vectors binary"
+SHARES = "block long, part long, totals binary, vectors binary"
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,14 +55,27 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.maximum(span_hashes(prefix_codes(data), starts, ends), np.uint64(_SHARED)), np.diff(first)
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Small numbers have many empty bytes; laid side by side, these take no room."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+def _packed(values: np.ndarray) -> bytes:
+    """An array with its shape. Bytes of the same place in all numbers are much alike, so they lie side by side."""
+    n, width = len(values), math.prod(values.shape[1:])
+    planes = np.ascontiguousarray(np.frombuffer(values.tobytes(), np.uint8).reshape(n, width * values.itemsize).T)
+    return np.array([n, width], "<i8").tobytes() + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, codec="zstd", asbytes=True), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = np.frombuffer(data, "<i8", 2).tolist()
+    size = np.dtype(kind).itemsize * width
+    planes = np.frombuffer(pa.decompress(memoryview(data)[16:], n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.frombuffer(np.ascontiguousarray(planes.reshape(size, n).T).tobytes(), kind).reshape(n, width)
+
+
+def _packed_words(words: np.ndarray) -> bytes:
+    """Ascending hashes as the steps between them."""
+    return _packed(np.diff(words, prepend=np.uint64(0)))
+
+
+def _unpacked_words(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64).ravel(), dtype=np.uint64)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -82,7 +97,7 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
         drawn = np.random.default_rng(block).choice(hashes, DRAWN) if len(hashes) else hashes
-        return _batch([(block, [x for part in ids for x in part], np.concatenate(sizes), len(hashes), _packed(ranks[places]), words[order], drawn)], BLOCKS)
+        return _batch([(block, [x for part in ids for x in part], np.concatenate(sizes), len(hashes), _packed(ranks[places].astype(np.int32)), words[order], drawn)], BLOCKS)
 
     for rows, data, offsets in chunks(batches):
         held.append((rows.column("doc_id").to_pylist(), *_word_hashes(data, offsets)))
@@ -107,7 +122,8 @@ def _deal(parts: int, block: int, words: np.ndarray, totals: np.ndarray, vectors
     edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
     cuts = [0, *np.searchsorted(words, edges).tolist(), len(words)]
     spans = [(k, slice(*x)) for k, x in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x[0] < x[1]]
-    return _batch([(k, block, words[x], totals[x].astype(np.float32), _coded(vectors[x])) for k, x in spans], DEALT)
+    rows = [(k, block, _packed_words(words[x]), _packed(totals[x].astype(np.float32)), _packed(_coded(vectors[x]))) for k, x in spans]
+    return _batch(rows, DEALT)
 
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -117,25 +133,21 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _joined(cells: list[bytes], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(cells), kind)
-
-
 def _share(table: pa.Table) -> pa.Table:
     """Give each block the sum of all blocks' totals of its words, and their mean vectors."""
-    cells = table.column("words").to_pylist()
-    words, at = np.unique(_joined(cells, np.uint64), return_inverse=True)
-    own = _joined(table.column("totals").to_pylist(), np.float32)
+    cells = [_unpacked_words(x) for x in table.column("words").to_pylist()]
+    words, at = np.unique(np.concatenate(cells), return_inverse=True)
+    own = np.concatenate([_unpacked(x, np.float32).ravel() for x in table.column("totals").to_pylist()])
     totals = np.bincount(at, own)
-    vectors = _joined(table.column("vectors").to_pylist(), np.int8).reshape(len(at), -1)
+    vectors = np.concatenate([_unpacked(x, np.int8) for x in table.column("vectors").to_pylist()])
     mean = np.empty((len(words), vectors.shape[1]), np.int8)
     for k in range(vectors.shape[1]):
         mean[:, k] = _coded(np.bincount(at, own * _decoded(vectors[:, k])) / totals)
-    ends = np.cumsum([len(x) // 8 for x in cells])[:-1]
+    ends = np.cumsum([len(x) for x in cells])[:-1]
     return pa.table({
-        "block": table.column("block"), "part": table.column("part"), "words": table.column("words"),
-        "totals": pa.array([x.tobytes() for x in np.split(totals[at], ends)], pa.binary()),
-        "vectors": pa.array([x.tobytes() for x in np.split(mean[at], ends)], pa.binary()),
+        "block": table.column("block"), "part": table.column("part"),
+        "totals": pa.array([_packed(x.astype(np.float32)) for x in np.split(totals[at], ends)], pa.binary()),
+        "vectors": pa.array([_packed(x) for x in np.split(mean[at], ends)], pa.binary()),
     })
 
 
@@ -153,15 +165,15 @@ class Block:
         words = np.frombuffer(row["words"], np.uint64)
         known = np.union1d(words, drawn)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
-        places = np.searchsorted(known, words)[_unpacked(row["places"], row["n"])]
+        places = np.searchsorted(known, words)[_unpacked(row["places"], np.int32).ravel()]
         shares = sorted(row["counted"] or (), key=lambda x: x["part"])
-        totals = _joined([x["totals"] for x in shares], float)
+        totals = np.concatenate([np.zeros(0), *(_unpacked(x["totals"], np.float32).ravel() for x in shares)])
         own = totals >= RARE
         index = np.where(own, _SHARED + np.cumsum(own) - 1, _RARE)
         self.keys = np.concatenate([np.arange(_SHARED, dtype=np.uint64), known[own]])
         shares = sorted(row.get("learned") or (), key=lambda x: x["part"])
         if shares:
-            self.vectors = _decoded(_joined([x["vectors"] for x in shares], np.int8)).reshape(-1, 2 * HIDDEN)
+            self.vectors = _decoded(np.concatenate([_unpacked(x["vectors"], np.int8) for x in shares]))
         else:
             self.vectors = np.concatenate([_start(self.keys[k : k + BATCH]) for k in range(0, len(self.keys), BATCH)])
         self.pace = np.ones_like(self.vectors)
@@ -233,7 +245,7 @@ def _count(parts: int, drawn: np.ndarray):
             words = np.frombuffer(row["words"], np.uint64)
             known = np.union1d(words, drawn)
             totals = np.zeros(len(known))
-            totals[np.searchsorted(known, words)] = np.bincount(_unpacked(row["places"], row["n"]), minlength=len(words))
+            totals[np.searchsorted(known, words)] = np.bincount(_unpacked(row["places"], np.int32).ravel(), minlength=len(words))
             if len(known):
                 yield _deal(parts, row["block"], known, totals, np.zeros((len(known), 0)))
 
@@ -285,7 +297,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = materialize(spark, documents.select("doc_id", "text").mapInArrow(_number, BLOCKS), "blocks")
+    # Blocks are the better the fuller they are: a word travels once for each that holds it.
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = documents.select("doc_id", "text").coalesce(size // TASK_BYTES + 1)
+    blocks = materialize(spark, rows.mapInArrow(_number, BLOCKS), "blocks")
     found = blocks.select("block", "drawn", "n").orderBy("block").collect()
     total = sum(row.n for row in found)
     draw = np.random.default_rng(0)
