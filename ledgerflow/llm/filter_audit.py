@@ -32,7 +32,7 @@ LEAST_WORDS = 50
 LEAST_DISTINCT = 65  # percent of the words
 MOST_CAPITALS = 5  # percent of the characters
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Words of all shards that one task of the dictionary numbers.
 PART_BYTES = 16 << 20
 PART_SHIFT = 32  # a word's number is its part's, shifted so far, and its place there
