@@ -34,7 +34,7 @@ MOST_CAPITALS = 5  # percent of the characters
 
 SHARD_BYTES = 2 << 20
 #: Words of all shards that one task of the dictionary numbers.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 PART_SHIFT = 32  # a word's number is its part's, shifted so far, and its place there
 
 _SYMBOL = np.zeros(256, bool)
@@ -111,7 +111,16 @@ def _deal_words(parts: int):
 
 def _number_words(part: pa.Table) -> pa.Table:
     """For each shard, the numbers of its words in this part; and a row without a shard, with the part's words."""
-    data, starts, ends, hashes, first = _hashed_words(part.column("words"))
+    found, counts, before = [], [], 0
+    lists = pa.record_batch([part.column("words").combine_chunks()], ["words"])
+    for rows, _, offsets in chunks([lists], "words"):
+        _, starts, ends, hashes, first = _hashed_words(rows.column("words"))
+        found.append((starts + before, ends + before, hashes))
+        counts.append(np.diff(first))
+        before += offsets[-1]
+    starts, ends, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    data = flat(lists.column("words"))[0]
     _, at, number = np.unique(hashes, return_index=True, return_inverse=True)
     text, number = data.tobytes(), number.astype(np.int32)
     words = b" ".join(text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True))

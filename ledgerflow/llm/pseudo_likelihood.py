@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.textarrays import LOWER, NOT_BLANK, chunks, mix, prefix_codes, runs, span_hashes
 from ledgerflow.sources.tables import materialize, read_table
 
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 3_500_000
 TASK_BYTES = 64 << 20  # text that one task gathers in blocks, at least
 SIDE = 2  # words seen on each side
 HIDDEN = 16
@@ -165,11 +165,11 @@ class Block:
         words = np.frombuffer(row["words"], np.uint64)
         known = np.union1d(words, drawn)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
-        places = np.searchsorted(known, words)[_unpacked(row["places"], np.int32).ravel()]
+        places = np.searchsorted(known, words).astype(np.int32)[_unpacked(row["places"], np.int32).ravel()]
         shares = sorted(row["counted"] or (), key=lambda x: x["part"])
         totals = np.concatenate([np.zeros(0), *(_unpacked(x["totals"], np.float32).ravel() for x in shares)])
         own = totals >= RARE
-        index = np.where(own, _SHARED + np.cumsum(own) - 1, _RARE)
+        index = np.where(own, _SHARED + np.cumsum(own) - 1, _RARE).astype(np.int32)
         self.keys = np.concatenate([np.arange(_SHARED, dtype=np.uint64), known[own]])
         shares = sorted(row.get("learned") or (), key=lambda x: x["part"])
         if shares:
@@ -180,7 +180,8 @@ class Block:
         self.drawn = index[np.searchsorted(known, drawn)]
         self.totals = totals[places].astype(np.float32)
         # Texts lie one after another, with the outside between them.
-        self.at = np.arange(len(places)) + SIDE * (np.repeat(np.arange(len(self.sizes)), self.sizes) + 1)
+        self.at = np.repeat(np.arange(1, len(self.sizes) + 1, dtype=np.int32) * SIDE, self.sizes)
+        self.at += np.arange(len(places), dtype=np.int32)
         self.stream = np.full(len(places) + SIDE * (len(self.sizes) + 1), _OUTSIDE, np.int32)
         self.stream[self.at] = index[places]
 
