@@ -9,6 +9,8 @@ Documents are kept in blocks of numbered words. A block gets the totals and the
 vectors of just the words in it, trains them on its documents, and hands them
 back; there the blocks' vectors of each word are averaged by its number of
 occurrences. So no task holds the whole vocabulary, however large it grows.
+Words travel as numbers after the first exchange, and vectors as what training
+has added to their first values, which every block can tell from the word.
 """
 
 from __future__ import annotations
@@ -45,8 +47,10 @@ _BIAS = 2 * SIDE * HIDDEN
 _OUTSIDE, _RARE, _SHARED = _BIAS + 1, _BIAS + 2, _BIAS + 3
 
 BLOCKS = "block long, doc_ids array<long>, sizes binary, n long, places binary, words binary, drawn binary"
-DEALT = "part long, block long, words binary, totals binary, vectors binary"
-SHARES = "block long, part long, totals binary, vectors binary"
+COUNTED = "part long, block long, words binary, totals binary"
+NUMBERED = "block long, part long, totals binary, numbers binary"
+TRAINED = "part long, block long, numbers binary, seen binary, vectors binary"
+AVERAGED = "block long, part long, vectors binary"
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +74,7 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _packed_words(words: np.ndarray) -> bytes:
-    """Ascending hashes as the steps between them."""
+    """Hashes as the steps between them, which are small where they ascend."""
     return _packed(np.diff(words, prepend=np.uint64(0)))
 
 
@@ -97,7 +101,7 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
         drawn = np.random.default_rng(block).choice(hashes, DRAWN) if len(hashes) else hashes
-        return _batch([(block, [x for part in ids for x in part], np.concatenate(sizes), len(hashes), _packed(ranks[places].astype(np.int32)), words[order], drawn)], BLOCKS)
+        return _batch([(block, [x for part in ids for x in part], np.concatenate(sizes), len(hashes), _packed(ranks[places].astype(np.int32)), _packed_words(words[order]), drawn)], BLOCKS)
 
     for rows, data, offsets in chunks(batches):
         held.append((rows.column("doc_id").to_pylist(), *_word_hashes(data, offsets)))
@@ -117,13 +121,11 @@ def _decoded(codes: np.ndarray) -> np.ndarray:
     return _WEIGHTS[codes.view(np.uint8)]
 
 
-def _deal(parts: int, block: int, words: np.ndarray, totals: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    """Cut a block's ascending words where the parts' ranges of hashes begin."""
+def _cuts(parts: int, words: np.ndarray) -> list[tuple[int, slice]]:
+    """Cut ascending words where the parts' ranges of hashes begin."""
     edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
     cuts = [0, *np.searchsorted(words, edges).tolist(), len(words)]
-    spans = [(k, slice(*x)) for k, x in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x[0] < x[1]]
-    rows = [(k, block, _packed_words(words[x]), _packed(totals[x].astype(np.float32)), _packed(_coded(vectors[x]))) for k, x in spans]
-    return _batch(rows, DEALT)
+    return [(k, slice(*x)) for k, x in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if x[0] < x[1]]
 
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -133,36 +135,56 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _share(table: pa.Table) -> pa.Table:
-    """Give each block the sum of all blocks' totals of its words, and their mean vectors."""
-    cells = [_unpacked_words(x) for x in table.column("words").to_pylist()]
+def _cells(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All blocks' different words, each block's places among them, and where the blocks end."""
+    cells = [_unpacked_words(x) for x in table.column(name).to_pylist()]
     words, at = np.unique(np.concatenate(cells), return_inverse=True)
+    return words, at, np.cumsum([len(x) for x in cells])[:-1]
+
+
+def _number_words(table: pa.Table) -> pa.Table:
+    """Give each block the sum of all blocks' totals of its words, and numbers for those that have vectors."""
+    words, at, ends = _cells(table, "words")
     own = np.concatenate([_unpacked(x, np.float32).ravel() for x in table.column("totals").to_pylist()])
-    totals = np.bincount(at, own)
+    totals = np.bincount(at, own).astype(np.float32)
+    numbers = _SHARED + np.cumsum(totals >= RARE, dtype=np.uint64)  # the smaller ones are the shared vectors'
+    rows = [(totals[x], numbers[x[totals[x] >= RARE]]) for x in np.split(at, ends)]
+    return pa.table({
+        "block": table.column("block"), "part": table.column("part"),
+        "totals": pa.array([_packed(x) for x, _ in rows], pa.binary()),
+        "numbers": pa.array([_packed_words(x) for _, x in rows], pa.binary()),
+    })
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """Give each block the mean vectors of its words over all blocks."""
+    words, at, ends = _cells(table, "numbers")
+    seen = np.concatenate([_unpacked(x, np.float32).ravel() for x in table.column("seen").to_pylist()])
+    total = np.bincount(at, seen)
     vectors = np.concatenate([_unpacked(x, np.int8) for x in table.column("vectors").to_pylist()])
     mean = np.empty((len(words), vectors.shape[1]), np.int8)
     for k in range(vectors.shape[1]):
-        mean[:, k] = _coded(np.bincount(at, own * _decoded(vectors[:, k])) / totals)
-    ends = np.cumsum([len(x) for x in cells])[:-1]
+        mean[:, k] = _coded(np.bincount(at, seen * _decoded(vectors[:, k])) / total)
     return pa.table({
         "block": table.column("block"), "part": table.column("part"),
-        "totals": pa.array([_packed(x.astype(np.float32)) for x in np.split(totals[at], ends)], pa.binary()),
         "vectors": pa.array([_packed(x) for x in np.split(mean[at], ends)], pa.binary()),
     })
 
 
 def _start(words: np.ndarray) -> np.ndarray:
     """The same first vectors for a word in every block: how it is seen, and how it is told."""
-    codes = mix(mix(words)[:, None] + np.arange(1, HIDDEN + 1, dtype=np.uint64))
-    seen = (codes >> np.uint64(40)).astype(np.float32) / (1 << 24) - 0.5
-    return np.hstack([seen, np.zeros_like(seen)])
+    vectors = np.zeros((len(words), 2 * HIDDEN), np.float32)
+    for k in range(0, len(words), BATCH):
+        codes = mix(mix(words[k : k + BATCH])[:, None] + np.arange(1, HIDDEN + 1, dtype=np.uint64))
+        vectors[k : k + BATCH, :HIDDEN] = (codes >> np.uint64(40)).astype(np.float32) / (1 << 24) - 0.5
+    return vectors
 
 
 class Block:
     """Some documents, with the totals and vectors of their words and the drawn ones."""
 
     def __init__(self, row: dict, drawn: np.ndarray):
-        words = np.frombuffer(row["words"], np.uint64)
+        words = _unpacked_words(row["words"])
         known = np.union1d(words, drawn)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
         places = np.searchsorted(known, words).astype(np.int32)[_unpacked(row["places"], np.int32).ravel()]
@@ -171,11 +193,12 @@ class Block:
         own = totals >= RARE
         index = np.where(own, _SHARED + np.cumsum(own) - 1, _RARE).astype(np.int32)
         self.keys = np.concatenate([np.arange(_SHARED, dtype=np.uint64), known[own]])
-        shares = sorted(row.get("learned") or (), key=lambda x: x["part"])
-        if shares:
-            self.vectors = _decoded(np.concatenate([_unpacked(x["vectors"], np.int8) for x in shares]))
-        else:
-            self.vectors = np.concatenate([_start(self.keys[k : k + BATCH]) for k in range(0, len(self.keys), BATCH)])
+        self.numbers = {x["part"]: _unpacked_words(x["numbers"]) for x in shares}
+        self.vectors, at = _start(self.keys), 0
+        for share in sorted(row.get("learned") or (), key=lambda x: x["part"]):
+            added = _decoded(_unpacked(share["vectors"], np.int8))
+            self.vectors[at : at + len(added)] += added
+            at += len(added)
         self.pace = np.ones_like(self.vectors)
         self.drawn = index[np.searchsorted(known, drawn)]
         self.totals = totals[places].astype(np.float32)
@@ -243,12 +266,13 @@ _STEPS = [k for k in range(2 * SIDE + 1) if k != SIDE]
 def _count(parts: int, drawn: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
-            words = np.frombuffer(row["words"], np.uint64)
+            words = _unpacked_words(row["words"])
             known = np.union1d(words, drawn)
             totals = np.zeros(len(known))
             totals[np.searchsorted(known, words)] = np.bincount(_unpacked(row["places"], np.int32).ravel(), minlength=len(words))
             if len(known):
-                yield _deal(parts, row["block"], known, totals, np.zeros((len(known), 0)))
+                cuts, totals = _cuts(parts, known), totals.astype(np.float32)
+                yield _batch([(k, row["block"], _packed_words(known[x]), _packed(totals[x])) for k, x in cuts], COUNTED)
 
     return count
 
@@ -262,7 +286,13 @@ def _train(parts: int, drawn: np.ndarray, turn: int):
                 block.learn(*spans[k], block.stream[draw.choice(block.at, OTHERS)])
             seen = np.bincount(block.stream, minlength=len(block.keys)) + 1e-3
             seen[:_SHARED] = len(block.at) + 1
-            yield _deal(parts, row["block"], block.keys, seen, block.vectors)
+            seen, added, rows = seen.astype(np.float32), block.vectors - _start(block.keys), []
+            for part, x in _cuts(parts, block.keys):
+                numbers = block.numbers.get(part, block.keys[:0])
+                if part == 0:
+                    numbers = np.concatenate([block.keys[:_SHARED], numbers])
+                rows.append((part, row["block"], _packed_words(numbers), _packed(seen[x]), _packed(_coded(added[x]))))
+            yield _batch(rows, TRAINED)
 
     return train
 
@@ -282,9 +312,8 @@ def _score(drawn: np.ndarray, total: int):
     return score
 
 
-def _shared(dealt: DataFrame, name: str) -> DataFrame:
-    shares = dealt.groupBy("part").applyInArrow(_share, SHARES)
-    kept = F.struct("part", "totals" if name == "counted" else "vectors")
+def _by_block(shares: DataFrame, name: str) -> DataFrame:
+    kept = F.struct(*(x for x in shares.columns if x != "block"))
     return shares.groupBy("block").agg(F.collect_list(kept).alias(name))
 
 
@@ -309,12 +338,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
     drawn = [np.frombuffer(row.drawn, np.uint64)[:n] for row, n in zip(found, times, strict=bool(total))]
     drawn = np.concatenate([np.zeros(0, np.uint64), *drawn])
     blocks = blocks.drop("drawn")
-    counted = materialize(spark, _shared(blocks.mapInArrow(_count(parts, drawn), DEALT), "counted"), "counted")
+    counted = blocks.mapInArrow(_count(parts, drawn), COUNTED).groupBy("part").applyInArrow(_number_words, NUMBERED)
+    counted = materialize(spark, _by_block(counted, "counted"), "counted")
+    # All joins are left ones, so that Spark shuffles the blocks once and uses them again.
     rows = blocks.join(counted.hint("shuffle_hash"), "block", "left")
     learned = rows
     for turn in range(ROUNDS):
-        vectors = _shared(learned.mapInArrow(_train(parts, drawn, turn), DEALT), "learned")
-        learned = rows.join(vectors.hint("shuffle_hash"), "block")
+        trained = learned.mapInArrow(_train(parts, drawn, turn), TRAINED)
+        vectors = _by_block(trained.groupBy("part").applyInArrow(_average, AVERAGED), "learned")
+        learned = rows.join(vectors.hint("shuffle_hash"), "block", "left")
     return learned.mapInArrow(
         _score(drawn, total), "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
     )
