@@ -199,7 +199,6 @@ class Block:
             added = _decoded(_unpacked(share["vectors"], np.int8))
             self.vectors[at : at + len(added)] += added
             at += len(added)
-        self.pace = np.ones_like(self.vectors)
         self.drawn = index[np.searchsorted(known, drawn)]
         self.totals = totals[places].astype(np.float32)
         # Texts lie one after another, with the outside between them.
@@ -219,7 +218,7 @@ class Block:
         total = sum(seen[k : k + end - begin] @ layer[n] for n, k in enumerate(_STEPS))
         return seen, layer, np.tanh(total + self.vectors[_BIAS, :HIDDEN])
 
-    def learn(self, begin: int, end: int, others: np.ndarray) -> None:
+    def learn(self, begin: int, end: int, others: np.ndarray, paces: np.ndarray) -> None:
         """One step towards telling the words from others, with a pace of its own for each weight."""
         n, right = end - begin, self.stream[begin:end]
         seen, layer, hidden = self.hidden(begin, end)
@@ -243,21 +242,24 @@ class Block:
         owners, places = np.unique(owners, return_inverse=True)
         places = places[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])
         slopes = np.bincount(places.ravel(), slopes.ravel()).reshape(len(owners), -1).astype(np.float32)
-        pace = self.pace[owners] + slopes * slopes
-        self.pace[owners] = pace
+        pace = paces[owners] + slopes * slopes
+        paces[owners] = pace
         self.vectors[owners] -= RATE * slopes / np.sqrt(pace)
 
     def logs(self, total: int) -> np.ndarray:
         """The log-probability of each word at its place."""
-        ratios, means = np.zeros(len(self.stream)), np.zeros(len(self.stream))
+        logs = np.empty(len(self.at))
         drawn, times = np.unique(self.drawn, return_counts=True)
+        times = (times / times.sum()).astype(np.float32)
         for begin, end in self.spans():
-            hidden = self.hidden(begin, end)[2]
-            ratios[begin:end] = (hidden * self.vectors[self.stream[begin:end], HIDDEN:]).sum(axis=1)
-            means[begin:end] = np.exp(hidden @ self.vectors[drawn, HIDDEN:].T) @ (times / times.sum()).astype(np.float32)
-        share = self.totals.astype(float) / total
-        right = share * np.exp(ratios[self.at])
-        return np.log(right / (right + (1 - share) * means[self.at]))
+            mine = slice(*np.searchsorted(self.at, (begin, end)).tolist())
+            hidden = self.hidden(begin, end)[2][self.at[mine] - begin]
+            share = self.totals[mine].astype(float) / total
+            told = self.vectors[self.stream[self.at[mine]], HIDDEN:]
+            right = share * np.exp((hidden * told).sum(axis=1, dtype=float))
+            others = (1 - share) * (np.exp(hidden @ self.vectors[drawn, HIDDEN:].T) @ times)
+            logs[mine] = np.log(right / (right + others))
+        return logs
 
 
 _STEPS = [k for k in range(2 * SIDE + 1) if k != SIDE]
@@ -281,17 +283,19 @@ def _train(parts: int, drawn: np.ndarray, turn: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
             block, draw = Block(row, drawn), np.random.default_rng(turn)
-            spans = block.spans()[turn::ROUNDS]
+            spans, paces = block.spans()[turn::ROUNDS], np.ones_like(block.vectors)
             for k in draw.permutation(len(spans)).tolist() if len(block.at) else ():
-                block.learn(*spans[k], block.stream[draw.choice(block.at, OTHERS)])
+                block.learn(*spans[k], block.stream[draw.choice(block.at, OTHERS)], paces)
+            del paces
             seen = np.bincount(block.stream, minlength=len(block.keys)) + 1e-3
             seen[:_SHARED] = len(block.at) + 1
-            seen, added, rows = seen.astype(np.float32), block.vectors - _start(block.keys), []
+            seen, rows = seen.astype(np.float32), []
             for part, x in _cuts(parts, block.keys):
                 numbers = block.numbers.get(part, block.keys[:0])
                 if part == 0:
                     numbers = np.concatenate([block.keys[:_SHARED], numbers])
-                rows.append((part, row["block"], _packed_words(numbers), _packed(seen[x]), _packed(_coded(added[x]))))
+                added = _coded(block.vectors[x] - _start(block.keys[x]))
+                rows.append((part, row["block"], _packed_words(numbers), _packed(seen[x]), _packed(added)))
             yield _batch(rows, TRAINED)
 
     return train
