@@ -813,3 +813,32 @@ FROM (
   GROUP BY 1, 2
 )
 """
+
+INVARIANT_AUDIT = f"""
+SELECT 'INVALID' AS rule, 'CRITICAL' AS severity, transaction_id AS subject, error_code AS detail FROM ({QUARANTINE})
+UNION ALL SELECT 'BALANCE', 'HIGH', account_id, error_code FROM ({NEGATIVE_BALANCE_INTRADAY})
+UNION ALL SELECT 'TIME', NULL, transaction_id, violation FROM ({TEMPORAL_CHECK}) WHERE violation IS NOT NULL
+UNION ALL SELECT 'ACCOUNT', NULL, transaction_id, reason FROM ({ACCOUNT_REFERENCE})
+UNION ALL SELECT 'LIFECYCLE', NULL, transaction_id, violation FROM ({ACCOUNT_LIFECYCLE_CHECK})
+UNION ALL SELECT 'OWNERSHIP', NULL, customer_id, NULL FROM ({ACCOUNT_OWNERSHIP})
+UNION ALL SELECT 'DIRECTION', NULL, transaction_id, violation FROM ({DIRECTION_RULES})
+UNION ALL SELECT 'FIELD', NULL, transaction_id, field FROM ({REQUIRED_FIELDS})
+UNION ALL SELECT 'REFUND', NULL, transaction_id, refund_status FROM ({REFUND_LINKAGE}) WHERE refund_status <> 'OK'
+UNION ALL SELECT 'TRANSFER', NULL, transfer_id, NULL FROM ({TRANSFER_INTEGRITY}) WHERE status = 'FAILED'
+UNION ALL SELECT 'ADJUSTMENT', NULL, transaction_id, NULL FROM ({ADJUSTMENT_AUDIT}) WHERE violation
+"""
+
+_COUNTER_ID = "'CTR_' || substr(sha256(coalesce('=' || transaction_id, '')), 1, 40)"
+
+COUNTER_TRANSACTIONS = f"""
+WITH valid AS ({VALID_TRANSACTIONS}),
+settled AS (
+  SELECT transfer_id FROM valid GROUP BY 1 HAVING max(loaded_at) <= {FIXED_COMPUTED_AT} - INTERVAL 7 DAY
+)
+SELECT transaction_id AS countered_id, {_COUNTER_ID} AS event_id, account_id, customer_id, 'ADJUSTMENT' AS txn_type,
+  amount, CASE direction WHEN 'DEBIT' THEN 'CREDIT' ELSE 'DEBIT' END AS direction
+FROM valid
+WHERE transfer_id IN (SELECT transfer_id FROM ({TRANSFER_INTEGRITY}) WHERE net <> 0)
+  AND transfer_id IN (FROM settled) AND direction IN ('DEBIT', 'CREDIT') AND amount IS NOT NULL
+  AND {_COUNTER_ID} NOT IN (SELECT transaction_id FROM ({PARSE_EVENTS}) WHERE transaction_id IS NOT NULL)
+"""
