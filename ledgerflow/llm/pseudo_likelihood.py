@@ -251,8 +251,10 @@ class Block:
         logs = np.empty(len(self.at))
         drawn, times = np.unique(self.drawn, return_counts=True)
         times = (times / times.sum()).astype(np.float32)
-        for begin, end in self.spans():
-            mine = slice(*np.searchsorted(self.at, (begin, end)).tolist())
+        spans = self.spans()
+        edges = np.searchsorted(self.at, [x for span in spans for x in span]).reshape(-1, 2).tolist()
+        for (begin, end), edge in zip(spans, edges, strict=True):
+            mine = slice(*edge)
             hidden = self.hidden(begin, end)[2][self.at[mine] - begin]
             share = self.totals[mine].astype(float) / total
             told = self.vectors[self.stream[self.at[mine]], HIDDEN:]
