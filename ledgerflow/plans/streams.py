@@ -24,9 +24,9 @@ from ledgerflow.streaming.topic_raw import read_raw, stream_to_raw
 FILES_PER_TRIGGER = 100
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
+def _records(spark: SparkSession, root: str, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     configure(spark)
-    return stream_table(spark, root, "topic_records", FILES_PER_TRIGGER)
+    return stream_table(spark, root, "topic_records", files_per_trigger)
 
 
 def run_twice(start) -> None:
@@ -101,6 +101,7 @@ def live_balances(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "live_balances")
     t = Tables(spark, root)
     history = materialize(spark, live.accepted(live.copies(t.typed(), t.blocked)), "accepted-copies")
+    # Each micro-batch reads the history, so all retained records come in one.
     run_twice(lambda: live.follow_topic(
-        _records(spark, root), history, t.blocked, f"{run}/changes", f"{run}/checkpoint"))
+        _records(spark, root, None), history, t.blocked, f"{run}/changes", f"{run}/checkpoint"))
     return live.balances(spark, live.totals(history), f"{run}/changes")

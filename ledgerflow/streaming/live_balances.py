@@ -1,9 +1,11 @@
 """Current balances from loaded history and the topic, each event posted once.
 
 For every transaction id the stream keeps the copy that the ledger accepts: the
-earliest one, whichever order the copies are read in. It starts from the loaded
-history. When an earlier copy arrives, the old one's posting is taken back. Each
-micro-batch adds what it changes, summed by account, to a table of its own.
+earliest one, whichever order the copies are read in. An id that is new to the
+stream starts from its copy in the loaded history, which is joined to the records;
+so the state grows with the records, not with the history. When an earlier copy
+arrives, the old one's posting is taken back. Each micro-batch adds what it changes,
+summed by account, to a table of its own.
 """
 
 from __future__ import annotations
@@ -73,12 +75,13 @@ class AcceptedCopy(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.copy = handle.getValueState("copy", COPY)
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.copy.update((initialState["place"], initialState["account_id"], initialState["cents"]))
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        old = self.copy.get() if self.copy.exists() else None
-        new = min(((row["place"], row["account_id"], row["cents"]) for row in rows), key=lambda x: x[0])
+        new = stored = None
+        for row in rows:
+            if new is None or row["place"] < new[0]:
+                new = row["place"], row["account_id"], row["cents"]
+                stored = row["stored_place"], row["stored_account_id"], row["stored_cents"]
+        old = self.copy.get() or (stored if stored[0] is not None else None)
         if old is not None and old[0] <= new[0]:
             return
         self.copy.update(new)
@@ -96,8 +99,8 @@ def follow_topic(records: DataFrame, history: DataFrame, blocked: DataFrame, pat
     """Start adding topic records to the balances of ``history`` (accepted copies).
 
     Changes go to a folder under ``path`` for each micro-batch, which a repeated
-    batch replaces. History counts when the checkpoint is new; later it is in the
-    stream's state.
+    batch replaces. They are changes of ``history``, so it stays the same as long as
+    the checkpoint. Each micro-batch reads it once.
     """
     typed = with_typed_fields(as_raw(records.where(F.col("record_value").isNotNull())))
     new = copies(typed.where(F.col("reject_reason").isNull()), blocked)
@@ -108,9 +111,9 @@ def follow_topic(records: DataFrame, history: DataFrame, blocked: DataFrame, pat
             F.sum("amounts").alias("amounts"), F.sum("entries").alias("entries"),
         ).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    changes = new.groupBy("id").transformWithState(
-        statefulProcessor=AcceptedCopy(), outputStructType=CHANGES, outputMode="Update", timeMode="None",
-        initialState=history.groupBy("id"))
+    stored = history.select("id", *[F.col(name).alias(f"stored_{name}") for name in ("place", "account_id", "cents")])
+    changes = new.join(stored, "id", "left").groupBy("id").transformWithState(
+        statefulProcessor=AcceptedCopy(), outputStructType=CHANGES, outputMode="Update", timeMode="None")
     writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     # The state outgrows memory, and only this store keeps values by name.

@@ -81,6 +81,17 @@ def test_each_event_posts_once_whatever_the_order(spark, scratch_dir, topic, blo
     assert balances() == expected
 
 
+def test_state_grows_with_the_records_not_with_the_history(spark, scratch_dir, topic, blocked):
+    history = spark.range(1000).selectExpr("concat('=', id) AS id", "'0' AS place", "'A1' AS account_id", "100L AS cents")
+    topic.send((0, event("7")), (1, event("n1", amount=5)))
+    query = live.follow_topic(topic.read(), history, blocked, f"{scratch_dir}/changes", f"{scratch_dir}/ckpt")
+    finish(query)
+    # The stored copy of id 7 is the earlier one, so only n1 is new.
+    assert sum(x.stateOperators[0].numRowsTotal for x in query.recentProgress if x.numInputRows) == 1
+    rows = live.balances(spark, live.totals(history), f"{scratch_dir}/changes").collect()
+    assert [tuple(map(float, r[1:])) for r in rows] == [(1000, 1005)]
+
+
 def test_alert_is_raised_while_the_stream_goes_on(spark, scratch_dir, topic, blocked):
     def leg(name, transfer, direction, **fields):
         return event(name, txn_type="TRANSFER", transfer_id=transfer, direction=direction, **fields)
