@@ -20,6 +20,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    # Landing files are many and small: one task looks up more than one of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 

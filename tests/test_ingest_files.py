@@ -73,6 +73,17 @@ def test_file_stream_loads_each_file_once(spark, scratch_dir):
     assert raw.log().count() == 4
 
 
+def test_many_files_load_in_one_batch_and_are_read_once(spark, scratch_dir):
+    landing, store, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "store", "ckpt"))
+    for k in range(1100):
+        put(landing, f"wallet-transactions+0+{k}.json", [line(str(k))])
+    query = ingest_landing(spark, landing, store, ckpt)
+    query.awaitTermination()
+    assert [x.numInputRows for x in query.recentProgress if x.numInputRows] == [1100]
+    raw = RawStore(spark, store)
+    assert raw.raw().count() == raw.log().count() == 1100
+
+
 def landing_table(spark, files: dict[str, str]):
     rows = [(k, v, len(v.encode()), datetime(2026, 3, 1)) for k, v in files.items()]
     return spark.createDataFrame(
