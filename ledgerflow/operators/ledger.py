@@ -51,14 +51,16 @@ def balance_snapshots(ledger: DataFrame, computed_at: datetime | str | Column) -
         .orderBy(F.col("snapshot_date").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return daily.select(
+    balances = daily.withColumn("end_of_day_balance", F.sum("daily_net_change").over(running).cast(TOTAL))
+    # The ids are made after the rows are shuffled.
+    return balances.select(
         F.concat(
             F.col("account_id"), F.lit("_"),
             F.coalesce(F.date_format("snapshot_date", "yyyy-MM-dd"), F.lit("")),
         ).alias("snapshot_id"),
         "account_id",
         "snapshot_date",
-        F.sum("daily_net_change").over(running).cast(TOTAL).alias("end_of_day_balance"),
+        "end_of_day_balance",
         wall_clock(computed_at).alias("computed_at"),
     )
 

@@ -121,7 +121,7 @@ def write_parsed(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         "outcome": F.when(rejected, F.lit("rejected")).otherwise(F.lit("typed")),
         "raw_payload": F.when(rejected, F.col("raw_payload")),
     })
-    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("outcome").option("compression", "zstd").parquet(path)
     # Read with the declared schema: an empty input writes no partition folder.
     stored = raw.sparkSession.read.schema(
         f"{schemas.TYPED}, raw_payload STRING, reject_reason STRING, outcome STRING"

@@ -1,8 +1,8 @@
 """A ledger that lasts between runs, and the jobs that build on it.
 
 The store keeps the raw rows with the log of loaded files, the typed rows of each
-load, and the published tables. A run takes in new files only and parses only
-their rows. The tables keep their names: a reader gets the last complete set, until
+load, and the published tables. A run takes in new files only, parses only their
+rows and ranks only the ids that they bring. The tables keep their names: a reader gets the last complete set, until
 the next one is complete.
 """
 
@@ -18,6 +18,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.money import total
 from ledgerflow.operators.journal import COLUMNS, journal
 from ledgerflow.operators.parse import write_parsed
+from ledgerflow.operators.silver import silver_transactions
 from ledgerflow.plans.context import Tables
 from ledgerflow.plans.refresh import publish, refresh_tables
 from ledgerflow.plans.streams import run_twice
@@ -33,6 +34,9 @@ from ledgerflow.streaming.topic_landing import land_records
 #: Messages in one landing file of a batch of requests.
 FILE_MESSAGES = 10_000
 
+#: Beside the published tables: the loads and the blocked ids that they were made from.
+BASIS = "_basis"
+
 RUNS = ("run_date DATE, files_loaded BIGINT, rows_appended BIGINT, raw_rows BIGINT, silver_rows BIGINT, "
         "ledger_rows BIGINT, total_balance DECIMAL(38,2)")
 
@@ -46,9 +50,9 @@ class LedgerStore:
         self.raw = RawStore(spark, f"{self.path}/raw")
         self.warehouse = Warehouse(spark, f"{self.path}/published")
 
-    def typed(self) -> DataFrame:
-        """The typed rows of every load. Loads without them, new or left over
-        from a stopped run, are parsed first."""
+    def typed(self, done: set[str] = frozenset()) -> tuple[DataFrame, list[str]]:
+        """The typed rows of all loads but those in ``done``, and the loads' names.
+        Loads without them, new or left over from a stopped run, are parsed first."""
         root = f"{self.path}/typed"
         known = {x.rsplit("/", 1)[1].rsplit("-", 1)[0]: x for x in committed_folders(self.spark, root, "load-")}
         for load in self.raw.loads():
@@ -56,12 +60,44 @@ class LedgerStore:
             if name not in known:
                 known[name] = f"{root}/{name}-{uuid.uuid4().hex}"
                 write_parsed(self.raw.raw([load]), known[name])
-        parts = [f"{x}/outcome=typed" for x in known.values()]
+        new = sorted(known.keys() - done)
+        parts = [f"{known[x]}/outcome=typed" for x in new]
         fs, _ = file_system(self.spark, root)
         there = [x for x in parts if fs.exists(file_system(self.spark, x)[1])]
         if not there:
-            return self.spark.createDataFrame([], schemas.TYPED)
-        return self.spark.read.schema(schemas.TYPED).parquet(*there)
+            return self.spark.createDataFrame([], schemas.TYPED), new
+        return self.spark.read.schema(schemas.TYPED).parquet(*there), new
+
+    def refresh(self, blocked: DataFrame, computed_at: datetime) -> None:
+        """Publish all tables anew, as they follow from all loads.
+
+        A row's flags depend only on the copies of its id and on the blocked ids.
+        So the published typed table is taken over, save for rows of ids in
+        new loads and of ids that were blocked or freed since.
+        """
+        refresh, ids = self.warehouse.new_refresh(), blocked.select("event_id").distinct()
+        latest = self.warehouse.latest()
+        fs, path = file_system(self.spark, f"{latest or self.path}/{BASIS}")
+        if not fs.exists(path):
+            typed, loads = self.typed()
+            silver = silver_transactions(typed, blocked)
+        else:
+            basis, old = self.table(BASIS), self.table("silver_transactions")
+            done = {x.load for x in basis.where("load IS NOT NULL").collect()}
+            new, loads = self.typed(done)
+            loads = [*done, *loads]
+            before = basis.where("load IS NULL").select("event_id")
+            changed = before.exceptAll(ids).unionByName(ids.exceptAll(before))
+            # A short hash will do: ids that share one by chance are ranked again for nothing.
+            # Stored, the list has a known size, so Spark broadcasts it if it is small.
+            touched = self.warehouse.write(refresh, "_touched", new.select("transaction_id").unionByName(
+                changed.select(F.col("event_id").alias("transaction_id"))).select(F.hash("transaction_id").alias("_id")).distinct())
+            own = F.hash(old["transaction_id"]) == touched["_id"]
+            again = old.join(touched, own, "left_semi").select(*schemas.columns(schemas.TYPED)).unionByName(new)
+            silver = old.join(touched, own, "left_anti").unionByName(silver_transactions(again, blocked))
+        made_from = self.spark.createDataFrame([(x,) for x in loads], "load STRING")
+        self.warehouse.write(refresh, BASIS, made_from.unionByName(ids, allowMissingColumns=True).coalesce(1))
+        publish(silver, computed_at, self.warehouse, refresh)
 
     def table(self, name: str) -> DataFrame:
         """A published table, as the last complete run left it."""
@@ -75,7 +111,7 @@ class LedgerStore:
         publishes nothing; the next one makes up for it.
         """
         load = self.raw.append(landing, loaded_at)
-        publish(self.typed(), blocked, loaded_at, self.warehouse)
+        self.refresh(blocked, loaded_at)
         ledger = self.table("ledger_entries").agg(F.count(F.lit(1)), total(F.col("amount"))).first()
         return (self.raw.count(LOG, [load]), self.raw.count(RAW, [load]), self.raw.count(RAW),
                 self.table("silver_transactions").count(), *ledger)

@@ -39,15 +39,13 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, blocked: DataFrame,
     (typed and rejected rows, split by outcome), which the typed table is ranked from."""
     refresh = warehouse.new_refresh()
     typed, _ = write_parsed(raw, f"{refresh}/_parsed")
-    return refresh, publish(typed, blocked, computed_at, warehouse, refresh)
+    return refresh, publish(build_silver(typed, blocked), computed_at, warehouse, refresh)
 
 
-def publish(typed: DataFrame, blocked: DataFrame, computed_at: datetime, warehouse: Warehouse,
-            refresh: str | None = None) -> DataFrame:
-    """Write the typed table and the four marts built from it, and publish them
-    together; one row per table with its row count."""
-    refresh = refresh or warehouse.new_refresh()
-    silver = warehouse.write(refresh, "silver_transactions", build_silver(typed, blocked))
+def publish(silver: DataFrame, computed_at: datetime, warehouse: Warehouse, refresh: str) -> DataFrame:
+    """Write the typed table ``silver`` and the four marts built from it, and publish
+    them together; one row per table with its row count."""
+    silver = warehouse.write(refresh, "silver_transactions", silver)
     valid = valid_only(silver)
     ledger = warehouse.write(refresh, "ledger_entries", L.ledger_entries(valid))
     warehouse.write(refresh, "balance_snapshots", L.balance_snapshots(ledger, computed_at))
@@ -55,7 +53,7 @@ def publish(typed: DataFrame, blocked: DataFrame, computed_at: datetime, warehou
                     R.reconcile_transfers(R.transfer_legs(valid)))
     warehouse.write(refresh, "daily_summary", reports.daily_summary(valid))
     counts = [
-        typed.sparkSession.read.parquet(f"{refresh}/{name}").select(
+        silver.sparkSession.read.parquet(f"{refresh}/{name}").select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
         for name in MART_NAMES
     ]

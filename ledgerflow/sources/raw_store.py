@@ -95,7 +95,7 @@ class RawStore:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self.path}/load-{uuid.uuid4().hex}"
-        rows.select(*STORE_COLUMNS).write.partitionBy("record_kind").parquet(folder)
+        rows.select(*STORE_COLUMNS).write.partitionBy("record_kind").option("compression", "zstd").parquet(folder)
         return folder
 
     def count(self, kind: str, folders: list[str] | None = None) -> int:

@@ -43,7 +43,8 @@ class Warehouse:
 
     def write(self, refresh: str, name: str, df: DataFrame) -> DataFrame:
         path = f"{refresh}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        # Ids are half of each table, and only this codec makes them smaller.
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def commit(self, refresh: str, summary: DataFrame) -> DataFrame:

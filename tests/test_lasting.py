@@ -7,7 +7,9 @@ import os
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerflow.operators.silver import silver_transactions
 from ledgerflow.plans import lasting, marts, refresh
 from ledgerflow.plans.lasting import LedgerStore
 from ledgerflow.sources.tables import SOURCE_SCHEMAS, read_table
@@ -87,6 +89,33 @@ def test_failed_run_leaves_the_tables_and_the_next_makes_up_for_it(spark, scratc
     assert store.run(landing, blocked, datetime(2026, 3, 4))[:5] == (0, 0, 2, 2, 2)
 
 
+def test_run_ranks_only_the_ids_that_changed(spark, scratch_dir, tables, monkeypatch):
+    store, ranked = LedgerStore(spark, f"{scratch_dir}/store"), []
+    root = tables(landing_files=[
+        file(2, "a", event("e1"), event("e2"), event("e3"), event(None), event("bad")),
+        file(3, "b", event("e1", 9, "2026-03-01T09:00:00Z"), event("e4"), event(None, 7)),
+    ])
+    landing, blocked = read_table(spark, root, "landing_files"), read_table(spark, root, "blocked_event_ids")
+
+    def rank(typed, blocked_ids):
+        ranked.append(sorted(str(r.transaction_id) for r in typed.collect()))
+        return silver_transactions(typed, blocked_ids)
+
+    def codes():
+        return sorted((str(r.transaction_id), float(r.amount), r.error_code) for r in store.table("silver_transactions").collect())
+
+    monkeypatch.setattr(lasting, "silver_transactions", rank)
+    store.run(landing.where("last_modified < '2026-03-03'"), blocked, datetime(2026, 3, 3))
+    store.run(landing, blocked, datetime(2026, 3, 4))
+    assert ranked[1] == ["None", "None", "e1", "e1", "e4"]
+    assert codes() == [("None", 1, "CLEAN"), ("None", 7, "DUP_TXN"), ("bad", 1, "DUP_TXN"), ("e1", 1, "DUP_TXN"),
+                       ("e1", 9, "CLEAN"), ("e2", 1, "CLEAN"), ("e3", 1, "CLEAN"), ("e4", 1, "CLEAN")]
+    # One id is blocked now, and another one no more.
+    store.run(landing, blocked.withColumn("event_id", F.lit("e2")), datetime(2026, 3, 5))
+    assert ranked[2] == ["bad", "e2"]
+    assert {c[0]: c[2] for c in codes() if c[0] in ("bad", "e2")} == {"bad": "CLEAN", "e2": "DUP_TXN"}
+
+
 def test_journal_grows_by_appending(spark, scratch_dir, tables):
     day = datetime(2026, 3, 2)
     raw = [
