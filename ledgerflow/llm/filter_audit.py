@@ -33,6 +33,7 @@ LEAST_DISTINCT = 65  # percent of the words
 MOST_CAPITALS = 5  # percent of the characters
 
 SHARD_BYTES = 2 << 20
+HASHED_BYTES = 256 << 10  # hashed at once, as this takes many times their memory; a longer word is hashed alone
 #: Words of all shards that one task of the dictionary numbers.
 PART_BYTES = 8 << 20
 PART_SHIFT = 32  # a word's number is its part's, shifted so far, and its place there
@@ -48,7 +49,7 @@ _MATRIX = "rows array<struct<" + ROW_FIELDS.replace(" ", ": ").replace(",: ", ",
 
 def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many marked bytes each text has."""
-    return np.diff(np.concatenate([[0], np.cumsum(marked)])[offsets])
+    return np.diff(np.searchsorted(np.flatnonzero(marked), offsets))
 
 
 def _only(values: pa.Array) -> pa.Array:
@@ -56,25 +57,54 @@ def _only(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _narrow(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs, and that size at the end.
+
+    The lowest bytes of all come first, then the next ones: the highest hardly change,
+    so they vanish when Spark compresses its files.
+    """
+    size = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() + bytes([size])
+
+
+def _widen(cells: pa.Scalar | bytes) -> np.ndarray:
+    """The numbers that :func:`_narrow` has packed."""
+    data = unpack(cells, np.uint8)
+    by_place = data[:-1].reshape(int(data[-1]), -1)
+    numbers = np.zeros((by_place.shape[1], 8), np.uint8)
+    numbers[:, : len(by_place)] = by_place.T
+    return numbers.view("<i8").ravel()
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, for a limited run of bytes at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        at = starts[done]
+        own = slice(done, max(done + 1, int(np.searchsorted(ends, at + HASHED_BYTES, "right"))))
+        hashes[own] = span_hashes(prefix_codes(data[at : ends[own][-1]]), starts[own] - at, ends[own] - at)
+        done = own.stop
+    return hashes
+
+
 def _make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards whose columns are numbered by their own words, in the order of the words' hashes."""
     number = TaskContext.get().partitionId() << 32
     for rows, data, offsets in chunks(batches, limit=SHARD_BYTES):
         starts, ends, first = runs(NOT_BLANK[data], offsets)
-        codes = span_hashes(prefix_codes(data), starts, ends)
-        _, at, column = np.unique(codes, return_index=True, return_inverse=True)
+        _, at, column = np.unique(_word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         text = data.tobytes()
         words = b" ".join(text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True))
         owners = np.repeat(np.arange(rows.num_rows), np.diff(first))
         cells, counts = np.unique(owners * max(len(at), 1) + column, return_counts=True)
         row_starts = np.searchsorted(cells, np.arange(rows.num_rows + 1) * max(len(at), 1))
-        known = [
-            *(rows.column(name) for name in _NAMES[:4]),
-            *(pa.array(_per_text(x, offsets)) for x in ((data & 0xC0) != 0x80, (data >= 0x41) & (data <= 0x5A), _SYMBOL[data])),
-        ]
+        points = np.diff(offsets) - _per_text((data & 0xC0) == 0x80, offsets)
+        capitals, symbols = (_per_text(x, offsets) for x in ((data >= 0x41) & (data <= 0x5A), _SYMBOL[data]))
+        known = [*(rows.column(name) for name in _NAMES[:4]), *map(pa.array, (points, capitals, symbols))]
         shard = [
             pa.array([number]), _only(pa.StructArray.from_arrays(known, _NAMES)), _only(pa.array(row_starts, pa.int32())),
-            *(pa.array([x.astype(np.int32).tobytes()]) for x in (cells % max(len(at), 1), counts)), pa.array([words], pa.binary()),
+            *(pa.array([_narrow(x)]) for x in (cells % max(len(at), 1), counts)), pa.array([words], pa.binary()),
         ]
         yield pa.record_batch(shard, ["shard", "rows", "row_starts", "columns", "counts", "words"])
         number += 1
@@ -89,7 +119,7 @@ def _hashed_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """The bytes of word lists, their words' starts, ends and hashes, and each list's first word."""
     data, offsets = flat(words)
     starts, ends, first = runs(NOT_BLANK[data], offsets)
-    return data, starts, ends, span_hashes(prefix_codes(data), starts, ends), first
+    return data, starts, ends, _word_hashes(data, starts, ends), first
 
 
 def _deal_words(parts: int):
@@ -111,20 +141,11 @@ def _deal_words(parts: int):
 
 def _number_words(part: pa.Table) -> pa.Table:
     """For each shard, the numbers of its words in this part; and a row without a shard, with the part's words."""
-    found, counts, before = [], [], 0
-    lists = pa.record_batch([part.column("words").combine_chunks()], ["words"])
-    for rows, _, offsets in chunks([lists], "words"):
-        _, starts, ends, hashes, first = _hashed_words(rows.column("words"))
-        found.append((starts + before, ends + before, hashes))
-        counts.append(np.diff(first))
-        before += offsets[-1]
-    starts, ends, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-    first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-    data = flat(lists.column("words"))[0]
+    data, starts, ends, hashes, first = _hashed_words(part.column("words"))
     _, at, number = np.unique(hashes, return_index=True, return_inverse=True)
-    text, number = data.tobytes(), number.astype(np.int32)
+    text = data.tobytes()
     words = b" ".join(text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True))
-    numbers = [number[a:b].tobytes() for a, b in pairwise(first)]
+    numbers = [_narrow(number[a:b]) for a, b in pairwise(first)]
     return pa.table({
         "shard": pa.array([*part.column("shard").to_pylist(), None], pa.int64()),
         "part": pa.array(part.column("part").to_pylist()[:1] * (len(numbers) + 1), pa.int64()),
@@ -138,24 +159,16 @@ def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
             shard = batch.slice(k, 1)
             parts = sorted((x["part"], x["numbers"]) for x in shard.column("coded")[0].as_py() or ())
-            numbers = np.concatenate([np.zeros(0, np.int64), *((part << PART_SHIFT) + unpack(x, np.int32).astype(np.int64) for part, x in parts)])
-            columns = numbers[unpack(shard.column("columns")[0], np.int32)]
+            numbers = np.concatenate([np.zeros(0, np.int64), *((part << PART_SHIFT) + _widen(x) for part, x in parts)])
+            cells = numbers[_widen(shard.column("columns")[0])], _widen(shard.column("counts")[0]).astype(np.int32)
             yield pa.record_batch(
-                [shard.column("rows"), shard.column("row_starts"), pa.array([columns.tobytes()]), shard.column("counts")],
+                [shard.column("rows"), shard.column("row_starts"), *(pa.array([x.tobytes()]) for x in cells)],
                 ["rows", "row_starts", "columns", "counts"],
             )
 
 
-def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sparse matrix of word counts, and the dictionary of its columns.
-
-    Words are runs of characters other than ``[\\x20\\x09-\\x0D]``, case-sensitive. Each
-    row of the matrix is a shard of some whole documents: their ``rows``
-    (ROW_FIELDS), where the cells of each begin (``row_starts``, and the end), and for
-    each cell its word's number (``columns``, packed 64-bit integers) and count
-    (``counts``, packed 32-bit integers). The dictionary has word and word_id; words are told
-    apart by 64-bit hashes.
-    """
+def _coded_shards(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shards with the dictionary's numbers of their words, for :func:`_renumber`; and the dictionary."""
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
@@ -174,8 +187,21 @@ def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "part", F.posexplode(F.split(F.col("words").cast("string"), " ")).alias("number", "word")
     ).select("word", (F.shiftleft("part", PART_SHIFT) + F.col("number")).alias("word_id"))
     coded = numbered.where("shard IS NOT NULL").groupBy("shard").agg(F.collect_list(F.struct("part", "numbers")).alias("coded"))
-    joined = shards.drop("words").join(coded, "shard", "left")
-    return joined.mapInArrow(_renumber, _MATRIX), dictionary
+    return shards.drop("words").join(coded, "shard", "left"), dictionary
+
+
+def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sparse matrix of word counts, and the dictionary of its columns.
+
+    Words are runs of characters other than ``[\\x20\\x09-\\x0D]``, case-sensitive. Each
+    row of the matrix is a shard of some whole documents: their ``rows``
+    (ROW_FIELDS), where the cells of each begin (``row_starts``, and the end), and for
+    each cell its word's number (``columns``, packed 64-bit integers) and count
+    (``counts``, packed 32-bit integers). The dictionary has word and word_id; words are told
+    apart by 64-bit hashes.
+    """
+    shards, dictionary = _coded_shards(documents)
+    return shards.mapInArrow(_renumber, _MATRIX), dictionary
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +225,9 @@ def failures(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns part, failed (the sum of the filters' numbers), good, toxic and n.
     """
-    matrix, _ = document_term_matrix(documents)
-    judged = matrix.mapInArrow(_judge, "doc_id long, part string, text_a long, text_b long, failed int")
+    shards, _ = _coded_shards(documents)
+    # Each part of the matrix is judged where it is made, so it need not leave its task.
+    judged = shards.mapInArrow(lambda batches: _judge(_renumber(batches)), "doc_id long, part string, text_a long, text_b long, failed int")
     marked = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     kinds = ["part", "failed", "good", "toxic"]
     # Equal texts are counted before they meet, however many there are.

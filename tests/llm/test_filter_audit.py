@@ -1,8 +1,10 @@
 import re
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import filter_audit
@@ -75,3 +77,27 @@ def test_empty_tables(spark, table):
     assert audit_filters(none, labels).collect() == []
     some = audit_filters(table([(1, "one", "x")], "doc_id long, text string, source string"), labels)
     assert some.count() == 600
+
+
+def test_hashing_words_takes_little_more_memory_than_the_words():
+    lists = pa.array([b"some words of a list " * 50_000] * 4)
+    tracemalloc.start()
+    data, starts, ends, hashes, first = filter_audit._hashed_words(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first.tolist() == [250_000 * k for k in range(5)]
+    assert len(np.unique(hashes)) == 5
+    assert peak < 16 * len(data)
+
+
+def test_words_have_the_same_hash_in_every_piece(monkeypatch):
+    text = b"a " + b"long" * 20 + b" word, a word, " + "größer ".encode() + b"a" * 7
+    whole = filter_audit._hashed_words(pa.array([text]))[3]
+    monkeypatch.setattr(filter_audit, "HASHED_BYTES", 8)
+    assert filter_audit._hashed_words(pa.array([text]))[3].tolist() == whole.tolist()
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 0], [256, 1, 65_536, 7], [1 << 31, 3]])
+def test_packed_numbers_come_back(numbers):
+    packed = filter_audit._narrow(np.array(numbers, np.int64))
+    assert filter_audit._widen(packed).tolist() == numbers
